@@ -117,3 +117,12 @@ def ratio_sibling_check(spark: SparkSession, data_dir: str, ratio_total: float =
     return (per_path.groupBy("corridor_id", F.col("path")[0].alias("from_edge"))
             .agg(F.count(F.lit(1)).alias("n_siblings"), F.sum("r").alias("sibling_sum"))
             .withColumn("over_one", F.col("sibling_sum") > F.lit(1 + 1e-9)))
+
+
+def observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings of all observation readers in one table: records missing their
+    measure (turn, ratio, edge, depart, arrival, od, zone_od) and turn or ratio
+    intervals without records."""
+    iv = _intervals(spark, data_dir)
+    return (ob.turn_observations(iv)[1].unionByName(ob.edge_observations(iv)[1])
+            .unionByName(ob.od_observations(iv)[1]))

@@ -13,7 +13,7 @@ from turnflow.operators import sampler as sp
 from turnflow.operators.volumes import BIN_SECONDS, LOCAL_TZ, MOVEMENT, attach_sites, gap_fill, movement_edges, \
     observed_bins, with_directions
 from turnflow.plans.routes import CorridorInputs
-from turnflow.plans.volumes import DEFAULT_CORRIDOR, DEFAULT_END, DEFAULT_START, movement_volume_intervals
+from turnflow.plans.volumes import DEFAULT_CORRIDOR, DEFAULT_END, DEFAULT_START, corridor_intervals
 from turnflow.sources.tables import read_sites, read_table, read_turn_counts
 
 CELL = ["corridor_id", "begin"]
@@ -175,9 +175,7 @@ def scenario_trips(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_C
 
     Write the result with :func:`turnflow.sinks.xml.write_trip_documents`.
     """
-    mvi = movement_volume_intervals(spark, data_dir, corridor, start, end, tz)
-    bins = (mvi.withColumn("corridor_id", F.lit(corridor))
-            .withColumn("bin_sec", F.unix_seconds("bin_start")))
+    bins = corridor_intervals(spark, data_dir, corridor, start, end, tz)
     routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")
                               .filter(F.col("corridor_id") == corridor))
     assignment = _scenario_sample(_turn_targets(bins), routes, seed)

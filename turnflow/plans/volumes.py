@@ -45,13 +45,25 @@ def citywide_movement_bins(spark: SparkSession, data_dir: str) -> DataFrame:
                     "vehicle_count", "readings"))
 
 
-def _corridor_bins(spark, data_dir, corridor, start, end, tz):
+def _corridor_bins(spark, data_dir, corridor, start, end, tz, keys=MOVEMENT):
     sites = read_sites(spark, data_dir).filter(F.col("corridor_id") == corridor)
     rows = (between_instants(read_turn_counts(spark, data_dir),
                              instant_micros(start, tz), instant_micros(end, tz))
             .transform(with_directions)
-            .transform(lambda d: attach_sites(d, sites, cols=("code",))))
-    return observed_bins(rows, MOVEMENT)
+            .transform(lambda d: attach_sites(d, sites, cols=("code", "corridor_id"))))
+    return observed_bins(rows, keys)
+
+
+def corridor_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
+                       start: str = DEFAULT_START, end: str = DEFAULT_END, tz: str = LOCAL_TZ) -> DataFrame:
+    """The 15-minute conversion keyed by corridor: gap-filled bins with ``corridor_id``,
+    ``bin_sec``, edge names, second offsets and interval labels."""
+    keys = ["corridor_id", *MOVEMENT]
+    observed = _corridor_bins(spark, data_dir, corridor, start, end, tz, keys)
+    return (scenario_offsets(gap_fill(observed, keys), ["corridor_id"])
+            .withColumn("bin_start", F.timestamp_seconds("bin_sec"))
+            .transform(movement_edges)
+            .transform(lambda d: with_interval_label(d, tz)))
 
 
 def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
@@ -66,12 +78,7 @@ def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str
     local wall time with its offset. Write it with
     :func:`turnflow.sinks.xml.write_interval_documents`.
     """
-    observed = _corridor_bins(spark, data_dir, corridor, start, end, tz)
-    filled = gap_fill(observed, MOVEMENT).withColumn("_scenario", F.lit(corridor))
-    return (scenario_offsets(filled, ["_scenario"])
-            .withColumn("bin_start", F.timestamp_seconds("bin_sec"))
-            .transform(movement_edges)
-            .transform(lambda d: with_interval_label(d, tz))
+    return (corridor_intervals(spark, data_dir, corridor, start, end, tz)
             .select(*MOVEMENT, "from_edge", "to_edge", "bin_start", "begin", "end",
                     "interval_id", "vehicle_count", "observed"))
 
