@@ -120,3 +120,81 @@ def test_same_result_under_any_partitioning(spark, inputs):
     a = sorted(sp.sample_routes(p, 7, partitions=3).collect())
     b = sorted(sp.sample_routes(p, 7, partitions=11).collect())
     assert a == b
+
+
+def _one_at_a_time(cell, rng, weighted):
+    """Brute-force reference: one vehicle per step, open sets recomputed each time."""
+    rem = cell.value.copy()
+    n = np.zeros(len(cell.routes), dtype=int)
+    while True:
+        open_route = np.array([np.all(rem[ls] > 0) for ls in cell.route_locs])
+        open_loc = np.array([rem[j] > 0 and open_route[cell.loc_routes[j]].any() for j in range(len(cell.locs))])
+        if weighted:
+            cand = np.flatnonzero(open_route & (cell.weight > 0))
+            if cand.size == 0:
+                break
+            r = rng.choice(cand, p=cell.weight[cand] / cell.weight[cand].sum())
+        else:
+            ol = np.flatnonzero(open_loc)
+            if ol.size == 0:
+                break
+            j = rng.choice(ol)
+            through = [i for i in cell.loc_routes[j] if open_route[i]]
+            r = rng.choice(through)
+        n[r] += 1
+        rem[cell.route_locs[r]] -= 1
+    return n
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_batched_draws_match_single_draws_in_distribution(weighted):
+    rows = [(0, "A", "turn", 9.0, None, 1.0), (0, "B", "turn", 4.0, None, 1.0),
+            (1, "A", "turn", 9.0, None, 3.0), (2, "B", "turn", 4.0, None, 0.5),
+            (2, "C", "turn", 6.0, None, 0.5), (3, "C", "turn", 6.0, None, 2.0)]
+    cell = _cell(rows)
+    runs = 3000
+    fast = np.mean([sp.sample_cell(cell, np.random.default_rng(s), weighted) for s in range(runs)], axis=0)
+    slow = np.mean([_one_at_a_time(cell, np.random.default_rng(10_000 + s), weighted) for s in range(runs)], axis=0)
+    assert np.allclose(fast, slow, atol=0.25), (fast, slow)
+
+
+def test_calibration_keeps_flows_near_prior():
+    rows = [(0, "A", "turn", 10.0, None, 1.0), (1, "B", "turn", 6.0, None, 1.0),
+            (2, "A", "turn", 10.0, None, 1.0), (2, "B", "turn", 6.0, None, 1.0)]
+    cell = _cell(rows)
+    prior = np.array([1.0, 1.0, 2.0])
+    x, objective, status = sp.calibrate_cell(cell, penalty=0.0, prior=prior, bound=2)
+    assert status == "optimal"
+    assert np.all(x >= np.maximum(prior - 2, 0) - 1e-9) and np.all(x <= prior + 2 + 1e-9)
+    A = np.array([[1, 0, 1], [0, 1, 1]], dtype=float)
+    assert np.all(A @ x <= np.array([10.0, 6.0]) + 1e-9)
+    # Best within the box: route 2 at its upper bound 4, route 0 at 3, route 1 at the 2 left on B.
+    assert objective == pytest.approx(16 - (3 + 2 + 2 * 4))
+
+
+def test_top_up_fills_with_background_routes(spark, inputs):
+    from turnflow.sources.tables import read_table
+    totals = sampling.cell_totals_from_departures(inputs, read_table(spark, inputs.data_dir, "departures"))
+    sampled = sp.sample_routes(sampling._problem(inputs, totals), 42)
+    filled, unmet = sampling._top_up(inputs, sampled, totals, False, 42)
+    per_cell = filled.groupBy("corridor_id", "begin").agg(F.sum("n").alias("n"))
+    check = totals.join(per_cell, ["corridor_id", "begin"], "left").join(
+        unmet.select("corridor_id", "begin", "shortfall"), ["corridor_id", "begin"], "left")
+    for r in check.collect():
+        assert (r.n or 0) + (r.shortfall or 0) == r.total
+    bg = filled.filter(F.col("source") == "background").select("corridor_id", "begin", "route_idx")
+    pool = sampling.rt.background_routes(inputs.grid, inputs.routes, inputs.targets, inputs.incidence)
+    assert bg.join(pool, ["corridor_id", "begin", "route_idx"], "left_anti").count() == 0
+
+
+def test_attach_stops_picks_an_input_list(spark, inputs):
+    from turnflow.operators import demand as dm
+    from turnflow.plans.demand import DemandInputs
+    d = DemandInputs(spark, inputs.data_dir)
+    picked = dm.attach_stops(d.assignment, d.routes).join(
+        d.routes.select("corridor_id", "route_idx", "stop_lists"), ["corridor_id", "route_idx"])
+    for r in picked.collect():
+        if r.stops is None:
+            assert not r.stop_lists
+        else:
+            assert r.stops in r.stop_lists

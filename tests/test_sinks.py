@@ -3,6 +3,7 @@ import os
 import tempfile
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from turnflow.plans import demand, exports, volumes
@@ -72,3 +73,23 @@ def test_mismatch_documents_parse(spark, sf001):
         root = ET.fromstring(texts[0].split("\n", 1)[1])
         n += sum(len(iv) for iv in root.findall("interval"))
     assert n == rows.count()
+
+
+@pytest.mark.parametrize("mode", ["inline", "distribution"])
+def test_trip_document_route_modes(spark, sf001, mode):
+    out = tempfile.mkdtemp(prefix="trips-")
+    exports.trip_file_export(spark, sf001, route_mode=mode, out_dir=out + "/docs")
+    for texts in _docs(out + "/docs", "corridor_id").values():
+        root = ET.fromstring(texts[0].split("\n", 1)[1])
+        vehicles = root.findall("vehicle")
+        assert vehicles
+        if mode == "inline":
+            assert all(v.find("route") is not None and v.find("route").get("edges") for v in vehicles)
+        else:
+            ids = set()
+            for el in root:
+                if el.tag == "routeDistribution":
+                    ids.add(el.get("id"))
+                    assert sum(int(r.get("probability")) for r in el.findall("route")) > 0
+                else:
+                    assert el.get("route") in ids

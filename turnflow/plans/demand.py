@@ -7,6 +7,7 @@ scores are computed from that assignment exactly as from a sampled one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ class DemandInputs(CorridorInputs):
         dep = dm.departure_routes(read_table(spark, data_dir, "departures"),
                                   read_table(spark, data_dir, "route_candidates"))
         self.assignment, self.rejects = dm.assignment_from_departures(dep, self.spec, self.routes)
+        self.assignment = self.assignment.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def demand_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from turnflow.sinks import xml
 
 
 def trip_file_export(spark: SparkSession, data_dir: str, prefix: str = "", seed: int = dm.DEFAULT_SEED,
-                     out_dir: str | None = None) -> DataFrame:
-    """Lines of one demand document per corridor: route definitions, then vehicles
-    by interval and departure. With ``out_dir`` the documents are also written."""
+                     route_mode: str = "ids", out_dir: str | None = None) -> DataFrame:
+    """Lines of one demand document per corridor: route definitions (or inline
+    routes, or per-interval route distributions), then vehicles by interval and
+    departure. With ``out_dir`` the documents are also written."""
     d = DemandInputs(spark, data_dir)
     trips = dm.generate_trips(d.assignment, d.routes, d.grid, prefix, seed)
-    lines = xml.trip_document_lines(trips, d.routes)
+    lines = xml.trip_document_lines(trips, d.routes, route_mode=route_mode)
     if out_dir:
         xml.write_documents(lines, "corridor_id", ["begin", "k"], out_dir)
     return lines

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +14,34 @@ CATALOG_COLS = ["corridor_id", "route_idx", "route_id", "edges", "weight", "occu
 
 
 class CorridorInputs:
-    """The shared inputs of the route jobs, built lazily from one input folder."""
+    """The shared inputs of the route jobs, built once from one input folder.
+
+    Observations, the grid, rebinned targets, the route catalog, zone
+    memberships and the route-location incidence are each used by several
+    branches of a job's plan. They are persisted (memory, spilling to disk),
+    so every branch reads them instead of re-deriving them from the files;
+    Spark's cache manager shares the entries between jobs over the same
+    input, and lost blocks are recomputed from lineage.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
+        keep = StorageLevel.MEMORY_AND_DISK
         iv = read_table(spark, data_dir, "count_intervals")
         self.intervals = iv
-        self.observations = ob.all_observations(iv)
-        self.spec = ob.grid_spec(iv)
-        self.grid = ob.interval_grid(iv)
-        self.targets = ob.rebin(self.observations, self.spec)
-        self.routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates"))
-        self.zone_members = ob.zone_edges(read_table(spark, data_dir, "zones"))
+        self.observations = ob.all_observations(iv).persist(keep)
+        self.spec = ob.grid_spec(iv).persist(keep)
+        self.grid = ob.interval_grid(iv).persist(keep)
+        self.targets = ob.rebin(self.observations, self.spec).persist(keep)
+        self.routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)
+        self.zone_members = ob.zone_edges(read_table(spark, data_dir, "zones")).persist(keep)
         self._inc = None
 
     @property
     def incidence(self) -> DataFrame:
         if self._inc is None:
-            self._inc = rt.incidence(self.routes, self.observations, self.zone_members)
+            self._inc = rt.incidence(self.routes, self.observations, self.zone_members).persist(
+                StorageLevel.MEMORY_AND_DISK)
         return self._inc
 
 

@@ -43,9 +43,3 @@ def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     key = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
                                 for p in inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/turnflow/{job}/{key}"
-
-
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` reliably in the checkpoint folder and cut its lineage."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)

@@ -66,23 +66,51 @@ def write_interval_documents(intervals: DataFrame, path: str, doc: str | None =
 
 
 def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corridor_id",
-                        prefix: str = "", element_name: str = "vehicle") -> DataFrame:
-    """Demand documents: the used routes' definitions (by index) before the
-    vehicles, which follow by interval and departure."""
-    used = trips.select(doc, "route_idx").distinct().join(
-        routes.select(F.col("corridor_id").alias(doc), "route_idx", "edges"), [doc, "route_idx"])
-    defs = used.select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"),
-                       element("route", {"id": F.concat(F.lit(prefix), F.col("route_idx").cast("string")),
-                                         "edges": F.array_join("edges", " ")}).alias("line"))
+                        prefix: str = "", element_name: str = "vehicle", route_mode: str = "ids") -> DataFrame:
+    """Demand documents, vehicles (or persons) by interval and departure.
+
+    ``route_mode`` says how a vehicle names its route: ``ids`` writes the used
+    routes' definitions first (by index) and refers to them, ``inline`` nests
+    the edge list in each vehicle, and ``distribution`` writes one route
+    distribution per interval, weighted by its trips, before that interval's
+    vehicles and refers to it.
+    """
+    if route_mode not in ("ids", "inline", "distribution"):
+        raise ValueError(f"unknown route mode {route_mode!r}")
+    edges = routes.select(F.col("corridor_id").alias(doc), "route_idx", F.array_join("edges", " ").alias("e"))
+    rid = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
+    if route_mode == "inline":
+        veh = trips.join(edges, [doc, "route_idx"]).select(
+            doc, "begin", F.col("depart").alias("k"),
+            F.to_xml(F.struct(F.col("trip_id").alias("_id"), num("depart").alias("_depart"),
+                              F.struct(F.col("e").alias("_edges")).alias("route")),
+                     {"rowTag": element_name}).alias("line"))
+        return document_lines(veh, doc, "routes", ["begin", "k"])
+    if route_mode == "ids":
+        defs = (trips.select(doc, "route_idx").distinct().join(edges, [doc, "route_idx"])
+                .select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"),
+                        element("route", {"id": rid, "edges": F.col("e")}).alias("line")))
+        ref = rid
+    else:
+        dist_id = F.concat(F.lit(prefix), F.col("begin").cast("long").cast("string"))
+        used = (trips.groupBy(doc, "begin", "route_idx").agg(F.count(F.lit(1)).alias("n"))
+                .join(edges, [doc, "route_idx"]))
+        member = F.struct(rid.alias("_id"), F.col("e").alias("_edges"), F.col("n").cast("string").alias("_probability"))
+        defs = (used.groupBy(doc, "begin").agg(F.array_sort(F.collect_list(F.struct("route_idx", member.alias("m"))))
+                                               .alias("ms"))
+                .select(doc, "begin", F.lit(-1.0).alias("k"),
+                        F.to_xml(F.struct(dist_id.alias("_id"), F.transform("ms", lambda x: x["m"]).alias("route")),
+                                 {"rowTag": "routeDistribution"}).alias("line")))
+        ref = dist_id
     veh = trips.select(doc, "begin", F.col("depart").alias("k"),
-                       element(element_name, {"id": F.col("trip_id"), "depart": num("depart"),
-                                              "route": F.concat(F.lit(prefix), F.col("route_idx").cast("string"))})
+                       element(element_name, {"id": F.col("trip_id"), "depart": num("depart"), "route": ref})
                        .alias("line"))
     return document_lines(defs.unionByName(veh), doc, "routes", ["begin", "k"])
 
 
-def write_trip_documents(trips: DataFrame, routes: DataFrame, path: str, doc: str = "corridor_id") -> None:
-    write_documents(trip_document_lines(trips, routes, doc), doc, ["begin", "k"], path)
+def write_trip_documents(trips: DataFrame, routes: DataFrame, path: str, doc: str = "corridor_id",
+                         route_mode: str = "ids") -> None:
+    write_documents(trip_document_lines(trips, routes, doc, route_mode=route_mode), doc, ["begin", "k"], path)
 
 
 def flow_document_lines(flows: DataFrame, routes: DataFrame, doc: str = "corridor_id",

@@ -31,8 +31,11 @@ def ingest_turn_counts(spark: SparkSession, data_dir: str, store: str | None = N
     store = store or state_dir(spark, "ingest_turn_counts", data_dir)
     checked = validate_readings(read_turn_counts(spark, data_dir), read_sites(spark, data_dir), tz)
     outcome = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    # Rebalance on the partition columns: each task then writes few dates (no
+    # file per task and date), while adaptive execution still splits a hot date.
     (checked.withColumn("outcome", outcome)
      .select(*OUTPUT_COLS, "reason", "outcome")
+     .hint("rebalance", "outcome", "local_date")
      .write.mode("overwrite").partitionBy("outcome", "local_date").parquet(f"{store}/readings"))
     return read_good(spark, store)
 
