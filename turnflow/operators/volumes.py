@@ -103,15 +103,23 @@ def gap_runs(observed: DataFrame, keys: list[str], width: int = BIN_SECONDS) ->
                     ((F.col("_next") - F.col("bin_sec")) / width - 1).cast("long").alias("gap_bins")))
 
 
-def scenario_offsets(filled: DataFrame, scenario: list[str], width: int = BIN_SECONDS) -> DataFrame:
+def scenario_offsets(filled: DataFrame, scenario: list[str], width: int = BIN_SECONDS,
+                     partitioned: bool = False) -> DataFrame:
     """Add ``begin``/``end``: seconds from the scenario's earliest bin, and begin + width.
 
-    The earliest bin per scenario is a small aggregate joined back on the
-    scenario key (no global window, no cross join).
+    By default the earliest bin per scenario is a small aggregate joined back
+    on the scenario key (no global window, no cross join). When ``filled`` is
+    already hash-partitioned by the scenario key (``partitioned``), a window
+    over the scenario finds it in place, without another shuffle or a second
+    pass over the input.
     """
-    starts = filled.groupBy(*scenario).agg(F.min("bin_sec").alias("_origin"))
-    return (filled.join(starts, scenario, "inner")
-            .withColumn("begin", (F.col("bin_sec") - F.col("_origin")).cast("long"))
+    if partitioned:
+        origin = F.min("bin_sec").over(Window.partitionBy(*scenario))
+        out = filled.withColumn("_origin", origin)
+    else:
+        starts = filled.groupBy(*scenario).agg(F.min("bin_sec").alias("_origin"))
+        out = filled.join(starts, scenario, "inner")
+    return (out.withColumn("begin", (F.col("bin_sec") - F.col("_origin")).cast("long"))
             .withColumn("end", F.col("begin") + F.lit(width).cast("long"))
             .drop("_origin"))
 

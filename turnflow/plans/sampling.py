@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnflow.functions import local_date, uniform_draw
+from turnflow.functions import to_seconds, uniform_draw
 from turnflow.operators import demand as dm
 from turnflow.operators import fit
 from turnflow.operators import routes as rt
 from turnflow.operators import sampler as sp
-from turnflow.operators.volumes import BIN_SECONDS, LOCAL_TZ, MOVEMENT, attach_sites, gap_fill, movement_edges, \
-    observed_bins, with_directions
+from turnflow.operators.volumes import BIN_SECONDS, LOCAL_TZ
 from turnflow.plans.routes import CorridorInputs
-from turnflow.plans.volumes import DEFAULT_CORRIDOR, DEFAULT_END, DEFAULT_START, corridor_intervals
-from turnflow.sources.tables import read_sites, read_table, read_turn_counts
+from turnflow.plans.volumes import (
+    DEFAULT_CORRIDOR, DEFAULT_END, DEFAULT_START, corridor_intervals, daily_filled_bins,
+)
+from turnflow.sources.tables import read_table
 
 CELL = ["corridor_id", "begin"]
 
@@ -63,7 +65,6 @@ def cell_totals_from_departures(c: CorridorInputs, departures: DataFrame) -> Dat
     """Vehicles of an existing demand file per grid cell, as interval totals."""
     dep = departures.filter(F.col("element") == "vehicle").select(
         "corridor_id", F.col("depart").alias("_d"))
-    from turnflow.functions import to_seconds
     placed = dm.place_in_grid(dep.withColumn("depart", to_seconds("_d")), c.spec)
     return (placed.filter(F.col("begin").isNotNull())
             .groupBy(*CELL).agg(F.count(F.lit(1)).alias("total")))
@@ -192,31 +193,28 @@ def daily_scenario_trips(spark: SparkSession, data_dir: str, seed: int = 42, tz:
     """Trips for every corridor and local day at once, each day an independent scenario.
 
     Cells are keyed by (corridor, epoch second of the bin), so route matching
-    happens once per corridor and all days' cells are sampled in one grouped
-    pass across the cluster; trips are then numbered per scenario.
+    happens once per corridor and all days' cells are sampled in one pass
+    across the cluster; trips are then numbered per scenario. The scenario
+    bins and the route catalog feed several branches and are persisted once.
     """
-    sites = read_sites(spark, data_dir)
-    rows = (read_turn_counts(spark, data_dir).transform(with_directions)
-            .transform(lambda d: attach_sites(d, sites, cols=("code", "corridor_id")))
-            .withColumn("local_date", local_date("data_update_time", tz)))
-    keys = ["corridor_id", "local_date", *MOVEMENT]
-    filled = movement_edges(gap_fill(observed_bins(rows, keys), keys))
-    routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates"))
+    keep = StorageLevel.MEMORY_AND_DISK
+    filled = daily_filled_bins(spark, data_dir, tz).persist(keep)
+    routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)
     assignment = _scenario_sample(_turn_targets(filled), routes, seed)
-    day = (filled.groupBy("corridor_id", "local_date").agg(F.min("bin_sec").alias("origin"))
-           .withColumn("scenario_id", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string"))))
-    cell_day = (filled.select("corridor_id", "local_date", F.col("bin_sec").cast("double").alias("begin"))
-                .distinct().join(day, ["corridor_id", "local_date"]))
-    rel = (assignment.join(cell_day, CELL)
-           .select(F.col("scenario_id").alias("corridor_id"), (F.col("begin") - F.col("origin")).alias("begin"),
-                   (F.col("begin") - F.col("origin") + BIN_SECONDS).alias("end"), "route_idx", "n",
-                   F.col("corridor_id").alias("_corridor")))
-    grid = cell_day.select(F.col("scenario_id").alias("corridor_id"), (F.col("begin") - F.col("origin")).alias("begin"))
-    scen_routes = (day.select("scenario_id", "corridor_id")
-                   .join(routes.select("corridor_id", "route_idx", "route_id"), "corridor_id")
+    cell_day = (filled.select("corridor_id", "local_date", F.col("bin_sec").cast("double").alias("cell"),
+                              F.col("begin").cast("double").alias("offset"))
+                .dropDuplicates(["corridor_id", "cell"])
+                .withColumn("scenario_id", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string"))))
+    rel = (assignment.join(cell_day, (assignment.corridor_id == cell_day.corridor_id)
+                           & (assignment.begin == cell_day.cell))
+           .select(F.col("scenario_id").alias("corridor_id"), F.col("offset").alias("begin"),
+                   (F.col("offset") + BIN_SECONDS).alias("end"), "route_idx", "n"))
+    grid = cell_day.select(F.col("scenario_id").alias("corridor_id"), F.col("offset").alias("begin"))
+    days = cell_day.select("scenario_id", "corridor_id", "local_date").distinct()
+    scen_routes = (days.join(routes.select("corridor_id", "route_idx", "route_id"), "corridor_id")
                    .select(F.col("scenario_id").alias("corridor_id"), "route_idx", "route_id"))
-    trips = dm.generate_trips(rel.drop("_corridor"), scen_routes, grid, "", seed)
-    return (trips.join(day.select("scenario_id", "corridor_id", "local_date")
-                       .withColumnRenamed("corridor_id", "corridor"), F.col("corridor_id") == F.col("scenario_id"))
+    trips = dm.generate_trips(rel, scen_routes, grid, "", seed)
+    return (trips.join(days.withColumnRenamed("corridor_id", "corridor"),
+                       F.col("corridor_id") == F.col("scenario_id"))
             .select(F.col("corridor").alias("corridor_id"), "local_date", "begin", "trip_id", "seq", "depart",
                     "route_idx", "route_id"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnflow.functions import (
-    bin_seconds, bin_start, fractional_hour, local_date, local_hour, local_time_micros, utc_date,
+    bin_seconds, fractional_hour, local_date, local_hour, local_time_micros, utc_date,
 )
 from turnflow.operators.volumes import (
     BIN_SECONDS, LOCAL_TZ, MOVEMENT, attach_sites, between_instants, gap_fill, gap_runs,
@@ -83,12 +83,13 @@ def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str
                     "interval_id", "vehicle_count", "observed"))
 
 
-def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
-    """The 15-minute conversion for every corridor and local day at once.
+def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """Gap-filled 15-minute bins of every (corridor, local day) scenario with edge names.
 
-    A scenario is (corridor, local date); movements, gap filling and second
-    offsets are all keyed by scenario, so thousands of scenarios run as one
-    set of shuffles instead of one job each.
+    After the bins are summed, they are shuffled once on the scenario key;
+    the gap-filling window (per scenario movement), the per-scenario origin and
+    its join all reuse that partitioning instead of shuffling again. A task
+    holds whole scenario days, which are bounded by a corridor's movements.
     """
     sites = read_sites(spark, data_dir)
     rows = (read_turn_counts(spark, data_dir).transform(with_directions)
@@ -96,10 +97,21 @@ def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL
             .withColumn("local_date", local_date("data_update_time", tz)))
     scenario = ["corridor_id", "local_date"]
     keys = scenario + MOVEMENT
-    filled = gap_fill(observed_bins(rows, keys), keys)
-    return (scenario_offsets(filled, scenario)
+    observed = observed_bins(rows, keys).repartition(*scenario)
+    return scenario_offsets(gap_fill(observed, keys), scenario, partitioned=True).transform(movement_edges)
+
+
+def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """The 15-minute conversion for every corridor and local day at once.
+
+    A scenario is (corridor, local date); movements, gap filling and second
+    offsets are all keyed by scenario, so thousands of scenarios run as one
+    set of shuffles instead of one job each.
+    """
+    return (daily_filled_bins(spark, data_dir, tz)
             .withColumn("bin_start", F.timestamp_seconds("bin_sec"))
-            .select(*scenario, *MOVEMENT, "bin_start", "begin", "end", "vehicle_count", "observed"))
+            .select("corridor_id", "local_date", *MOVEMENT, "bin_start", "begin", "end", "vehicle_count",
+                    "observed"))
 
 
 def gap_fill_report(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
@@ -186,7 +198,8 @@ def scenario_coverage(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) ->
             .transform(lambda d: attach_sites(d, read_sites(spark, data_dir), cols=("code", "corridor_id")))
             .withColumn("local_date", local_date("data_update_time", tz)))
     day = ["corridor_id", "local_date"]
-    bins = observed_bins(rows, day + MOVEMENT)
+    # One shuffle on the day key; the three reductions below reuse it.
+    bins = observed_bins(rows, day + MOVEMENT).repartition(*day)
     moves = (bins.groupBy(*day, *MOVEMENT)
              .agg(F.count(F.lit(1)).alias("bins"), F.sum("readings").alias("readings"),
                   F.sum("vehicle_count").alias("vehicles")))
@@ -242,9 +255,9 @@ def time_of_day_profile(spark: SparkSession, data_dir: str, code: str = DEFAULT_
 def feed_quality_daily(spark: SparkSession, data_dir: str, late_after_seconds: int = 7200) -> DataFrame:
     """Daily data-quality counts per reported intersection id (nulls and unknown ids included).
 
-    Readings are first grouped on all six columns, giving each distinct row its
+    Readings are grouped on all six columns, giving each distinct row its
     multiplicity, so repeats, nulls, bad directions and late deliveries are all
-    sums over the (much smaller) distinct rows.
+    sums over the distinct rows.
     """
     tc = read_turn_counts(spark, data_dir)
     cols = tc.columns
@@ -252,10 +265,13 @@ def feed_quality_daily(spark: SparkSession, data_dir: str, late_after_seconds: i
             > (bin_seconds("data_update_time", BIN_SECONDS) + BIN_SECONDS + late_after_seconds) * 1_000_000)
     bad = ~(F.coalesce(valid_direction("entrance_direction"), F.lit(False))
             & F.coalesce(valid_direction("exit_direction"), F.lit(False)))
-    distinct_rows = tc.groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
+    # Repeats are rare, so a partial count barely shrinks the readings: shuffle
+    # them once on (id, day) and find distinct rows and daily sums in place.
+    distinct_rows = (tc.withColumn("count_date", utc_date("data_update_time"))
+                     .repartition("intersection_id", "count_date")
+                     .groupBy(*cols, "count_date").agg(F.count(F.lit(1)).alias("m")))
     m = F.col("m")
     return (distinct_rows
-            .withColumn("count_date", utc_date("data_update_time"))
             .groupBy("intersection_id", "count_date")
             .agg(F.sum(m).alias("rows"), F.sum(m - 1).alias("exact_repeats"),
                  F.sum(F.when(F.col("vehicle_count").isNull(), m).otherwise(0)).alias("null_counts"),
