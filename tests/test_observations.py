@@ -36,3 +36,15 @@ def test_grid_last_cell_not_clipped(spark):
                                "corridor_id string, begin string, end string")
     got = sorted((r.begin, r.end) for r in interval_grid(iv).collect())
     assert got == [(0.0, 600.0), (600.0, 1200.0)]
+
+
+def test_non_numeric_measure_fails(spark):
+    from turnflow.operators.observations import turn_observations
+    iv = spark.createDataFrame(
+        [("f", "c", "turn", None, "0", "900", [("a", "b", None, "many", None)], None, None)],
+        "file_name string, corridor_id string, file_kind string, interval_id string, begin string, end string,"
+        " edge_relations array<struct<from_edge:string,to_edge:string,via:string,count:string,probability:string>>,"
+        " edges array<struct<edge_id:string,entered:string,departed:string,arrived:string>>,"
+        " taz_relations array<struct<from_zone:string,to_zone:string,count:string>>")
+    with pytest.raises(Exception):
+        turn_observations(iv)[0].collect()

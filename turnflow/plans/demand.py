@@ -49,10 +49,17 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("weight") / F.col("total")).alias("share"))
 
 
-def generate_trips(spark: SparkSession, data_dir: str, prefix: str = "", seed: int = dm.DEFAULT_SEED) -> DataFrame:
-    """Individual trips departing uniformly in their cell, numbered in departure order."""
+def generate_trips(spark: SparkSession, data_dir: str, prefix: str = "", seed: int = dm.DEFAULT_SEED,
+                   out_dir: str | None = None) -> DataFrame:
+    """Individual trips departing uniformly in their cell, numbered in departure order.
+    With ``out_dir`` one demand document per corridor is written there: intervals
+    ascending, route definitions before the trips that use them, trips by departure."""
     d = DemandInputs(spark, data_dir)
-    return dm.generate_trips(d.assignment, d.routes, d.grid, prefix, seed)
+    trips = dm.generate_trips(d.assignment, d.routes, d.grid, prefix, seed)
+    if out_dir:
+        from turnflow.sinks.xml import write_trip_documents
+        write_trip_documents(trips, d.routes, out_dir)
+    return trips
 
 
 def generate_flows(spark: SparkSession, data_dir: str, style: str = "probability", prefix: str = "",
@@ -116,13 +123,25 @@ def fit_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.threshold_sweep(location_fit(spark, data_dir))
 
 
-def mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows of the per-cell mismatch file: measured value and deficit of each
     edge, turn and ratio location (ratios also give their siblings' total).
-    Write it with :func:`turnflow.sinks.xml.write_mismatch_documents`."""
+    With ``out_dir`` one mismatch document per corridor is written there,
+    intervals ascending, numbers with two decimals."""
     d = DemandInputs(spark, data_dir)
     rf = fit.ratio_fit(d.targets, d.incidence, d.assignment)
-    return fit.mismatch_rows(_assigned(d), rf)[0]
+    rows = fit.mismatch_rows(_assigned(d), rf)[0]
+    if out_dir:
+        from turnflow.sinks.xml import write_mismatch_documents
+        write_mismatch_documents(rows, out_dir)
+    return rows
+
+
+def mismatch_unsupported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations whose paths have more than two edges, which the mismatch file cannot hold."""
+    d = DemandInputs(spark, data_dir)
+    rf = fit.ratio_fit(d.targets, d.incidence, d.assignment)
+    return fit.mismatch_rows(_assigned(d), rf)[1]
 
 
 def demand_fit_report(spark: SparkSession, data_dir: str, corridor: str = "hub", width: float = 900.0,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnflow.functions import (
-    bin_seconds, fractional_hour, local_date, local_hour, local_time_micros, utc_date,
+    bin_seconds, fractional_hour, interval_label, local_date, local_hour, local_time_micros, utc_date,
 )
 from turnflow.operators.volumes import (
     BIN_SECONDS, LOCAL_TZ, MOVEMENT, attach_sites, between_instants, gap_fill, gap_runs,
@@ -68,19 +68,23 @@ def corridor_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAU
 
 def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
                               start: str = DEFAULT_START, end: str = DEFAULT_END,
-                              tz: str = LOCAL_TZ) -> DataFrame:
+                              tz: str = LOCAL_TZ, out_dir: str | None = None) -> DataFrame:
     """The main conversion: a corridor's readings in [start, end] become gap-filled
     15-minute turn counts per movement, with edge names and second offsets.
 
     Each movement gets one row per bin from its first to its last bin with a
     reading; empty bins hold 0 with ``observed = false``. ``begin`` counts
     seconds from the earliest bin of the output and ``interval_id`` is the
-    local wall time with its offset. Write it with
-    :func:`turnflow.sinks.xml.write_interval_documents`.
+    local wall time with its offset. With ``out_dir`` the interval document is
+    written there as well (intervals ascending, zeros included).
     """
-    return (corridor_intervals(spark, data_dir, corridor, start, end, tz)
-            .select(*MOVEMENT, "from_edge", "to_edge", "bin_start", "begin", "end",
-                    "interval_id", "vehicle_count", "observed"))
+    out = (corridor_intervals(spark, data_dir, corridor, start, end, tz)
+           .select(*MOVEMENT, "from_edge", "to_edge", "bin_start", "begin", "end",
+                   "interval_id", "vehicle_count", "observed"))
+    if out_dir:
+        from turnflow.sinks.xml import write_interval_documents
+        write_interval_documents(out, out_dir)
+    return out
 
 
 def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
@@ -101,17 +105,24 @@ def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) ->
     return scenario_offsets(gap_fill(observed, keys), scenario, partitioned=True).transform(movement_edges)
 
 
-def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
+def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ,
+                             out_dir: str | None = None) -> DataFrame:
     """The 15-minute conversion for every corridor and local day at once.
 
     A scenario is (corridor, local date); movements, gap filling and second
     offsets are all keyed by scenario, so thousands of scenarios run as one
-    set of shuffles instead of one job each.
+    set of shuffles instead of one job each. With ``out_dir`` one interval
+    document per scenario is written there, under ``scenario=<corridor>|<date>``.
     """
-    return (daily_filled_bins(spark, data_dir, tz)
-            .withColumn("bin_start", F.timestamp_seconds("bin_sec"))
-            .select("corridor_id", "local_date", *MOVEMENT, "bin_start", "begin", "end", "vehicle_count",
-                    "observed"))
+    out = (daily_filled_bins(spark, data_dir, tz)
+           .withColumn("bin_start", F.timestamp_seconds("bin_sec")))
+    if out_dir:
+        from turnflow.sinks.xml import write_interval_documents
+        docs = (out.withColumn("scenario", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string")))
+                .withColumn("interval_id", interval_label("bin_start", tz)))
+        write_interval_documents(docs, out_dir, doc="scenario")
+    return out.select("corridor_id", "local_date", *MOVEMENT, "bin_start", "begin", "end", "vehicle_count",
+                      "observed")
 
 
 def gap_fill_report(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
