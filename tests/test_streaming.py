@@ -63,3 +63,13 @@ def test_daily_totals_merge_in_steps_is_idempotent(spark, sf001):
     assert stepwise.count() <= final.count()
     assert _rows(merge.current_table(spark, store)[1]) == _rows(final.select(*merge.TABLE_COLS))
     assert F is not None
+
+
+def test_compaction_keeps_totals(spark, sf001):
+    store = tempfile.mkdtemp(prefix="stream-compact-")
+    before = _rows(bins.stream_movement_bins(spark, sf001, store=store, compact=False))
+    assert bins.compact_bins(spark, store) is not None
+    after = _rows(bins.current_bins(spark, store))
+    assert before == after
+    assert bins.compact_bins(spark, store) is not None
+    assert _rows(bins.current_bins(spark, store)) == before

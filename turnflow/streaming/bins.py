@@ -5,8 +5,9 @@ A reading counts when it arrives at most two hours after its bin closes
 on a side table. The rule is exact per reading, so each micro-batch is
 aggregated on its own (partial sums per movement and bin) and stored under
 its batch id: a replayed batch overwrites its own folder, which makes the sink
-exactly-once, and the current totals are the sum of the partials. No state
-grows with the history.
+exactly-once. Compaction folds committed partials into versioned base tables,
+and the current totals are the latest base plus the newer partials. No
+streaming state grows with the history.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from turnflow.functions import bin_seconds
 from turnflow.operators.volumes import BIN_SECONDS, vehicles
 from turnflow.session import state_dir
+from turnflow.streaming import fs
 from turnflow.streaming.ingest import feed_stream
 
 KEYS = ["intersection_id", "entrance_direction", "exit_direction"]
@@ -31,9 +33,12 @@ def _on_time(df: DataFrame, allowed_lateness: int) -> DataFrame:
 
 
 def stream_movement_bins(spark: SparkSession, data_dir: str, store: str | None = None,
-                         allowed_lateness: int = 7200, until_caught_up: bool = True) -> DataFrame:
+                         allowed_lateness: int = 7200, until_caught_up: bool = True,
+                         compact: bool = True) -> DataFrame:
     """Maintain movement totals per 15-minute bin from the feed stream; returns the
-    current totals (sum of the committed partials)."""
+    current totals (the compacted base plus newer committed partials). With
+    ``compact`` the partials are folded into a new base once the stream has
+    caught up."""
     store = store or state_dir(spark, "stream_movement_bins", data_dir)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -50,11 +55,59 @@ def stream_movement_bins(spark: SparkSession, data_dir: str, store: str | None =
     q = w.start()
     if until_caught_up:
         q.awaitTermination()
+        if compact:
+            compact_bins(spark, store)
     return current_bins(spark, store)
 
 
-def current_bins(spark: SparkSession, store: str) -> DataFrame:
-    parts = spark.read.parquet(f"{store}/partials")
+def _base_versions(spark: SparkSession, store: str) -> list[int]:
+    done = []
+    for name in fs.list_names(spark, f"{store}/base"):
+        if name.startswith("upto=") and fs.exists(spark, f"{store}/base/{name}/_SUCCESS"):
+            done.append(int(name[5:]))
+    return sorted(done)
+
+
+def _totals(spark: SparkSession, store: str) -> DataFrame:
+    """Sums per movement and bin: the latest compacted base plus the partials of
+    the micro-batches committed after it."""
+    bases = _base_versions(spark, store)
+    upto = bases[-1] if bases else -1
+    parts = spark.read.parquet(f"{store}/partials").filter(F.col("batch_id") > upto).drop("batch_id")
+    if bases:
+        parts = spark.read.parquet(f"{store}/base/upto={upto}").unionByName(parts)
     return (parts.groupBy(*KEYS, "bin_sec")
-            .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings"))
-            .select(*KEYS, F.timestamp_seconds("bin_sec").alias("bin_start"), "vehicle_count", "readings"))
+            .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings")))
+
+
+def compact_bins(spark: SparkSession, store: str) -> int | None:
+    """Fold the committed partials into a new base table version, so that reading
+    the totals costs one table plus the few newest partials instead of every
+    micro-batch since the start. Returns the last batch id folded in.
+
+    Partials are immutable once committed (a replayed batch rewrites the same
+    rows), and a version counts only once its commit marker exists, so a
+    stopped compaction leaves the previous state in force.
+    """
+    ids = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, f"{store}/partials") if n.startswith("batch_id=")]
+    if not ids:
+        return None
+    last = max(ids)
+    bases = _base_versions(spark, store)
+    if bases and bases[-1] >= last:
+        return bases[-1]
+    # Only partials up to ``last`` are folded in; later ones stay for readers.
+    bases_upto = bases[-1] if bases else -1
+    parts = (spark.read.parquet(f"{store}/partials")
+             .filter((F.col("batch_id") > bases_upto) & (F.col("batch_id") <= last)).drop("batch_id"))
+    if bases:
+        parts = spark.read.parquet(f"{store}/base/upto={bases_upto}").unionByName(parts)
+    (parts.groupBy(*KEYS, "bin_sec")
+     .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings"))
+     .write.mode("overwrite").parquet(f"{store}/base/upto={last}"))
+    return last
+
+
+def current_bins(spark: SparkSession, store: str) -> DataFrame:
+    return _totals(spark, store).select(*KEYS, F.timestamp_seconds("bin_sec").alias("bin_start"),
+                                        "vehicle_count", "readings")
