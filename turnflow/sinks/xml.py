@@ -37,11 +37,14 @@ def document_lines(body: DataFrame, doc: str, root: str, order: list[str]) -> Da
 
 
 def write_documents(lines: DataFrame, doc: str, order: list[str], path: str) -> None:
-    """Write each document's lines in order as one text file under ``path/doc=<key>/``."""
+    """Write each document's lines in order as one text file under ``path/doc=<key>/``.
+
+    ``path`` must not exist yet: documents are never written over other files.
+    """
     (lines.repartition(doc)
      .sortWithinPartitions(doc, "_section", *order)
      .select(doc, "line")
-     .write.mode("overwrite").partitionBy(doc).text(path))
+     .write.mode("errorifexists").partitionBy(doc).text(path))
 
 
 def interval_document_lines(intervals: DataFrame, doc: str) -> DataFrame:

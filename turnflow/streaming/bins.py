@@ -4,10 +4,11 @@ A reading counts when it arrives at most two hours after its bin closes
 (received_at <= bin_start + 900 s + 2 h); later ones are dropped and counted
 on a side table. The rule is exact per reading, so each micro-batch is
 aggregated on its own (partial sums per movement and bin) and stored under
-its batch id: a replayed batch overwrites its own folder, which makes the sink
-exactly-once. Compaction folds committed partials into versioned base tables,
-and the current totals are the latest base plus the newer partials. No
-streaming state grows with the history.
+its batch id. A replayed batch writes the same rows again under a new attempt
+folder and readers take one committed attempt per batch, which makes the sink
+exactly-once without deleting anything. Compaction folds committed partials
+into versioned base tables; the current totals are the newest base plus the
+newer partials. No streaming state grows with the history.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from turnflow.streaming import fs
 from turnflow.streaming.ingest import feed_stream
 
 KEYS = ["intersection_id", "entrance_direction", "exit_direction"]
+PARTIAL_SCHEMA = ("intersection_id string, entrance_direction string, exit_direction string, bin_sec bigint, "
+                  "vehicle_count bigint, readings bigint")
 
 
 def _on_time(df: DataFrame, allowed_lateness: int) -> DataFrame:
@@ -43,11 +46,12 @@ def stream_movement_bins(spark: SparkSession, data_dir: str, store: str | None =
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         marked = _on_time(batch, allowed_lateness)
+        attempt = fs.token()
         (marked.filter("on_time").groupBy(*KEYS, "bin_sec")
          .agg(F.sum(vehicles()).alias("vehicle_count"), F.count(F.lit(1)).alias("readings"))
-         .write.mode("overwrite").parquet(f"{store}/partials/batch_id={batch_id}"))
+         .write.mode("errorifexists").parquet(f"{store}/partials/batch_id={batch_id}/attempt={attempt}"))
         (marked.filter(~F.col("on_time")).groupBy(*KEYS, "bin_sec").agg(F.count(F.lit(1)).alias("late"))
-         .write.mode("overwrite").parquet(f"{store}/late/batch_id={batch_id}"))
+         .write.mode("errorifexists").parquet(f"{store}/late/batch_id={batch_id}/attempt={attempt}"))
 
     w = (feed_stream(spark, data_dir).writeStream.foreachBatch(commit)
          .option("checkpointLocation", f"{store}/_checkpoint"))
@@ -60,23 +64,41 @@ def stream_movement_bins(spark: SparkSession, data_dir: str, store: str | None =
     return current_bins(spark, store)
 
 
-def _base_versions(spark: SparkSession, store: str) -> list[int]:
-    done = []
-    for name in fs.list_names(spark, f"{store}/base"):
-        if name.startswith("upto=") and fs.exists(spark, f"{store}/base/{name}/_SUCCESS"):
-            done.append(int(name[5:]))
-    return sorted(done)
-
-
-def _totals(spark: SparkSession, store: str) -> DataFrame:
-    """Sums per movement and bin: the latest compacted base plus the partials of
-    the micro-batches committed after it."""
-    bases = _base_versions(spark, store)
-    upto = bases[-1] if bases else -1
-    parts = spark.read.parquet(f"{store}/partials").filter(F.col("batch_id") > upto).drop("batch_id")
-    if bases:
-        parts = spark.read.parquet(f"{store}/base/upto={upto}").unionByName(parts)
-    return (parts.groupBy(*KEYS, "bin_sec")
+def _partial_paths(spark: SparkSession, store: str, after: int, upto: int | None = None) -> list[tuple[int, str]]:
+    """One committed attempt folder per batch id in (after, upto]."""
+    out = []
+    for name in fs.list_names(spark, f"{store}/partials"):
+        if not name.startswith("batch_id="):
+            continue
+        b = int(name.split("=", 1)[1])
+        if b <= after or (upto is not None and b > upto):
+            continue
+        attempt = fs.latest(spark, f"{store}/partials/{name}", "attempt=")
+        if attempt is not None:
+            out.append((b, attempt))
+    return sorted(out)
+
+
+def _base(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """The newest committed compaction: (last batch id folded in, folder)."""
+    best = (-1, None)
+    for key, name in fs.versions(spark, f"{store}/base", "upto="):
+        upto = int(key.split(".", 1)[0])
+        if upto >= best[0]:
+            best = (upto, f"{store}/base/{name}")
+    return best
+
+
+def _sum(spark: SparkSession, base: str | None, paths: list[str]) -> DataFrame:
+    parts = [spark.read.schema(PARTIAL_SCHEMA).parquet(*paths)] if paths else []
+    if base is not None:
+        parts.append(spark.read.schema(PARTIAL_SCHEMA).parquet(base))
+    if not parts:
+        return spark.createDataFrame([], PARTIAL_SCHEMA)
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    return (df.groupBy(*KEYS, "bin_sec")
             .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings")))
 
 
@@ -85,29 +107,21 @@ def compact_bins(spark: SparkSession, store: str) -> int | None:
     the totals costs one table plus the few newest partials instead of every
     micro-batch since the start. Returns the last batch id folded in.
 
-    Partials are immutable once committed (a replayed batch rewrites the same
-    rows), and a version counts only once its commit marker exists, so a
-    stopped compaction leaves the previous state in force.
+    A version counts only once its write committed, so a stopped compaction
+    leaves the previous state in force; nothing is deleted.
     """
-    ids = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, f"{store}/partials") if n.startswith("batch_id=")]
-    if not ids:
-        return None
-    last = max(ids)
-    bases = _base_versions(spark, store)
-    if bases and bases[-1] >= last:
-        return bases[-1]
-    # Only partials up to ``last`` are folded in; later ones stay for readers.
-    bases_upto = bases[-1] if bases else -1
-    parts = (spark.read.parquet(f"{store}/partials")
-             .filter((F.col("batch_id") > bases_upto) & (F.col("batch_id") <= last)).drop("batch_id"))
-    if bases:
-        parts = spark.read.parquet(f"{store}/base/upto={bases_upto}").unionByName(parts)
-    (parts.groupBy(*KEYS, "bin_sec")
-     .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings"))
-     .write.mode("overwrite").parquet(f"{store}/base/upto={last}"))
+    upto, base = _base(spark, store)
+    newer = _partial_paths(spark, store, upto)
+    if not newer:
+        return upto if base is not None else None
+    last = newer[-1][0]
+    (_sum(spark, base, [p for _, p in newer])
+     .write.mode("errorifexists").parquet(f"{store}/base/upto={last:012d}.{fs.token()}"))
     return last
 
 
 def current_bins(spark: SparkSession, store: str) -> DataFrame:
-    return _totals(spark, store).select(*KEYS, F.timestamp_seconds("bin_sec").alias("bin_start"),
-                                        "vehicle_count", "readings")
+    upto, base = _base(spark, store)
+    paths = [p for _, p in _partial_paths(spark, store, upto)]
+    return _sum(spark, base, paths).select(*KEYS, F.timestamp_seconds("bin_sec").alias("bin_start"),
+                                           "vehicle_count", "readings")

@@ -3,9 +3,10 @@
 Good readings are stored as a table partitioned by local date; rejected ones
 go to a quarantine table with the first rule they failed. Both loads keep
 every input row exactly once across the two tables, and both can be rerun or
-restarted without doubling rows: the batch load replaces its output through
-Spark's job commit, the stream commits each micro-batch through its
-checkpoint and the file sink's log.
+restarted without doubling rows: each batch load writes a new run folder and
+readers take the newest committed one, and the stream commits each
+micro-batch through its checkpoint and the file sink's log. Nothing written
+earlier is deleted.
 """
 
 from __future__ import annotations
@@ -17,8 +18,13 @@ from turnflow import schemas
 from turnflow.operators.quality import OUTPUT_COLS, validate_readings
 from turnflow.operators.volumes import LOCAL_TZ
 from turnflow.session import state_dir
+from turnflow.streaming import fs
 from turnflow.sources.tables import read_sites, read_turn_counts
 
+QUARANTINE_SCHEMA = (
+    "data_update_time timestamp, intersection_id string, code string, entrance_direction string, "
+    "exit_direction string, vehicle_count bigint, received_at timestamp, local_date date, reason string")
+
 
 def ingest_turn_counts(spark: SparkSession, data_dir: str, store: str | None = None,
                        tz: str = LOCAL_TZ) -> DataFrame:
@@ -33,21 +39,35 @@ def ingest_turn_counts(spark: SparkSession, data_dir: str, store: str | None = N
     outcome = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
     # Rebalance on the partition columns: each task then writes few dates (no
     # file per task and date), while adaptive execution still splits a hot date.
+    # Every load writes a new run folder; readers use the newest committed one.
     (checked.withColumn("outcome", outcome)
      .select(*OUTPUT_COLS, "reason", "outcome")
      .hint("rebalance", "outcome", "local_date")
-     .write.mode("overwrite").partitionBy("outcome", "local_date").parquet(f"{store}/readings"))
+     .write.mode("errorifexists").partitionBy("outcome", "local_date")
+     .parquet(f"{store}/runs/run={fs.token()}"))
     return read_good(spark, store)
 
 
+def _latest_run(spark: SparkSession, store: str) -> str:
+    run = fs.latest(spark, f"{store}/runs", "run=")
+    if run is None:
+        raise FileNotFoundError(f"no committed load under {store}")
+    return run
+
+
+def _read_outcome(spark: SparkSession, store: str, outcome: str) -> DataFrame:
+    run = _latest_run(spark, store)
+    if not fs.exists(spark, f"{run}/outcome={outcome}"):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.option("basePath", run).parquet(f"{run}/outcome={outcome}")
+
+
 def read_good(spark: SparkSession, store: str) -> DataFrame:
-    return (spark.read.option("basePath", f"{store}/readings").parquet(f"{store}/readings/outcome=good")
-            .select(*OUTPUT_COLS))
+    return _read_outcome(spark, store, "good").select(*OUTPUT_COLS)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    return (spark.read.option("basePath", f"{store}/readings").parquet(f"{store}/readings/outcome=quarantine")
-            .select(*OUTPUT_COLS, "reason"))
+    return _read_outcome(spark, store, "quarantine").select(*OUTPUT_COLS, "reason")
 
 
 def feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -3,9 +3,10 @@
 A delivery batch is the set of readings received on one UTC date. The stored
 table is versioned: each run merges all pending batches into the latest
 version by key (adding counts, keeping the latest delivery time) and writes a
-new version together with the list of batches it has absorbed. A version
-counts only once both parts are committed, so a stopped run leaves the
-previous version in force, and batches already listed are never added again.
+new, uniquely named version together with the list of batches it has
+absorbed. A version counts only once both parts are committed, so a stopped
+run leaves the previous version in force, batches already listed are never
+added again, and no earlier version is deleted.
 """
 
 from __future__ import annotations
@@ -23,23 +24,20 @@ KEY = ["code", "count_date"]
 TABLE_COLS = ["code", "count_date", "vehicle_count", "readings", "last_received"]
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    done = []
-    for name in fs.list_names(spark, f"{store}/versions"):
-        if name.startswith("v="):
-            v = int(name[2:])
-            base = f"{store}/versions/{name}"
-            if fs.exists(spark, f"{base}/table/_SUCCESS") and fs.exists(spark, f"{base}/applied/_SUCCESS"):
-                done.append(v)
-    return sorted(done)
-
-
 def current_table(spark: SparkSession, store: str) -> tuple[int, DataFrame | None, DataFrame | None]:
-    vs = _versions(spark, store)
-    if not vs:
+    """(version number, table, applied batch dates) of the newest complete version."""
+    best = None
+    for name in fs.list_names(spark, f"{store}/versions"):
+        if not name.startswith("v="):
+            continue
+        base = f"{store}/versions/{name}"
+        if fs.committed(spark, f"{base}/table") and fs.committed(spark, f"{base}/applied"):
+            number = int(name[2:].split(".", 1)[0])
+            if best is None or (number, name) > best[:2]:
+                best = (number, name, base)
+    if best is None:
         return 0, None, None
-    base = f"{store}/versions/v={vs[-1]}"
-    return vs[-1], spark.read.parquet(f"{base}/table"), spark.read.parquet(f"{base}/applied")
+    return best[0], spark.read.parquet(f"{best[2]}/table"), spark.read.parquet(f"{best[2]}/applied")
 
 
 def merge_batches(spark: SparkSession, readings: DataFrame, store: str, max_batches: int | None = None) -> int:
@@ -74,9 +72,9 @@ def merge_batches(spark: SparkSession, readings: DataFrame, store: str, max_batc
                           (F.coalesce("o.readings", F.lit(0)) + F.coalesce("d.readings", F.lit(0))).alias("readings"),
                           F.greatest("o.last_received", "d.last_received").alias("last_received")))
         now_applied = applied.unionByName(pending)
-    base = f"{store}/versions/v={version + 1}"
-    merged.select(*TABLE_COLS).write.mode("overwrite").parquet(f"{base}/table")
-    now_applied.write.mode("overwrite").parquet(f"{base}/applied")
+    base = f"{store}/versions/v={version + 1:012d}.{fs.token()}"
+    merged.select(*TABLE_COLS).write.mode("errorifexists").parquet(f"{base}/table")
+    now_applied.write.mode("errorifexists").parquet(f"{base}/applied")
     return len(dates)
 
 
