@@ -198,3 +198,18 @@ def test_attach_stops_picks_an_input_list(spark, inputs):
             assert not r.stop_lists
         else:
             assert r.stops in r.stop_lists
+
+
+def test_calibration_objective_covers_whole_cell(spark, inputs):
+    from pyspark.sql import functions as F
+    out = sampling.calibrate_counts(spark, inputs.data_dir)
+    per_cell = out.groupBy("corridor_id", "begin").agg(F.min("objective").alias("o"), F.max("objective").alias("p"),
+                                                      F.sum(F.coalesce("x", F.lit(0.0))).alias("flow"))
+    counts = inputs.targets.filter(F.col("kind") != "ratio")
+    cells = counts.groupBy("corridor_id", "begin").agg(F.sum("value").alias("total"))
+    joined = cells.join(per_cell, ["corridor_id", "begin"], "left").collect()
+    assert all(r.o is not None for r in joined), "every cell gets a row"
+    for r in joined:
+        assert r.o == r.p
+        # Objective = total measured minus vehicles counted at the locations they pass, never below 0.
+        assert -1e-6 <= r.o <= r.total + 1e-6

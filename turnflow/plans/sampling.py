@@ -118,9 +118,32 @@ def top_up_shortfall(spark: SparkSession, data_dir: str, weighted: bool = False,
     return _top_up(c, sampled, totals, weighted, seed)[1]
 
 
+def _complete_calibration(c: CorridorInputs, solved: DataFrame) -> DataFrame:
+    """Bring per-cell programs back to the whole cell.
+
+    The program holds only locations some eligible route passes; the others
+    add their full measured value to the objective. Cells without any
+    eligible route still get their one row, with a null route.
+    """
+    counts = _count_targets(c)
+    covered = (counts.join(c.incidence, ["corridor_id", "kind", "path"])
+               .join(_eligible_counts(c).select(*CELL, "route_idx"), [*CELL, "route_idx"], "left_semi")
+               .select(*CELL, "kind", "path").distinct())
+    extra = (counts.join(covered, [*CELL, "kind", "path"], "left_anti")
+             .groupBy(*CELL).agg(F.sum("value").alias("_extra")))
+    cells = counts.select(*CELL).distinct()
+    full = (solved.join(extra, CELL, "left")
+            .withColumn("objective", F.col("objective") + F.coalesce("_extra", F.lit(0.0))).drop("_extra"))
+    empty = (cells.join(solved.select(*CELL).distinct(), CELL, "left_anti").join(extra, CELL, "left")
+             .select(*CELL, F.lit(None).cast("int").alias("route_idx"), F.lit(None).cast("double").alias("x"),
+                     F.coalesce("_extra", F.lit(0.0)).alias("objective"), F.lit("no eligible route").alias("status")))
+    return full.unionByName(empty)
+
+
 def calibrate_counts(spark: SparkSession, data_dir: str, penalty: float = 0.0) -> DataFrame:
     """Per cell, route flows solving the count-fitting linear program (full calibration)."""
-    return sp.calibrate(_problem(CorridorInputs(spark, data_dir)), penalty).drop("status")
+    c = CorridorInputs(spark, data_dir)
+    return _complete_calibration(c, sp.calibrate(_problem(c), penalty)).drop("status")
 
 
 def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, penalty: float = 0.0) -> DataFrame:
@@ -128,7 +151,7 @@ def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, p
     each flow kept within ``bound`` of its prior."""
     c = CorridorInputs(spark, data_dir)
     priors = c.routes.select("corridor_id", "route_idx", F.col("occurrences").alias("prior"))
-    return sp.calibrate(_problem(c), penalty, priors=priors, bound=bound)
+    return _complete_calibration(c, sp.calibrate(_problem(c), penalty, priors=priors, bound=bound))
 
 
 def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
