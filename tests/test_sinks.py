@@ -105,3 +105,24 @@ def test_jobs_write_their_documents(spark, sf001):
     assert _docs(out + "/trips", "corridor_id")
     demand.mismatch_report(spark, sf001, out_dir=out + "/mismatch")
     assert _docs(out + "/mismatch", "corridor_id")
+
+
+def test_person_documents_and_extra_attributes(spark, sf001):
+    from turnflow.operators import demand as dm
+    d = demand.DemandInputs(spark, sf001)
+    trips = dm.generate_trips(d.assignment, d.routes, d.grid)
+    lines = xml.trip_document_lines(trips, d.routes, element_name="person", attrs={"type": "ped"})
+    people = [r.line for r in lines.filter(F.col("_section") == 1).collect()]
+    assert people and all(p.startswith("<person") and "<walk edges=" in p and 'type="ped"' in p for p in people)
+    veh = xml.trip_document_lines(trips, d.routes, attrs={"type": "car"})
+    assert all('type="car"' in r.line for r in veh.filter(F.col("line").startswith("<vehicle")).collect())
+
+
+def test_strict_code_lookup_raises_on_unknown_id(spark):
+    from turnflow.operators.volumes import resolve_codes
+    sites = spark.createDataFrame([("C1", "id-1")], "code string, id string")
+    ok = spark.createDataFrame([("id-1",)], "intersection_id string")
+    assert resolve_codes(ok, sites).first().code == "C1"
+    bad = spark.createDataFrame([("id-1",), ("id-9",)], "intersection_id string")
+    with pytest.raises(Exception):
+        resolve_codes(bad, sites).collect()

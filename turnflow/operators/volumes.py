@@ -136,3 +136,16 @@ def with_interval_label(df: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 
 def valid_direction(col: str) -> Column:
     return F.col(col).isin(*DIRECTIONS)
+
+
+def resolve_codes(counts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Strict lookup of each reading's site code by ``intersection_id = id``.
+
+    Unlike :func:`attach_sites`, an id missing from the dimension is an error:
+    the query fails naming the id, instead of silently dropping readings.
+    """
+    dim = sites.select(F.col("id").alias("intersection_id"), "code")
+    joined = counts.join(dim, "intersection_id", "left")
+    check = F.when(F.col("code").isNull() & F.col("intersection_id").isNotNull(),
+                   F.raise_error(F.concat(F.lit("unknown intersection id "), F.col("intersection_id"))))
+    return joined.withColumn("code", F.coalesce(check.cast("string"), F.col("code")))

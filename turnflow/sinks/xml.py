@@ -69,15 +69,27 @@ def write_interval_documents(intervals: DataFrame, path: str, doc: str | None =
 
 
 def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corridor_id",
-                        prefix: str = "", element_name: str = "vehicle", route_mode: str = "ids") -> DataFrame:
+                        prefix: str = "", element_name: str = "vehicle", route_mode: str = "ids",
+                        attrs: dict | None = None) -> DataFrame:
     """Demand documents, vehicles (or persons) by interval and departure.
 
     ``route_mode`` says how a vehicle names its route: ``ids`` writes the used
     routes' definitions first (by index) and refers to them, ``inline`` nests
     the edge list in each vehicle, and ``distribution`` writes one route
     distribution per interval, weighted by its trips, before that interval's
-    vehicles and refers to it.
+    vehicles and refers to it. ``attrs`` are extra attributes written on every
+    vehicle as given (for example a vehicle type). Persons (``element_name``
+    ``person``) always carry their route as a nested ``walk``.
     """
+    extra = {k: F.lit(str(v)) for k, v in (attrs or {}).items()}
+    if element_name == "person":
+        walks = trips.join(routes.select(F.col("corridor_id").alias(doc), "route_idx",
+                                         F.array_join("edges", " ").alias("e")), [doc, "route_idx"])
+        fields = [F.col("trip_id").alias("_id"), num("depart").alias("_depart")]
+        fields += [v.alias(f"_{k}") for k, v in extra.items()]
+        line = F.to_xml(F.struct(*fields, F.struct(F.col("e").alias("_edges")).alias("walk")), {"rowTag": "person"})
+        return document_lines(walks.select(doc, "begin", F.col("depart").alias("k"), line.alias("line")),
+                              doc, "routes", ["begin", "k"])
     if route_mode not in ("ids", "inline", "distribution"):
         raise ValueError(f"unknown route mode {route_mode!r}")
     edges = routes.select(F.col("corridor_id").alias(doc), "route_idx", F.array_join("edges", " ").alias("e"))
@@ -86,6 +98,7 @@ def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corrido
         veh = trips.join(edges, [doc, "route_idx"]).select(
             doc, "begin", F.col("depart").alias("k"),
             F.to_xml(F.struct(F.col("trip_id").alias("_id"), num("depart").alias("_depart"),
+                              *[v.alias(f"_{k}") for k, v in extra.items()],
                               F.struct(F.col("e").alias("_edges")).alias("route")),
                      {"rowTag": element_name}).alias("line"))
         return document_lines(veh, doc, "routes", ["begin", "k"])
@@ -106,8 +119,8 @@ def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corrido
                                  {"rowTag": "routeDistribution"}).alias("line")))
         ref = dist_id
     veh = trips.select(doc, "begin", F.col("depart").alias("k"),
-                       element(element_name, {"id": F.col("trip_id"), "depart": num("depart"), "route": ref})
-                       .alias("line"))
+                       element(element_name, {"id": F.col("trip_id"), "depart": num("depart"), "route": ref,
+                                              **extra}).alias("line"))
     return document_lines(defs.unionByName(veh), doc, "routes", ["begin", "k"])
 
 
@@ -117,16 +130,17 @@ def write_trip_documents(trips: DataFrame, routes: DataFrame, path: str, doc: st
 
 
 def flow_document_lines(flows: DataFrame, routes: DataFrame, doc: str = "corridor_id",
-                        prefix: str = "") -> DataFrame:
-    """Flow documents: route definitions, then one ``flow`` per cell and route with
-    its number, probability or Poisson period, ordered by begin and route."""
+                        prefix: str = "", element_name: str = "flow") -> DataFrame:
+    """Flow documents: route definitions, then one ``flow`` (or ``personFlow``) per
+    cell and route with its number, probability or Poisson period, ordered by
+    begin and route."""
     used = flows.select(doc, "route_idx").distinct().join(
         routes.select(F.col("corridor_id").alias(doc), "route_idx", "edges"), [doc, "route_idx"])
     defs = used.select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"),
                        element("route", {"id": F.concat(F.lit(prefix), F.col("route_idx").cast("string")),
                                          "edges": F.array_join("edges", " ")}).alias("line"))
     fl = flows.select(doc, F.col("flow_begin").alias("begin"), F.col("route_idx").cast("double").alias("k"),
-                      element("flow", {"id": F.col("flow_id"), "begin": num("flow_begin"), "end": num("end"),
+                      element(element_name, {"id": F.col("flow_id"), "begin": num("flow_begin"), "end": num("end"),
                                        "route": F.concat(F.lit(prefix), F.col("route_idx").cast("string")),
                                        "number": F.col("number").cast("string"),
                                        "probability": num("probability", 4),
