@@ -276,11 +276,11 @@ def feed_quality_daily(spark: SparkSession, data_dir: str, late_after_seconds: i
             > (bin_seconds("data_update_time", BIN_SECONDS) + BIN_SECONDS + late_after_seconds) * 1_000_000)
     bad = ~(F.coalesce(valid_direction("entrance_direction"), F.lit(False))
             & F.coalesce(valid_direction("exit_direction"), F.lit(False)))
-    # Repeats are rare, so a partial count barely shrinks the readings: shuffle
-    # them once on (id, day) and find distinct rows and daily sums in place.
-    distinct_rows = (tc.withColumn("count_date", utc_date("data_update_time"))
-                     .repartition("intersection_id", "count_date")
-                     .groupBy(*cols, "count_date").agg(F.count(F.lit(1)).alias("m")))
+    # Two aggregations rather than one shuffle on (id, day): the first spreads a
+    # site-day holding a large share of the readings over many tasks, and the
+    # second combines its partial sums map-side before the (id, day) shuffle.
+    distinct_rows = (tc.groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
+                     .withColumn("count_date", utc_date("data_update_time")))
     m = F.col("m")
     return (distinct_rows
             .groupBy("intersection_id", "count_date")
