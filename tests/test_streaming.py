@@ -73,3 +73,13 @@ def test_compaction_keeps_totals(spark, sf001):
     assert before == after
     assert bins.compact_bins(spark, store) is not None
     assert _rows(bins.current_bins(spark, store)) == before
+
+
+def test_reader_accepts_batches_without_attempt_folders(spark):
+    store = tempfile.mkdtemp(prefix="stream-legacy-")
+    rows = [("i", "N", "S", 900, 3, 1), ("i", "N", "S", 900, 2, 2)]
+    df = spark.createDataFrame(rows, bins.PARTIAL_SCHEMA)
+    df.limit(1).write.parquet(f"{store}/partials/batch_id=0")
+    df.filter("readings = 2").write.parquet(f"{store}/partials/batch_id=1/attempt=00000000000000000001-a")
+    got = bins.current_bins(spark, store).collect()
+    assert [(r.vehicle_count, r.readings) for r in got] == [(5, 3)]

@@ -73,7 +73,10 @@ def _partial_paths(spark: SparkSession, store: str, after: int, upto: int | None
         b = int(name.split("=", 1)[1])
         if b <= after or (upto is not None and b > upto):
             continue
-        attempt = fs.latest(spark, f"{store}/partials/{name}", "attempt=")
+        folder = f"{store}/partials/{name}"
+        attempt = fs.latest(spark, folder, "attempt=")
+        if attempt is None and fs.committed(spark, folder):
+            attempt = folder  # a batch written as a single folder, without attempts
         if attempt is not None:
             out.append((b, attempt))
     return sorted(out)
