@@ -29,14 +29,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf01():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
