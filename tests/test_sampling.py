@@ -213,3 +213,19 @@ def test_calibration_objective_covers_whole_cell(spark, inputs):
         assert r.o == r.p
         # Objective = total measured minus vehicles counted at the locations they pass, never below 0.
         assert -1e-6 <= r.o <= r.total + 1e-6
+
+
+def test_calibration_objective_equals_unmet_counts(spark, inputs):
+    from pyspark.sql import functions as F
+    out = sampling.calibrate_counts(spark, inputs.data_dir)
+    counts = inputs.targets.filter(F.col("kind") != "ratio")
+    passes = (counts.join(inputs.incidence, ["corridor_id", "kind", "path"])
+              .groupBy("corridor_id", "begin", "route_idx").agg(F.count(F.lit(1)).alias("k")))
+    served = (out.filter(F.col("route_idx").isNotNull()).join(passes, ["corridor_id", "begin", "route_idx"])
+              .groupBy("corridor_id", "begin").agg(F.sum(F.col("x") * F.col("k")).alias("served")))
+    totals = counts.groupBy("corridor_id", "begin").agg(F.sum("value").alias("total"))
+    objective = out.groupBy("corridor_id", "begin").agg(F.first("objective").alias("objective"))
+    rows = totals.join(objective, ["corridor_id", "begin"]).join(served, ["corridor_id", "begin"], "left").collect()
+    assert rows
+    for r in rows:
+        assert r.objective == pytest.approx(r.total - (r.served or 0.0), abs=1e-6)

@@ -27,10 +27,14 @@ def _count_targets(c: CorridorInputs) -> DataFrame:
 
 def _eligible_counts(c: CorridorInputs) -> DataFrame:
     """Routes passing at least one measured count of a cell and no closed one,
-    narrowed to OD-serving routes where OD counts exist."""
-    counts = _count_targets(c)
-    el = rt.eligible_routes(counts, c.incidence, 1)
-    return rt.restrict_to_od(el, counts, c.incidence, c.observations)
+    narrowed to OD-serving routes where OD counts exist. Persisted once per
+    input, since the problem and the calibration completion both use it."""
+    if getattr(c, "_eligible_counts", None) is None:
+        counts = _count_targets(c)
+        el = rt.eligible_routes(counts, c.incidence, 1)
+        c._eligible_counts = (rt.restrict_to_od(el, counts, c.incidence, c.observations)
+                              .persist(StorageLevel.MEMORY_AND_DISK))
+    return c._eligible_counts
 
 
 def _problem(c: CorridorInputs, totals: DataFrame | None = None, with_ratios: bool = False) -> DataFrame:
@@ -118,32 +122,27 @@ def top_up_shortfall(spark: SparkSession, data_dir: str, weighted: bool = False,
     return _top_up(c, sampled, totals, weighted, seed)[1]
 
 
-def _complete_calibration(c: CorridorInputs, solved: DataFrame) -> DataFrame:
-    """Bring per-cell programs back to the whole cell.
+def _calibrate_cells(c: CorridorInputs, penalty: float, priors: DataFrame | None = None,
+                     bound: int | None = None) -> DataFrame:
+    """Calibrate every cell with measured counts.
 
-    The program holds only locations some eligible route passes; the others
-    add their full measured value to the objective. Cells without any
-    eligible route still get their one row, with a null route.
+    The program holds only locations that some eligible route passes; each
+    cell's total measured value goes along, so the objective also counts the
+    locations no route can serve. Cells without any eligible route still get
+    their one row, with a null route.
     """
-    counts = _count_targets(c)
-    covered = (counts.join(c.incidence, ["corridor_id", "kind", "path"])
-               .join(_eligible_counts(c).select(*CELL, "route_idx"), [*CELL, "route_idx"], "left_semi")
-               .select(*CELL, "kind", "path").distinct())
-    extra = (counts.join(covered, [*CELL, "kind", "path"], "left_anti")
-             .groupBy(*CELL).agg(F.sum("value").alias("_extra")))
-    cells = counts.select(*CELL).distinct()
-    full = (solved.join(extra, CELL, "left")
-            .withColumn("objective", F.col("objective") + F.coalesce("_extra", F.lit(0.0))).drop("_extra"))
-    empty = (cells.join(solved.select(*CELL).distinct(), CELL, "left_anti").join(extra, CELL, "left")
+    totals = _count_targets(c).groupBy(*CELL).agg(F.sum("value").alias("cell_total"))
+    problem = _problem(c).join(totals, CELL)
+    solved = sp.calibrate(problem, penalty, priors=priors, bound=bound)
+    empty = (totals.join(problem.select(*CELL).distinct(), CELL, "left_anti")
              .select(*CELL, F.lit(None).cast("int").alias("route_idx"), F.lit(None).cast("double").alias("x"),
-                     F.coalesce("_extra", F.lit(0.0)).alias("objective"), F.lit("no eligible route").alias("status")))
-    return full.unionByName(empty)
+                     F.col("cell_total").alias("objective"), F.lit("no eligible route").alias("status")))
+    return solved.unionByName(empty)
 
 
 def calibrate_counts(spark: SparkSession, data_dir: str, penalty: float = 0.0) -> DataFrame:
     """Per cell, route flows solving the count-fitting linear program (full calibration)."""
-    c = CorridorInputs(spark, data_dir)
-    return _complete_calibration(c, sp.calibrate(_problem(c), penalty)).drop("status")
+    return _calibrate_cells(CorridorInputs(spark, data_dir), penalty).drop("status")
 
 
 def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, penalty: float = 0.0) -> DataFrame:
@@ -151,7 +150,7 @@ def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, p
     each flow kept within ``bound`` of its prior."""
     c = CorridorInputs(spark, data_dir)
     priors = c.routes.select("corridor_id", "route_idx", F.col("occurrences").alias("prior"))
-    return _complete_calibration(c, sp.calibrate(_problem(c), penalty, priors=priors, bound=bound))
+    return _calibrate_cells(c, penalty, priors=priors, bound=bound)
 
 
 def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
