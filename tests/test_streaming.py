@@ -83,3 +83,12 @@ def test_reader_accepts_batches_without_attempt_folders(spark):
     df.filter("readings = 2").write.parquet(f"{store}/partials/batch_id=1/attempt=00000000000000000001-a")
     got = bins.current_bins(spark, store).collect()
     assert [(r.vehicle_count, r.readings) for r in got] == [(5, 3)]
+
+
+def test_batch_ingest_on_dirty_rows(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    store = tempfile.mkdtemp(prefix="ingest-odd-")
+    good = ingest.ingest_turn_counts(spark, odd, store=store)
+    assert_same(good, duck(odd), reference_sql("ingest_turn_counts"))
+    total = spark.read.parquet(os.path.join(odd, "turn_counts.parquet")).count()
+    assert good.count() + ingest.read_quarantine(spark, store).count() == total
