@@ -48,3 +48,10 @@ def test_non_numeric_measure_fails(spark):
         " taz_relations array<struct<from_zone:string,to_zone:string,count:string>>")
     with pytest.raises(Exception):
         turn_observations(iv)[0].collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_observation_report_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(observations.observation_report(spark, data_dir), duck(data_dir),
+                reference_sql("observation_report"))
