@@ -73,3 +73,21 @@ def test_assignment_and_rejects_cover_every_vehicle(spark):
     rejects = demand.demand_assignment_rejects(spark, d).count()
     vehicles = spark.read.parquet(os.path.join(d, "departures.parquet")).filter(F.col("element") == "vehicle").count()
     assert assigned + rejects == vehicles
+
+
+def test_daily_scenario_trips_laws(spark):
+    d = _dir()
+    trips = sampling.daily_scenario_trips(spark, d)
+    assert trips.filter((F.col("depart") < F.col("begin")) | (F.col("depart") >= F.col("begin") + 900)).count() == 0
+    per_cell = trips.groupBy("corridor_id", "local_date", "begin").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+        F.countDistinct("trip_id").alias("ids"))
+    assert per_cell.filter((F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1) | (F.col("ids") != F.col("n"))).count() == 0
+    days = volumes.daily_scenario_intervals(spark, d).groupBy("corridor_id", "local_date").agg(
+        F.sum("vehicle_count").alias("v"))
+    made = trips.groupBy("corridor_id", "local_date").agg(F.count(F.lit(1)).alias("t"))
+    assert made.join(days, ["corridor_id", "local_date"]).filter(F.col("t") > F.col("v")).count() == 0
+    # Departure order follows seq within each cell.
+    from pyspark.sql import Window
+    w = Window.partitionBy("corridor_id", "local_date", "begin").orderBy("seq")
+    assert trips.withColumn("prev", F.lag("depart").over(w)).filter(F.col("prev") > F.col("depart")).count() == 0

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnflow.functions import to_seconds, uniform_draw
+from turnflow.functions import demand_id, to_seconds, uniform_draw
 from turnflow.operators import demand as dm
 from turnflow.operators import fit
 from turnflow.operators import routes as rt
@@ -175,12 +175,19 @@ def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, out_d
     return fit.interval_fit(assignment, c.targets, lf, rf)
 
 
-def _scenario_sample(corridor_targets: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
-    """Sample turn counts whose cells are keyed by (corridor_id, epoch begin)."""
+def _scenario_trips(corridor_targets: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
+    """Sample turn counts whose cells are keyed by (corridor_id, epoch begin) and
+    emit the cells' trips; route matching runs once per corridor."""
     locs = corridor_targets.select("corridor_id", "kind", "path").distinct()
     inc = rt.match_paths(routes, locs, 0)
     el = rt.eligible_routes(corridor_targets, inc, 1)
-    return sp.sample_routes(sp.sampling_problem(corridor_targets, inc, el, routes), seed)
+    return sp.sample_trips(sp.sampling_problem(corridor_targets, inc, el, routes), BIN_SECONDS, seed)
+
+
+def _number_trips(trips: DataFrame, prefix: str) -> DataFrame:
+    """trip_id = prefix + int(begin) + '_' + seq, the middle part left out for
+    scenarios of one cell (``single_cell``)."""
+    return trips.withColumn("trip_id", demand_id(prefix, "begin", "seq", "single_cell"))
 
 
 def _turn_targets(bins: DataFrame) -> DataFrame:
@@ -194,21 +201,23 @@ def scenario_trips(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_C
                    start: str = DEFAULT_START, end: str = DEFAULT_END, seed: int = 42,
                    prefix: str = "", tz: str = LOCAL_TZ) -> DataFrame:
     """End to end: a corridor's readings in a window become gap-filled 15-minute turn
-    counts, then trips sampled on the corridor's candidate routes.
+    counts, then trips sampled on the corridor's candidate routes, with begin and
+    depart in seconds from the window's first bin.
 
     Write the result with :func:`turnflow.sinks.xml.write_trip_documents`.
     """
     bins = corridor_intervals(spark, data_dir, corridor, start, end, tz)
     routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")
                               .filter(F.col("corridor_id") == corridor))
-    assignment = _scenario_sample(_turn_targets(bins), routes, seed)
-    origin = bins.groupBy("corridor_id").agg(F.min("bin_sec").alias("origin"))
-    rel = (assignment.join(origin, "corridor_id")
-           .withColumn("begin", F.col("begin") - F.col("origin"))
-           .withColumn("end", F.col("begin") + BIN_SECONDS))
-    grid = (bins.join(origin, "corridor_id")
-            .select("corridor_id", (F.col("bin_sec") - F.col("origin")).cast("double").alias("begin")).distinct())
-    return dm.generate_trips(rel, routes, grid, prefix, seed)
+    trips = _scenario_trips(_turn_targets(bins), routes, seed)
+    scen = (bins.groupBy("corridor_id")
+            .agg(F.min("bin_sec").alias("origin"), (F.countDistinct("bin_sec") == 1).alias("single_cell")))
+    rel = (trips.join(scen, "corridor_id")
+           .withColumn("depart", F.col("depart") - F.col("origin"))
+           .withColumn("begin", F.col("begin") - F.col("origin")))
+    return (_number_trips(rel, prefix)
+            .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
+            .select("corridor_id", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
 
 
 def daily_scenario_trips(spark: SparkSession, data_dir: str, seed: int = 42, tz: str = LOCAL_TZ) -> DataFrame:
@@ -216,27 +225,25 @@ def daily_scenario_trips(spark: SparkSession, data_dir: str, seed: int = 42, tz:
 
     Cells are keyed by (corridor, epoch second of the bin), so route matching
     happens once per corridor and all days' cells are sampled in one pass
-    across the cluster; trips are then numbered per scenario. The scenario
-    bins and the route catalog feed several branches and are persisted once.
+    across the cluster. Each cell's trips are emitted where the cell is solved
+    and numbered there, so the trips are never shuffled; the small cell-to-day
+    table is joined on instead. The scenario bins and the route catalog feed
+    several branches and are persisted once.
     """
     keep = StorageLevel.MEMORY_AND_DISK
     filled = daily_filled_bins(spark, data_dir, tz).persist(keep)
     routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)
-    assignment = _scenario_sample(_turn_targets(filled), routes, seed)
-    cell_day = (filled.select("corridor_id", "local_date", F.col("bin_sec").cast("double").alias("cell"),
+    trips = _scenario_trips(_turn_targets(filled), routes, seed)
+    day_cells = (filled.groupBy("corridor_id", "local_date")
+                 .agg(F.countDistinct("bin_sec").alias("n_cells")))
+    cell_day = (filled.select("corridor_id", "local_date", F.col("bin_sec").cast("double").alias("begin"),
                               F.col("begin").cast("double").alias("offset"))
-                .dropDuplicates(["corridor_id", "cell"])
-                .withColumn("scenario_id", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string"))))
-    rel = (assignment.join(cell_day, (assignment.corridor_id == cell_day.corridor_id)
-                           & (assignment.begin == cell_day.cell))
-           .select(F.col("scenario_id").alias("corridor_id"), F.col("offset").alias("begin"),
-                   (F.col("offset") + BIN_SECONDS).alias("end"), "route_idx", "n"))
-    grid = cell_day.select(F.col("scenario_id").alias("corridor_id"), F.col("offset").alias("begin"))
-    days = cell_day.select("scenario_id", "corridor_id", "local_date").distinct()
-    scen_routes = (days.join(routes.select("corridor_id", "route_idx", "route_id"), "corridor_id")
-                   .select(F.col("scenario_id").alias("corridor_id"), "route_idx", "route_id"))
-    trips = dm.generate_trips(rel, scen_routes, grid, "", seed)
-    return (trips.join(days.withColumnRenamed("corridor_id", "corridor"),
-                       F.col("corridor_id") == F.col("scenario_id"))
-            .select(F.col("corridor").alias("corridor_id"), "local_date", "begin", "trip_id", "seq", "depart",
-                    "route_idx", "route_id"))
+                .dropDuplicates(["corridor_id", "begin"])
+                .join(day_cells, ["corridor_id", "local_date"])
+                .withColumn("single_cell", F.col("n_cells") == 1))
+    rel = (trips.join(cell_day, ["corridor_id", "begin"])
+           .withColumn("depart", F.col("depart") - F.col("begin") + F.col("offset"))
+           .withColumn("begin", F.col("offset")))
+    return (_number_trips(rel, "")
+            .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
+            .select("corridor_id", "local_date", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
