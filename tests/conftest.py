@@ -18,6 +18,7 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
+         .config("spark.driver.memory", "4g")
          .config("spark.checkpoint.dir", ckpt)
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
@@ -29,3 +30,11 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def fresh_cache(spark):
+    # Jobs persist their shared inputs; drop them between test modules so one
+    # long test session does not accumulate every module's cached tables.
+    yield
+    spark.catalog.clearCache()
