@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already has.
 
-Every 50-byte string belongs to the smallest hash among its 24-byte parts. Neighbouring
+Every 50-byte string belongs to the smallest hash among its 16-byte parts. Neighbouring
 strings mostly share that hash, so a text falls into tiles, and equal strings of any two
 documents lie in tiles of the same hash. Tiles meet by hash; nothing else has to be compared.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from turnflow.llm.common import run_folder, stored
 
 #: Length in bytes of the strings that count as repeated, and of the parts that name their tile.
-LENGTH, PART = 50, 24
+LENGTH, PART = 50, 16
 #: Bytes of text whose tiles a task sends together, and bytes of text for each bucket of tiles.
 SENT_BYTES, BUCKET_BYTES = 4 << 20, 3 << 20
 #: A missing doc_id counts as the latest.
@@ -40,17 +40,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def tile_hashes(data: np.ndarray) -> np.ndarray:
-    """For each 50-byte string of ``data`` the smallest hash of its 24-byte parts."""
+    """For each 50-byte string of ``data`` the smallest hash of its 16-byte parts."""
     if len(data) < LENGTH:
         return np.empty(0, np.uint64)
-    one = _mixed(np.arange(1, 257, dtype=np.uint64))[data]
-    by_length = {1: one}
-    for n in (1, 2, 4, 8):
-        h = by_length[n]
-        by_length[2 * n] = h[:-n] * np.uint64(2 * n * 0x9E3779B97F4A7C15 + 1 & 0xFFFFFFFFFFFFFFFF) + h[n:]
-    tail = by_length[8][16:]
-    parts = _mixed(by_length[16][:len(tail)] * np.uint64(0xD6E8FEB86659FD93) + tail)
-    least, reach, window = parts, 1, LENGTH - PART + 1
+    parts, size = _mixed(np.arange(1, 257, dtype=np.uint64))[data], 1
+    while size < PART:  # a power of two
+        parts, size = parts[:-size] * np.uint64(2 * size * 0x9E3779B97F4A7C15 + 1 & 0xFFFFFFFFFFFFFFFF) + parts[size:], 2 * size
+    least, reach, window = _mixed(parts), 1, LENGTH - PART + 1
     while 2 * reach <= window:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     return np.minimum(least[:len(least) - (window - reach)], least[window - reach:])
@@ -84,7 +80,7 @@ def _send(buckets: int):
     are repeated as a whole and go to bucket -1 as they are.
     """
     def pack(rows: dict[bytes, tuple[int, int]], copies: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
-        zip_ = zstandard.ZstdCompressor(level=1).compress
+        zip_ = zstandard.ZstdCompressor(level=3).compress
         texts, owners = list(rows), np.array(list(rows.values()), np.int64).reshape(-1, 2)
         text, start, size, hashes, at, data = _tiles(texts)
         bucket = (_mixed(hashes) % np.uint64(buckets)).astype(np.int64)
@@ -93,7 +89,7 @@ def _send(buckets: int):
         raw, out = data.tobytes(), []
         for some in np.split(order, cuts) if len(order) else []:
             joined = b"".join([raw[a:b] for a, b in zip(at[some].tolist(), (at[some] + size[some]).tolist())])
-            columns = owners[text[some], 0], owners[text[some], 1], start[some], size[some], hashes[some]
+            columns = owners[text[some], 0], owners[text[some], 1], start[some], size[some], hashes[some].astype(np.uint32)
             out.append((int(bucket[some[0]]), *(zip_(c.tobytes()) for c in columns), zip_(joined)))
         if copies:
             ids, marks, sizes = np.array(copies, np.int64).T
@@ -143,10 +139,12 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, length: int = LENGTH)
     room = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(text))
     owner = np.repeat(ids, sizes)
 
-    # Order of the suffixes by their first bytes, at least ``length`` of them.
-    rank, width = text, 1
+    # Order of the suffixes by their first bytes, at least ``length`` of them; seven fit into one number.
+    rank, width = text, 7
+    for i in range(1, width):
+        rank = (rank << 9) + np.append(text[i:], np.zeros(min(i, len(text)), np.int64))
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         fresh = np.concatenate([[0], np.cumsum(np.diff(rank[order]) != 0)])
         rank = np.empty(len(text), np.int64)
         rank[order] = fresh
@@ -165,9 +163,10 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, length: int = LENGTH)
         before = transform[active]
         at = step[active]
         fits = (before > 0) & (room[order[at]] >= reached)
-        at, group, before = at[fits], group[fits], before[fits]
-        turn = np.argsort(at, kind="stable")
-        at, group, before = at[turn], group[turn], before[turn]
+        slot = np.full(len(text), -1)
+        slot[at[fits]] = group[fits]
+        at = np.flatnonzero(slot >= 0)
+        group, before = slot[at], text[order[at]]
         new = np.ones(len(at) + 1, bool)
         new[1:-1] = (group[1:] != group[:-1]) | (before[1:] != before[:-1])
         shared = ~(new[:-1] & new[1:])
@@ -189,7 +188,7 @@ def _find(rows: list[dict]) -> pa.RecordBatch:
                                  for c in ("ids", "marks", "starts", "sizes"))
     if rows[0]["bucket"] < 0:
         return _ranges(ids, marks, starts, starts + sizes)
-    hashes = np.concatenate([np.frombuffer(unzip(r["hashes"]), np.uint64) for r in rows])
+    hashes = np.concatenate([np.frombuffer(unzip(r["hashes"]), np.uint32) for r in rows])
     joined = b"".join(unzip(r["text"]) for r in rows)
     ends = np.cumsum(sizes)
 
@@ -209,7 +208,7 @@ def _find(rows: list[dict]) -> pa.RecordBatch:
     texts = list(number)
     owner = np.full(len(texts), LAST_ID)
     np.minimum.at(owner, kind, ids)
-    of_kind = np.zeros(len(texts), np.uint64)
+    of_kind = np.zeros(len(texts), np.uint32)
     of_kind[kind] = hashes
     same = np.unique(of_kind, return_inverse=True, return_counts=True)
     differ = np.flatnonzero(same[2][same[1]] > 1)  # kinds that share their hash with another
@@ -254,12 +253,22 @@ def _find_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _find(held)
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, to move less."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = pa.array([pack(t.as_py().encode("utf-8", "surrogatepass")) for t in batch.column("text")], pa.binary())
+        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "id", "mark")), texts],
+                              names=["doc_id", "id", "mark", "packed"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Takes the ranges out of each text."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for doc, text, ranges in zip(*(batch.column(c) for c in ("doc_id", "text", "ranges"))):
-            data, kept, at, removed, spans = (text.as_py() or "").encode("utf-8", "surrogatepass"), hashlib.sha256(), 0, 0, 0
+        for doc, text, ranges in zip(*(batch.column(c) for c in ("doc_id", "packed", "ranges"))):
+            data, kept, at, removed, spans = unpack(text.as_py()), hashlib.sha256(), 0, 0, 0
             for r in sorted((r["start"], r["end"]) for r in ranges.as_py() or ()):
                 if r[0] > at or not spans:  # a new run; touching ones are one
                     kept.update(data[at:r[0]])
@@ -287,7 +296,8 @@ def without_repeats(docs: DataFrame, work: str) -> DataFrame:
     found = stored(tiles.repartition("bucket").sortWithinPartitions("bucket")
                    .mapInArrow(_find_all, "id long, mark long, start long, end long"), f"{work}/ranges")
     ranges = found.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return rows.join(ranges, ["id", "mark"], "left").select("doc_id", "text", "ranges").mapInArrow(
+    packed = rows.mapInArrow(_compress, "doc_id long, id long, mark long, packed binary")
+    return packed.join(ranges, ["id", "mark"], "left").select("doc_id", "packed", "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
