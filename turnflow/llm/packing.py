@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,51 @@ from pyspark.sql import functions as F
 from turnflow.llm.common import run_folder, stored, text_slices
 
 
-def token_ids(tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Token ids of each text, white space excluded, by encoding each different word once."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.fromiter((i for e in encoded for i in e), np.uint32, sizes.sum())
-    starts, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        n = sizes[codes[a:b]]
-        yield ids[np.repeat(starts[codes[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+class WordEncoder:
+    """Encodes the words of texts, each part of a word once while it is remembered.
+
+    A letter and the punctuation after it never share a token, so most words
+    fall into a stem and an ending, and the stems repeat.
+    """
+
+    ENDINGS = ".,;:!?|&$%*#"
+
+    def __init__(self, tokenizer, most: int = 400_000):
+        self.tokenizer, self.most = tokenizer, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _parts(self, words: list[str]) -> np.ndarray:
+        """Numbers of each word's stem and ending; new ones are encoded first."""
+        if len(self.number) > self.most:
+            self._forget()
+        known, new, parts = self.number, [], []
+        for word in words:
+            stem = word.rstrip(self.ENDINGS)
+            # The capital I with a dot ends in a mark, not in a letter, once it is lower case.
+            whole = not stem or not stem[-1].lower()[-1].isalpha()
+            for part in (word, "") if whole else (stem, word[len(stem):]):
+                at = known.setdefault(part, len(known))
+                if at == len(self.ends) - 1 + len(new):
+                    new.append(part)
+                parts.append(at)
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(e) for e in encoded], dtype=np.int64))
+        return np.array(parts, np.int64).reshape(-1, 2)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text; white space has none."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        parts = self._parts(coded.dictionary.to_pylist())[coded.indices.to_numpy()].ravel()
+        sizes = np.diff(self.ends)[parts]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(self.ends[parts] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[2 * (words.offsets.to_numpy()[1:-1] - words.offsets[0].as_py())])
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, limit: int = 2048, end_id: int = 0) -> DataFrame:
@@ -50,12 +84,12 @@ def pieces(docs: DataFrame, tokenizer_file: str, limit: int = 2048, end_id: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition.value)
+        encoder = WordEncoder(Tokenizer.from_str(definition.value))
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             for a, b in text_slices(texts):
                 rows = []
-                for doc, ids in zip(batch.column("doc_id")[a:b].to_pylist(), token_ids(tokenizer, texts[a:b])):
+                for doc, ids in zip(batch.column("doc_id")[a:b].to_pylist(), encoder.encode(texts[a:b])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     rows += [(doc, k // limit, k, min(limit, len(ids) - k), zlib.crc32(ids[k:k + limit].tobytes()))
                              for k in range(0, len(ids), limit)]
