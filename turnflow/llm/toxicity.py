@@ -185,11 +185,12 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 192, rounds:
         share = min(max(float(label.mean()) if len(label) else 0.0, 1e-6), 1 - 1e-6)
         return ToxicityModel({}, np.zeros(1, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
     words = read_words(pc.fill_null(pa.array(texts, pa.string()), ""))
-    spelling, own = np.unique(np.array(words.spelled, object).astype(str), return_inverse=True)
+    index: dict[str, int] = {}
+    own = np.fromiter((index.setdefault(w, len(index)) for w in words.spelled), np.int64, len(words.spelled))
+    spelling = list(index)
     bags = [np.unique(own[words.codes[a:b]]) for a, b in zip(words.offsets[:-1], words.offsets[1:])]
     counts = [np.bincount(np.concatenate([b for b, t in zip(bags, label) if t == k]), minlength=len(spelling))
               for k in (False, True)]
-    spelling = spelling.tolist()
     used = np.fromiter((2 < len(w) <= SPAN for w in spelling), bool, len(spelling))
     share = [(c + 0.5) / (n + 1) for c, n in zip(counts, ((~label).sum(), label.sum()))]
     telling = np.where(used, counts[1] * np.log(share[1] / share[0]), -np.inf)  # of toxic texts
@@ -240,7 +241,7 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 192, rounds:
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, each: int = 2000, longest: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, each: int = 1500, longest: int = 10_000) -> ToxicityModel:
     """Fit on up to ``each`` toxic and as many clean labelled texts, the first ``longest`` characters of each.
 
     Rows whose crc32(doc_id as text) mod 4 is 2 are held out. Rows without a
