@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnflow.llm.common import text_slices
+from turnflow.session import ship_package
 
 #: Characters parsed as one piece. Pieces are parsed side by side; a cut adds a phrase at most.
 PIECE = 512
@@ -148,6 +149,7 @@ def train(docs: DataFrame, texts: int = 60, longest: int = 500) -> LanguageModel
     Rows whose crc32(doc_id as text) mod 4 is 2 are held out. The sample is the
     same on every run.
     """
+    ship_package(docs.sparkSession)
     usable = docs.filter("crc32(string(doc_id)) % 4 <> 2 AND lang IS NOT NULL AND text IS NOT NULL").select(
         "lang", "doc_id", F.substring("text", 1, longest).alias("text"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnflow.llm.common import run_folder, stored, text_slices
+from turnflow.session import ship_package
 
 
 class WordEncoder:
@@ -77,6 +78,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, limit: int = 2048, end_id: int
     The tokenizer has to leave white space out and never join words across it.
     Null counts as empty; an empty text is its ``end_id`` alone.
     """
+    ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 

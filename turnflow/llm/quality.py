@@ -18,7 +18,7 @@ from turnflow.llm.common import SPACE, WORD, run_folder, stored
 #: A rule is true for texts to drop. It sees the text and the measures of :func:`measures`.
 RULES: dict[str, Callable[[], Column]] = {
     "symbols": lambda: F.col("n_symbols") * 10 > F.col("n_words"),
-    "word_length": lambda: ~(F.col("word_chars") / F.col("n_words")).between(3, 12),
+    "word_length": lambda: ~F.col("word_chars").between(3 * F.col("n_words"), 12 * F.col("n_words")),
     "repeated_lines": lambda: (F.col("n_dup_lines") > 2) & (F.col("n_dup_lines") * 10 > 3 * F.size(F.split("text", "\n"))),
     "capitals": lambda: F.regexp_count("text", F.lit(r"\p{Lu}")) * 10 > 3 * F.col("word_chars"),
     "letters": lambda: F.regexp_count("text", F.lit(r"\p{L}")) * 10 < 6 * F.col("word_chars"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnflow.llm.common import run_folder, stored
+from turnflow.session import ship_package
 
 #: Length in bytes of the strings that count as repeated, and of the parts that name their tile.
 LENGTH, PART = 50, 16
@@ -289,6 +290,7 @@ def without_repeats(docs: DataFrame, work: str) -> DataFrame:
     and a missing doc_id counts as the largest. Null texts are empty; other
     columns are ignored.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("mark"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

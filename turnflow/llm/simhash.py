@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from turnflow.llm.common import keep_rows, run_folder, stored
 from turnflow.llm.components import connected_components
+from turnflow.session import ship_package
 
 #: Fingerprints of one key that a task compares at once; larger keys are cut into blocks.
 BLOCK = 4096
@@ -179,6 +180,7 @@ def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, distance: int
             yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"), pa.array(values, pa.int64())],
                                   names=["doc_id", "text_hash", "value"])
 
+    ship_package(docs.sparkSession)
     marks = stored(docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
                    .mapInArrow(run, "doc_id long, text_hash long, value long"), f"{work}/marks")
     values = stored(marks.groupBy("value").agg(F.min("doc_id").alias("least")), f"{work}/values")

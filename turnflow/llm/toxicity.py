@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnflow.llm.common import text_slices
+from turnflow.session import ship_package
 
 DECAY = 0.6
 #: Longest stretch of letters compared at once; longer words are read in overlapping windows.
@@ -247,6 +248,7 @@ def train(docs: DataFrame, labels: DataFrame, each: int = 1500, longest: int = 1
     Rows whose crc32(doc_id as text) mod 4 is 2 are held out. Rows without a
     doc_id or a label are skipped. The sample is the same on every run.
     """
+    ship_package(docs.sparkSession)
     usable = labels.select("doc_id", "toxic").filter("doc_id IS NOT NULL AND crc32(string(doc_id)) % 4 <> 2")
     order = F.xxhash64("doc_id")
     picked = [r for k in (0, 1) for r in usable.filter(F.col("toxic") == k).orderBy(order, "doc_id").limit(each).collect()]
