@@ -229,3 +229,20 @@ def test_calibration_objective_equals_unmet_counts(spark, inputs):
     assert rows
     for r in rows:
         assert r.objective == pytest.approx(r.total - (r.served or 0.0), abs=1e-6)
+
+
+def test_every_cell_has_a_vehicle_total(spark, sf001):
+    from turnflow.plans.routes import CorridorInputs
+    from turnflow.plans.sampling import cell_totals_from_departures, top_up_background, top_up_shortfall
+    from turnflow.sources.tables import read_table
+
+    c = CorridorInputs(spark, sf001)
+    totals = {(r["corridor_id"], r["begin"]): r["total"]
+              for r in cell_totals_from_departures(c, read_table(spark, sf001, "departures")).collect()}
+    assert len(totals) == c.grid.count() and 0 in totals.values()
+    reached = dict.fromkeys(totals, 0)
+    for r in top_up_background(spark, sf001).collect():
+        reached[r["corridor_id"], r["begin"]] += r["n"]
+    for r in top_up_shortfall(spark, sf001).collect():
+        reached[r["corridor_id"], r["begin"]] += r["shortfall"]
+    assert reached == totals

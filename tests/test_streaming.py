@@ -92,3 +92,14 @@ def test_batch_ingest_on_dirty_rows(spark):
     assert_same(good, duck(odd), reference_sql("ingest_turn_counts"))
     total = spark.read.parquet(os.path.join(odd, "turn_counts.parquet")).count()
     assert good.count() + ingest.read_quarantine(spark, store).count() == total
+
+
+def test_feed_may_be_a_folder_of_part_files(spark, sf001, tmp_path):
+    from turnflow.streaming.ingest import feed_stream
+
+    whole = spark.read.parquet(f"{sf001}/turn_counts.parquet")
+    whole.repartition(3).write.parquet(f"{tmp_path}/turn_counts.parquet")
+    query = (feed_stream(spark, str(tmp_path)).writeStream.format("parquet").trigger(availableNow=True)
+             .option("checkpointLocation", f"{tmp_path}/state").start(f"{tmp_path}/out"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == whole.count()

@@ -36,7 +36,8 @@ def geh(measured_hourly, assigned_hourly) -> Column:
 
 def overlap_fraction(b, e, ib, ie) -> Column:
     """Share of the record interval [ib, ie) that lies inside the cell [b, e)."""
-    return (F.least(_c(e), _c(ie)) - F.greatest(_c(b), _c(ib))) / (_c(ie) - _c(ib))
+    shared = F.greatest(F.least(_c(e), _c(ie)) - F.greatest(_c(b), _c(ib)), F.lit(0.0))
+    return shared / (_c(ie) - _c(ib))
 
 
 def uniform_draw(seed, *keys) -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 EPS = 1e-9
 
 
-def maximize(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 100_000):
+def maximize(c: np.ndarray, A: np.ndarray, b: np.ndarray):
     """Return (x, optimum, status) for max c.x s.t. A x <= b, x >= 0 (b >= 0)."""
     m, n = A.shape
     if np.any(b < -EPS):
@@ -26,7 +26,7 @@ def maximize(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 100_00
     t[:m, -1] = np.maximum(b, 0.0)
     t[m, :n] = -c
     basis = np.arange(n, n + m)
-    for _ in range(max_iter):
+    while True:
         entering = np.flatnonzero(t[m, :-1] < -EPS)
         if entering.size == 0:
             break
@@ -43,8 +43,6 @@ def maximize(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 100_00
         others = np.arange(m + 1) != i
         t[others] -= np.outer(t[others, j], t[i])
         basis[i] = j
-    else:
-        return np.zeros(n), 0.0, "iteration limit"
     x = np.zeros(n + m)
     x[basis] = t[:m, -1]
     return x[:n], float(t[m, -1]), "optimal"

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnflow.session import ship_package
 from turnflow.operators import observations as ob
 from turnflow.operators import routes as rt
 from turnflow.sources.tables import read_table
@@ -26,6 +27,7 @@ class CorridorInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
+        ship_package(spark)
         keep = StorageLevel.MEMORY_AND_DISK
         iv = read_table(spark, data_dir, "count_intervals")
         self.intervals = iv

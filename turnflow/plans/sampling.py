@@ -66,12 +66,21 @@ def sample_routes_with_ratios(spark: SparkSession, data_dir: str, seed: int = 42
 
 
 def cell_totals_from_departures(c: CorridorInputs, departures: DataFrame) -> DataFrame:
-    """Vehicles of an existing demand file per grid cell, as interval totals."""
-    dep = departures.filter(F.col("element") == "vehicle").select(
-        "corridor_id", F.col("depart").alias("_d"))
-    placed = dm.place_in_grid(dep.withColumn("depart", to_seconds("_d")), c.spec)
-    return (placed.filter(F.col("begin").isNotNull())
-            .groupBy(*CELL).agg(F.count(F.lit(1)).alias("total")))
+    """Vehicles of an existing demand file per grid cell, as interval totals.
+
+    Every cell has a total, 0 without departures. A departure at the very end
+    of the grid belongs to the last cell.
+    """
+    dep = (departures.filter(F.col("element") == "vehicle")
+           .select("corridor_id", to_seconds("depart").alias("depart"))
+           .join(c.spec.select("corridor_id", "grid_end", F.col("step").alias("width")), "corridor_id"))
+    at_end = F.col("depart") == F.col("grid_end")
+    last = F.when(at_end, F.col("grid_end") - F.least(F.col("width") / 2, F.lit(1e-3))).otherwise(F.col("depart"))
+    placed = dm.place_in_grid(dep.select("corridor_id", last.alias("depart")), c.spec)
+    counts = (placed.filter(F.col("begin").isNotNull())
+              .groupBy(*CELL).agg(F.count(F.lit(1)).alias("total")))
+    return (c.grid.select(*CELL).join(counts, CELL, "left")
+            .select(*CELL, F.coalesce("total", F.lit(0).cast("long")).alias("total")))
 
 
 def _top_up(c: CorridorInputs, sampled: DataFrame, totals: DataFrame, weighted: bool,

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +37,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this library to the executors, once for each application.
+
+    Functions that run in Python on the executors import it there, wherever the
+    driver found it.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_turnflow_shipped", False):
+        return
+    root = pathlib.Path(__file__).parent
+    archive = pathlib.Path(tempfile.mkdtemp(prefix="turnflow-")) / "turnflow_package.zip"
+    with zipfile.ZipFile(archive, "w") as package:
+        for file in sorted(root.rglob("*.py")):
+            package.write(file, file.relative_to(root.parent))
+    context.addPyFile(str(archive))
+    context._turnflow_shipped = True
+
+
 def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder under the checkpoint root that belongs to one job and one input.
 

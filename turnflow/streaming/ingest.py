@@ -71,11 +71,13 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The count feed as a stream of its files, under the fixed schema."""
+    """The count feed as a stream of its files, under the fixed schema.
+
+    A table may be one file, several, or a folder of part files.
+    """
     return (spark.readStream.schema(schemas.TURN_COUNTS)
-            .option("pathGlobFilter", "turn_counts*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir}/turn_counts*.parquet"))
 
 
 def stream_ingest_turn_counts(spark: SparkSession, data_dir: str, store: str | None = None,
