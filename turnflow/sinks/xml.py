@@ -163,12 +163,14 @@ def mismatch_document_lines(rows: DataFrame, doc: str = "corridor_id", decimals:
     grouped = (rows.groupBy(doc, "begin", "end")
                .agg(F.array_sort(F.collect_list(loc)).alias("locs")))
     edges = F.transform(F.filter("locs", lambda x: x["element"] == "edge"),
-                        lambda x: F.struct(x["_id"].alias("_id"), x["_measured"].alias("_measured"),
+                        lambda x: F.struct(x["_id"].alias("_id"), x["_measured"].alias("_measuredCount"),
                                            x["_deficit"].alias("_deficit")))
     rels = F.transform(F.filter("locs", lambda x: x["element"] == "edgeRelation"),
                        lambda x: F.struct(x["_from"].alias("_from"), x["_to"].alias("_to"),
-                                          x["_measured"].alias("_measured"), x["_deficit"].alias("_deficit"),
-                                          x["_totalAssigned"].alias("_totalAssigned")))
+                                          F.when(x["_totalAssigned"].isNull(), x["_measured"]).alias("_measuredCount"),
+                                          F.when(x["_totalAssigned"].isNotNull(), x["_measured"]).alias("_measuredProbability"),
+                                          x["_deficit"].alias("_deficit"),
+                                          x["_totalAssigned"].alias("_totalAssignedFromCount")))
     xml = F.to_xml(F.struct(num("begin").alias("_begin"), num("end").alias("_end"),
                             edges.alias("edge"), rels.alias("edgeRelation")), {"rowTag": "interval"})
     return document_lines(grouped.select(doc, "begin", xml.alias("line")), doc, "data", ["begin"])
