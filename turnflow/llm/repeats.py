@@ -28,6 +28,8 @@ from turnflow.session import ship_package
 LENGTH, PART = 50, 16
 #: Bytes of text whose tiles a task sends together, and bytes of text for each bucket of tiles.
 SENT_BYTES, BUCKET_BYTES = 4 << 20, 3 << 20
+#: Bits of a tile's hash that tell it from others of its bucket. A chance match costs a comparison, no more.
+HASH_BITS = (1 << 24) - 1
 #: A missing doc_id counts as the latest.
 LAST_ID = (1 << 63) - 1
 TILE = "bucket int, ids binary, marks binary, starts binary, sizes binary, hashes binary, text binary"
@@ -74,6 +76,20 @@ def _tiles(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, at - begins[text], starts[last] - at + LENGTH, own[first], at, data
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers compressed byte by byte: the lowest byte of all comes first, then the next.
+
+    High bytes are mostly alike and then take hardly any room.
+    """
+    columns = np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=3).compress(columns.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view(np.int64).ravel()
+
+
 def _send(buckets: int):
     """Cuts texts (id, mark, text) into tiles and packs those of each bucket.
 
@@ -90,13 +106,13 @@ def _send(buckets: int):
         raw, out = data.tobytes(), []
         for some in np.split(order, cuts) if len(order) else []:
             joined = b"".join([raw[a:b] for a, b in zip(at[some].tolist(), (at[some] + size[some]).tolist())])
-            columns = owners[text[some], 0], owners[text[some], 1], start[some], size[some], hashes[some].astype(np.uint32)
-            out.append((int(bucket[some[0]]), *(zip_(c.tobytes()) for c in columns), zip_(joined)))
+            ids = np.diff(owners[text[some], 0], prepend=0)  # ids often rise, so their steps are small
+            columns = ids, owners[text[some], 1], start[some], size[some], hashes[some] & np.uint64(HASH_BITS)
+            out.append((int(bucket[some[0]]), *map(_pack, columns), zip_(joined)))
         if copies:
             ids, marks, sizes = np.array(copies, np.int64).T
-            empty = zip_(b"")
-            out.append((-1, zip_(ids.tobytes()), zip_(marks.tobytes()), zip_(np.zeros_like(ids).tobytes()),
-                        zip_(sizes.tobytes()), empty, empty))
+            none = np.empty(0, np.int64)
+            out.append((-1, *map(_pack, (np.diff(ids, prepend=0), marks, np.zeros_like(ids), sizes, none)), zip_(b"")))
         if out:
             yield pa.record_batch([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*out))],
                                   names=[c.split()[0] for c in TILE.split(", ")])
@@ -185,11 +201,11 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, length: int = LENGTH)
 def _find(rows: list[dict]) -> pa.RecordBatch:
     """Ranges (id, mark, start, end) of one bucket's tiles that an earlier text has."""
     unzip = zstandard.ZstdDecompressor().decompress
-    ids, marks, starts, sizes = (np.concatenate([np.frombuffer(unzip(r[c]), np.int64) for r in rows])
-                                 for c in ("ids", "marks", "starts", "sizes"))
+    ids = np.concatenate([np.cumsum(_unpack(r["ids"])) for r in rows])
+    marks, starts, sizes, hashes = (np.concatenate([_unpack(r[c]) for r in rows])
+                                    for c in ("marks", "starts", "sizes", "hashes"))
     if rows[0]["bucket"] < 0:
         return _ranges(ids, marks, starts, starts + sizes)
-    hashes = np.concatenate([np.frombuffer(unzip(r["hashes"]), np.uint32) for r in rows])
     joined = b"".join(unzip(r["text"]) for r in rows)
     ends = np.cumsum(sizes)
 
@@ -209,7 +225,7 @@ def _find(rows: list[dict]) -> pa.RecordBatch:
     texts = list(number)
     owner = np.full(len(texts), LAST_ID)
     np.minimum.at(owner, kind, ids)
-    of_kind = np.zeros(len(texts), np.uint32)
+    of_kind = np.zeros(len(texts), np.int64)
     of_kind[kind] = hashes
     same = np.unique(of_kind, return_inverse=True, return_counts=True)
     differ = np.flatnonzero(same[2][same[1]] > 1)  # kinds that share their hash with another
@@ -291,8 +307,11 @@ def without_repeats(docs: DataFrame, work: str) -> DataFrame:
     columns are ignored.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("mark"))
+    owner = F.coalesce("doc_id", F.lit(LAST_ID)).alias("id")
+    # Rows that share a doc_id are told apart by a hash of their text; others need none.
+    shared = not docs.select(owner).groupBy("id").count().filter("count > 1").isEmpty()
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), owner).select(
+        "doc_id", "text", "id", (F.xxhash64("text") if shared else F.lit(0).cast("long")).alias("mark"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tiles = rows.select("id", "mark", "text").mapInArrow(_send(size // BUCKET_BYTES + 1), TILE)
     found = stored(tiles.repartition("bucket").sortWithinPartitions("bucket")
