@@ -42,14 +42,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def part_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of each 16-byte part of ``data``."""
+    parts, size = _mixed(np.arange(1, 257, dtype=np.uint64))[data], 1
+    while size < PART:  # a power of two
+        parts, size = parts[:-size] * np.uint64(2 * size * 0x9E3779B97F4A7C15 + 1 & 0xFFFFFFFFFFFFFFFF) + parts[size:], 2 * size
+    return _mixed(parts)
+
+
 def tile_hashes(data: np.ndarray) -> np.ndarray:
     """For each 50-byte string of ``data`` the smallest hash of its 16-byte parts."""
     if len(data) < LENGTH:
         return np.empty(0, np.uint64)
-    parts, size = _mixed(np.arange(1, 257, dtype=np.uint64))[data], 1
-    while size < PART:  # a power of two
-        parts, size = parts[:-size] * np.uint64(2 * size * 0x9E3779B97F4A7C15 + 1 & 0xFFFFFFFFFFFFFFFF) + parts[size:], 2 * size
-    least, reach, window = _mixed(parts), 1, LENGTH - PART + 1
+    least, reach, window = part_hashes(data), 1, LENGTH - PART + 1
     while 2 * reach <= window:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
     return np.minimum(least[:len(least) - (window - reach)], least[window - reach:])
@@ -142,6 +147,30 @@ def _send(buckets: int):
     return run
 
 
+def related(texts: list[bytes]) -> np.ndarray:
+    """Which of some different tiles may share a 50-byte string with another.
+
+    All strings of a tile hold the part that named it, and with it the 16 bytes
+    before or the 16 bytes after. Tiles that have neither in common with any
+    other tile share no string. A tile that holds its part twice always stays.
+    """
+    parts = part_hashes(np.frombuffer(b"".join(texts) + bytes(PART), np.uint8))
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    tile = np.repeat(np.arange(len(texts)), sizes)
+    inside = np.arange(len(tile)) <= (begins + sizes - PART)[tile]
+    named = np.where(inside, parts[:len(tile)], np.uint64(0xFFFFFFFFFFFFFFFF))
+    at = np.flatnonzero(named == np.minimum.reduceat(named, begins)[tile])
+    stays = np.bincount(tile[at], minlength=len(texts)) > 1
+    for step in (-PART, PART):
+        near = at + step
+        fits = (near >= begins[tile[at]]) & (near + PART <= (begins + sizes)[tile[at]])
+        key = parts[at[fits]] * np.uint64(0x9E3779B97F4A7C15) + parts[near[fits]]
+        _, same, counts = np.unique(key, return_inverse=True, return_counts=True)
+        stays[tile[at[fits]][counts[same] > 1]] = True
+    return stays
+
+
 def repeated_strings(texts: list[bytes], ids: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each byte of the joined ``texts`` the smallest id with the string that starts there.
 
@@ -173,17 +202,18 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, length: int = LENGTH)
     place[order] = np.arange(len(text))
     transform = text[order - 1]  # the byte before each suffix
     step = place[order - 1]
+    first_byte, ahead = text[order], room[order]
 
     # ``group`` names the interval of each suffix that still shares its beginning with another.
     active, group = np.arange(len(text)), np.zeros(len(text), np.int64)
     for reached in range(1, length + 1):
         before = transform[active]
         at = step[active]
-        fits = (before > 0) & (room[order[at]] >= reached)
+        fits = (before > 0) & (ahead[at] >= reached)
         slot = np.full(len(text), -1)
         slot[at[fits]] = group[fits]
         at = np.flatnonzero(slot >= 0)
-        group, before = slot[at], text[order[at]]
+        group, before = slot[at], first_byte[at]
         new = np.ones(len(at) + 1, bool)
         new[1:-1] = (group[1:] != group[:-1]) | (before[1:] != before[:-1])
         shared = ~(new[:-1] & new[1:])
@@ -229,6 +259,8 @@ def _find(rows: list[dict]) -> pa.RecordBatch:
     of_kind[kind] = hashes
     same = np.unique(of_kind, return_inverse=True, return_counts=True)
     differ = np.flatnonzero(same[2][same[1]] > 1)  # kinds that share their hash with another
+    if len(differ):
+        differ = differ[related([texts[i] for i in differ.tolist()])]
 
     whole = np.ones(len(texts), bool)
     whole[differ] = False
