@@ -1,10 +1,12 @@
 """Laws of the end-to-end jobs, whose exact output is random or not fixed."""
 
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from turnflow.operators.observations import split_total
 from turnflow.operators.routes import match_paths
 from turnflow.plans import demand, observations, sampling, volumes
 from turnflow.plans.routes import CorridorInputs
@@ -46,6 +48,51 @@ def test_sampling_run_never_overflows(spark):
         assert (r.trips or 0) <= r.total
 
 
+def test_sampling_run_keeps_ratios_and_writes_documents(spark):
+    out = tempfile.mkdtemp(prefix="run-") + "/run"
+    fit = sampling.route_sampling_run(spark, _dir(), out_dir=out)
+    trips = fit.agg(F.sum("trips")).first()[0]
+    lines = spark.read.text(f"{out}/trips")
+    assert lines.filter(F.col("value").startswith("<vehicle")).count() == trips > 0
+    assert spark.read.text(f"{out}/mismatch").filter(F.col("value").contains("measuredProbability")).count() > 0
+
+
+def test_totals_are_split_exactly_and_reached(spark):
+    cells = [("c", 0.0, 900.0, "turn", ["a", "b"], 1.0), ("c", 900.0, 1800.0, "turn", ["a", "b"], 3000000.0),
+             ("none", 0.0, 900.0, "turn", ["a", "b"], 0.0)]
+    targets = spark.createDataFrame(cells, "corridor_id string, begin double, end double, kind string, path array<string>, value double")
+    shares = {r.begin: r.share for r in split_total(targets, 3000002).collect()}
+    assert shares == {0.0: 2, 900.0: 3000001}  # 1.0000003 and 3000000.9999997 vehicles, rounded up
+    free = sampling.sample_routes_uniform(spark, _dir()).groupBy("corridor_id", "begin").agg(F.sum("n").alias("free"))
+    held = sampling.sample_routes_uniform(spark, _dir(), total=200).groupBy("corridor_id", "begin").agg(F.sum("n").alias("n"))
+    share = observations.total_split(spark, _dir(), total=200)
+    rows = free.join(held, ["corridor_id", "begin"], "left").join(share, ["corridor_id", "begin"]).collect()
+    assert rows and all((r.n or 0) <= r.share for r in rows)
+    assert any(r.n == r.share < r.free for r in rows)
+
+
+def test_calibrated_demand_is_whole_vehicles(spark):
+    out = tempfile.mkdtemp(prefix="calibrated-") + "/run"
+    cells = sampling.calibrated_demand_run(spark, _dir(), out_dir=out).collect()
+    assert cells
+    for r in cells:
+        assert r.end - r.begin == 3600 and -1e-6 <= r.min_deficit <= r.measured_total + 1e-6
+        assert abs(r.trips - r.flow_total) < max(r.fractional, 1e-3)
+    vehicles = spark.read.text(f"{out}/documents").filter(F.col("value").startswith("<vehicle")).count()
+    assert vehicles == sum(r.trips for r in cells) > 0
+
+
+def test_daily_fit_laws(spark):
+    rows = sampling.daily_scenario_fit(spark, _dir()).collect()
+    days = volumes.daily_scenario_intervals(spark, _dir()).groupBy("corridor_id", "local_date").agg(
+        F.sum("vehicle_count").alias("v")).collect()
+    assert {(r.corridor_id, r.local_date): r.measured_total for r in rows} == {(r.corridor_id, r.local_date): r.v for r in days}
+    for r in rows:
+        reachable = r.measured_total - r.unreachable_total
+        assert r.trips <= r.achieved_total <= reachable and (r.trips > 0) == (reachable > 0)
+        assert 0 <= r.pct_geh_ok <= 100
+
+
 def test_observation_report_counts_missing_measures(spark):
     d = _dir("odd")
     rep = observations.observation_report(spark, d)

@@ -98,13 +98,13 @@ def test_trip_document_route_modes(spark, sf001, mode):
 def test_jobs_write_their_documents(spark, sf001):
     out = tempfile.mkdtemp(prefix="jobs-")
     volumes.daily_scenario_intervals(spark, sf001, out_dir=out + "/daily")
-    scen = _docs(out + "/daily", "scenario")
+    scen = _docs(out + "/daily/documents", "scenario")
     n = volumes.daily_scenario_intervals(spark, sf001).select("corridor_id", "local_date").distinct().count()
     assert len(scen) == n and all(len(v) == 1 for v in scen.values())
     demand.generate_trips(spark, sf001, out_dir=out + "/trips")
-    assert _docs(out + "/trips", "corridor_id")
+    assert _docs(out + "/trips/documents", "corridor_id")
     demand.mismatch_report(spark, sf001, out_dir=out + "/mismatch")
-    assert _docs(out + "/mismatch", "corridor_id")
+    assert _docs(out + "/mismatch/documents", "corridor_id")
 
 
 def test_person_documents_and_extra_attributes(spark, sf001):

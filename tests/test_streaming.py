@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from turnflow.plans.sqltext import reference_sql
+from turnflow.sources.tables import read_sites, read_turn_counts
 from turnflow.streaming import bins, ingest, merge
 
 
@@ -45,24 +46,20 @@ def test_stream_movement_bins(spark, sf001):
 
 def test_daily_totals_merge_in_steps_is_idempotent(spark, sf001):
     store = tempfile.mkdtemp(prefix="merge-")
-    stepwise = merge.daily_totals_merge(spark, sf001, store=store, max_batches=200)
-    while True:
-        readings = (spark.read.parquet(os.path.join(sf001, "turn_counts.parquet")))
-        from turnflow.operators.volumes import attach_sites
-        from turnflow.sources.tables import read_sites
-        from turnflow.functions import utc_date
-        r = attach_sites(readings, read_sites(spark, sf001), cols=("code",)).withColumn(
-            "count_date", utc_date("data_update_time"))
-        if merge.merge_batches(spark, r, store, max_batches=400) == 0:
-            break
-    final = merge.current_table(spark, store)[1]
+    feed, sites = read_turn_counts(spark, sf001), read_sites(spark, sf001)
+    # Noon on the busiest delivery day and a later day: the first run sees half of that day only.
+    day = feed.groupBy(F.to_date("received_at").alias("d")).count().orderBy(F.desc("count"), "d").first().d
+    for until in (F.lit(f"{day} 12:00:00"), F.date_add(F.lit(day), 40)):
+        part = merge.site_readings(feed.filter(F.col("received_at") <= until.cast("timestamp")), sites)
+        assert merge.merge_deliveries(spark, part, store)
+        want = part.agg(F.sum("vehicle_count"), F.count("*")).first()
+        assert merge.current_table(spark, store)[1].agg(F.sum("vehicle_count"), F.sum("readings")).first() == want
+        assert not merge.merge_deliveries(spark, part, store)
+    final = merge.daily_totals_merge(spark, sf001, store=store)
     assert_same(final, duck(sf001), reference_sql("daily_totals_merge"))
     one_shot = merge.daily_totals_merge(spark, sf001, store=tempfile.mkdtemp(prefix="merge-"))
     assert _rows(one_shot) == _rows(final)
-    assert merge.merge_batches(spark, r, store) == 0
-    assert stepwise.count() <= final.count()
-    assert _rows(merge.current_table(spark, store)[1]) == _rows(final.select(*merge.TABLE_COLS))
-    assert F is not None
+    assert not merge.merge_deliveries(spark, merge.site_readings(feed, sites), store)
 
 
 def test_compaction_keeps_totals(spark, sf001):

@@ -10,7 +10,7 @@ JOBS = [
     "load_sites", "citywide_movement_bins", "movement_volume_intervals", "daily_scenario_intervals",
     "gap_fill_report", "edge_counts_from_counts", "turn_ratios_from_counts", "daily_site_totals",
     "daily_totals_by_day_type", "hourly_site_volumes", "scenario_coverage", "time_of_day_volumes",
-    "time_of_day_profile", "feed_quality_daily",
+    "time_of_day_profile", "feed_quality_daily", "typical_day_intervals",
 ]
 
 

@@ -95,14 +95,14 @@ def all_observations(intervals: DataFrame) -> DataFrame:
     return t.unionByName(e).unionByName(o)
 
 
-def grid_spec(intervals: DataFrame) -> DataFrame:
+def grid_spec(intervals: DataFrame, width: float | None = None) -> DataFrame:
     """Per corridor: grid_begin (smallest begin), grid_end (largest end), step
-    (shortest interval) and the number of cells. A step that is not positive
-    is an error."""
+    (``width``, or else the shortest interval) and the number of cells. A step
+    that is not positive is an error."""
     t = _timed(intervals)
     spec = (t.groupBy("corridor_id")
             .agg(F.min("begin").alias("grid_begin"), F.max("end").alias("grid_end"),
-                 F.min(F.col("end") - F.col("begin")).alias("step")))
+                 (F.min(F.col("end") - F.col("begin")) if width is None else F.lit(float(width))).alias("step")))
     step = F.when(F.col("step") > 0, F.col("step")).otherwise(
         F.raise_error(F.concat(F.lit("interval grid of corridor "), F.col("corridor_id"),
                                F.lit(" has no positive step"))).cast("double"))
@@ -110,10 +110,10 @@ def grid_spec(intervals: DataFrame) -> DataFrame:
             .withColumn("n_cells", F.ceil((F.col("grid_end") - F.col("grid_begin")) / F.col("step"))))
 
 
-def interval_grid(intervals: DataFrame) -> DataFrame:
+def interval_grid(intervals: DataFrame, width: float | None = None) -> DataFrame:
     """Cells [grid_begin + k step, grid_begin + (k + 1) step) while the cell's begin
     is below grid_end; the last cell is not clipped."""
-    return (grid_spec(intervals)
+    return (grid_spec(intervals, width)
             .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_cells") - 1)))
             .select("corridor_id",
                     (F.col("grid_begin") + F.col("k") * F.col("step")).alias("begin"),
@@ -157,6 +157,25 @@ def rebin(observations: DataFrame, spec: DataFrame) -> DataFrame:
     return cells.unionByName(ratios)
 
 
+def split_total(targets: DataFrame, total: int) -> DataFrame:
+    """Split ``total`` vehicles over each corridor's cells in proportion to the values
+    measured there (ratios included), every share rounded up.
+
+    The quotient is a whole-number division and the remainder decides on rounding
+    up, so no share is off by a rounded quotient. Values count to six decimals.
+    Corridors whose values sum to 0 get no rows.
+    """
+    exact = "decimal(27,6)"
+    w = targets.groupBy("corridor_id", "begin", "end").agg(F.sum(F.col("value").cast("decimal(17,6)")).cast(exact).alias("w"))
+    whole = w.groupBy("corridor_id").agg(F.sum("w").cast(exact).alias("whole")).filter(F.col("whole") > 0)
+    wanted = F.col("w") * F.lit(total).cast("decimal(10,0)")
+    return (w.join(whole, "corridor_id").withColumn("wanted", wanted)
+            .withColumn("quotient", F.expr("wanted div whole"))
+            .select("corridor_id", "begin", "end",
+                    (F.col("quotient") + (F.col("wanted") > F.col("quotient").cast("decimal(10,0)") * F.col("whole"))
+                     .cast("long")).alias("share")))
+
+
 def zone_edges(zones: DataFrame) -> DataFrame:
     """Zone memberships: ``edges`` are origins and destinations, ``sources``
     origins, ``sinks`` destinations; one row per distinct (zone_id, role, edge)."""

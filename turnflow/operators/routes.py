@@ -37,7 +37,7 @@ def route_catalog(candidates: DataFrame) -> DataFrame:
     merged = (rows.groupBy("corridor_id", "edges")
               .agg(F.sum(w).alias("weight"), F.count(F.lit(1)).alias("occurrences"),
                    F.max_by("route_id", order).alias("route_id"),
-                   F.collect_list(stops).alias("stop_lists")))
+                   F.sort_array(F.collect_list(stops)).alias("stop_lists")))
     idx = F.row_number().over(Window.partitionBy("corridor_id").orderBy("edges")) - 1
     return merged.select("corridor_id", idx.cast("int").alias("route_idx"), "route_id", "edges",
                          "weight", "occurrences", F.size("edges").alias("n_edges"), "stop_lists")
@@ -54,12 +54,11 @@ def match_paths(routes: DataFrame, locations: DataFrame, max_gap: int = 0) -> Da
     first occurrence i, every next path edge has a first occurrence j with
     i <= j <= i + max_gap + 1 (then i = j); there is no backtracking, so
     (b, b) is passed by a single b. Candidates come from an equi-join on the
-    first position of each edge of each route.
+    distinct edges of each route.
     """
     first_pos = (routes.select("corridor_id", "route_idx", "edges",
-                               F.posexplode("edges").alias("pos", "edge"))
-                 .groupBy("corridor_id", "route_idx", "edges", "edge")
-                 .agg((F.min("pos") + 1).alias("i0")))
+                               F.explode(F.array_distinct("edges")).alias("edge"))
+                 .withColumn("i0", F.array_position("edges", F.col("edge"))))
     cand = locations.join(first_pos, (locations.corridor_id == first_pos.corridor_id)
                           & (F.col("path")[0] == first_pos.edge))
     span = max_gap + 2

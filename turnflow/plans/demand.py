@@ -16,6 +16,8 @@ from turnflow.operators import demand as dm
 from turnflow.operators import fit
 from turnflow.operators.routes import match_paths
 from turnflow.plans.routes import CorridorInputs
+from turnflow.session import output_folder, stored_rows
+from turnflow.sinks.xml import write_mismatch_documents, write_trip_documents
 from turnflow.sources.tables import read_table
 
 
@@ -52,13 +54,13 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_trips(spark: SparkSession, data_dir: str, prefix: str = "", seed: int = dm.DEFAULT_SEED,
                    out_dir: str | None = None) -> DataFrame:
     """Individual trips departing uniformly in their cell, numbered in departure order.
-    With ``out_dir`` one demand document per corridor is written there: intervals
-    ascending, route definitions before the trips that use them, trips by departure."""
+    One demand document per corridor (route definitions first, then trips by
+    departure) goes to ``documents`` below ``out_dir``, by default a new folder of
+    this job under the checkpoint folder."""
+    out_dir = out_dir or output_folder(spark, "generate_trips")
     d = DemandInputs(spark, data_dir)
-    trips = dm.generate_trips(d.assignment, d.routes, d.grid, prefix, seed)
-    if out_dir:
-        from turnflow.sinks.xml import write_trip_documents
-        write_trip_documents(trips, d.routes, out_dir)
+    trips = stored_rows(dm.generate_trips(d.assignment, d.routes, d.grid, prefix, seed), f"{out_dir}/rows")
+    write_trip_documents(trips, d.routes, f"{out_dir}/documents")
     return trips
 
 
@@ -126,14 +128,14 @@ def fit_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows of the per-cell mismatch file: measured value and deficit of each
     edge, turn and ratio location (ratios also give their siblings' total).
-    With ``out_dir`` one mismatch document per corridor is written there,
-    intervals ascending, numbers with two decimals."""
+    One mismatch document per corridor (intervals ascending, numbers with two
+    decimals) goes to ``documents`` below ``out_dir``, by default a new folder of
+    this job under the checkpoint folder."""
+    out_dir = out_dir or output_folder(spark, "mismatch_report")
     d = DemandInputs(spark, data_dir)
     rf = fit.ratio_fit(d.targets, d.incidence, d.assignment)
-    rows = fit.mismatch_rows(_assigned(d), rf)[0]
-    if out_dir:
-        from turnflow.sinks.xml import write_mismatch_documents
-        write_mismatch_documents(rows, out_dir)
+    rows = stored_rows(fit.mismatch_rows(_assigned(d), rf)[0], f"{out_dir}/rows")
+    write_mismatch_documents(rows, f"{out_dir}/documents")
     return rows
 
 
@@ -150,8 +152,8 @@ def demand_fit_report(spark: SparkSession, data_dir: str, corridor: str = "hub",
 
     Departures are placed in every measured interval containing them with a
     bucketed equi-join (an interval [b, b + width) can only hold departures of
-    bucket floor(b / width) or the next one), then matched to the measured
-    turns by an equi-join on their first edge.
+    bucket floor(b / width) or the next one) and counted by edge list; each
+    distinct edge list is then matched once to the measured turns.
     """
     iv = (read_table(spark, data_dir, "count_intervals")
           .filter((F.col("corridor_id") == corridor) & (F.col("file_kind") == "turn"))
@@ -168,15 +170,13 @@ def demand_fit_report(spark: SparkSession, data_dir: str, corridor: str = "hub",
                                                          F.floor(F.col("depart") / width))))
               .join(begins, "bucket")
               .filter((F.col("begin") <= F.col("depart")) & (F.col("depart") < F.col("begin") + width)))
-    routes = placed.select(F.lit(corridor).alias("corridor_id"), "trip_id", "begin", "edges",
-                           F.concat_ws("|", "trip_id", F.col("begin").cast("string")).alias("route_idx"))
-    locs = measured.select(F.lit(corridor).alias("corridor_id"), F.lit("turn").alias("kind"),
-                           F.array("from_edge", "to_edge").alias("path"), "begin")
-    hits = (match_paths(routes.select("corridor_id", "route_idx", "edges"),
-                        locs.select("corridor_id", "kind", "path").distinct(), 0)
-            .join(routes.select("route_idx", "begin"), "route_idx")
+    driven = placed.groupBy("begin", "edges").agg(F.count(F.lit(1)).alias("n"))
+    lists = driven.select(F.lit(corridor).alias("corridor_id"), "edges").distinct().withColumn("route_idx", F.col("edges"))
+    turns = measured.select(F.lit(corridor).alias("corridor_id"), F.lit("turn").alias("kind"),
+                            F.array("from_edge", "to_edge").alias("path")).distinct()
+    hits = (match_paths(lists, turns, 0).withColumnRenamed("route_idx", "edges").join(driven, "edges")
             .groupBy("begin", F.col("path")[0].alias("from_edge"), F.col("path")[1].alias("to_edge"))
-            .agg(F.count(F.lit(1)).alias("assigned")))
+            .agg(F.sum("n").alias("assigned")))
     scale = 3600.0 / width
     out = (measured.join(hits, ["begin", "from_edge", "to_edge"], "left")
            .withColumn("assigned", F.coalesce("assigned", F.lit(0).cast("long")))
@@ -184,5 +184,3 @@ def demand_fit_report(spark: SparkSession, data_dir: str, corridor: str = "hub",
            .withColumn("geh", geh(F.col("measured") * scale, F.col("assigned") * scale)))
     return out.select("begin", "from_edge", "to_edge", "measured", "assigned", "deficit", "geh",
                       (F.col("geh") < geh_ok_limit).alias("geh_ok"))
-
-

@@ -65,17 +65,9 @@ def total_split(spark: SparkSession, data_dir: str, total: int = 10000) -> DataF
     """Split a requested vehicle total over a corridor's cells in proportion to the
     counts measured in each cell (ratios included), rounding every share up.
 
-    Shares are computed in decimal arithmetic so that an exact multiple is not
-    pushed up by a floating-point residue. Corridors whose counts sum to 0 get
-    no rows (see :func:`total_split_errors`).
+    Corridors whose counts sum to 0 get no rows (see :func:`total_split_errors`).
     """
-    dec = "decimal(38,12)"
-    w = (rebinned_targets(spark, data_dir)
-         .groupBy("corridor_id", "begin", "end").agg(F.sum(F.col("value").cast(dec)).alias("w")))
-    whole = w.groupBy("corridor_id").agg(F.sum("w").alias("whole")).filter(F.col("whole") > 0)
-    return (w.join(whole, "corridor_id")
-            .select("corridor_id", "begin", "end",
-                    F.ceil(F.lit(total).cast(dec) * F.col("w") / F.col("whole")).cast("long").alias("share")))
+    return ob.split_total(rebinned_targets(spark, data_dir), total)
 
 
 def total_split_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnflow.functions import demand_id, to_seconds, uniform_draw
+from turnflow.functions import demand_id, geh, local_date, stochastic_round, to_seconds, uniform_draw
 from turnflow.operators import demand as dm
 from turnflow.operators import fit
+from turnflow.operators import observations as ob
 from turnflow.operators import routes as rt
 from turnflow.operators import sampler as sp
 from turnflow.operators.volumes import BIN_SECONDS, LOCAL_TZ
@@ -16,6 +17,8 @@ from turnflow.plans.routes import CorridorInputs
 from turnflow.plans.volumes import (
     DEFAULT_CORRIDOR, DEFAULT_END, DEFAULT_START, corridor_intervals, daily_filled_bins,
 )
+from turnflow.session import output_folder, stored_rows
+from turnflow.sinks import xml
 from turnflow.sources.tables import read_table
 
 CELL = ["corridor_id", "begin"]
@@ -46,23 +49,31 @@ def _problem(c: CorridorInputs, totals: DataFrame | None = None, with_ratios: bo
     return sp.sampling_problem(targets, c.incidence, eligible, c.routes, totals)
 
 
-def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def _cell_totals(c: CorridorInputs, total: int | None) -> DataFrame | None:
+    """A corridor's vehicle total as one total for each of its cells."""
+    return None if total is None else ob.split_total(c.targets, total).withColumnRenamed("share", "total")
+
+
+def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42, total: int | None = None) -> DataFrame:
     """Per cell, vehicles drawn onto eligible routes (open location uniformly, then an
-    open route through it) until every eligible route meets a used-up count."""
-    return sp.sample_routes(_problem(CorridorInputs(spark, data_dir)), seed)
+    open route through it) until every eligible route meets a used-up count, or until
+    the cell's part of the corridor's ``total`` is reached."""
+    c = CorridorInputs(spark, data_dir)
+    return sp.sample_routes(_problem(c, _cell_totals(c, total)), seed)
 
 
-def sample_routes_weighted(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def sample_routes_weighted(spark: SparkSession, data_dir: str, seed: int = 42, total: int | None = None) -> DataFrame:
     """As uniform sampling, each vehicle drawn among open routes by route weight."""
-    return sp.sample_routes(_problem(CorridorInputs(spark, data_dir)), seed, weighted=True)
+    c = CorridorInputs(spark, data_dir)
+    return sp.sample_routes(_problem(c, _cell_totals(c, total)), seed, weighted=True)
 
 
 def sample_routes_with_ratios(spark: SparkSession, data_dir: str, seed: int = 42,
-                              abs_tolerance: float = 1.0) -> DataFrame:
+                              abs_tolerance: float = 1.0, total: int | None = None) -> DataFrame:
     """Sampling that also keeps turn shares near the target ratios: siblings reopen
     as their group's assigned total grows."""
     c = CorridorInputs(spark, data_dir)
-    return sp.sample_routes(_problem(c, with_ratios=True), seed, ratio_tolerance=abs_tolerance)
+    return sp.sample_routes(_problem(c, _cell_totals(c, total), with_ratios=True), seed, ratio_tolerance=abs_tolerance)
 
 
 def cell_totals_from_departures(c: CorridorInputs, departures: DataFrame) -> DataFrame:
@@ -132,7 +143,7 @@ def top_up_shortfall(spark: SparkSession, data_dir: str, weighted: bool = False,
 
 
 def _calibrate_cells(c: CorridorInputs, penalty: float, priors: DataFrame | None = None,
-                     bound: int | None = None) -> DataFrame:
+                     bound: int | None = None, total: int | None = None) -> DataFrame:
     """Calibrate every cell with measured counts.
 
     The program holds only locations that some eligible route passes; each
@@ -141,7 +152,7 @@ def _calibrate_cells(c: CorridorInputs, penalty: float, priors: DataFrame | None
     their one row, with a null route.
     """
     totals = _count_targets(c).groupBy(*CELL).agg(F.sum("value").alias("cell_total"))
-    problem = _problem(c).join(totals, CELL)
+    problem = _problem(c, _cell_totals(c, total)).join(totals, CELL)
     solved = sp.calibrate(problem, penalty, priors=priors, bound=bound)
     empty = (totals.join(problem.select(*CELL).distinct(), CELL, "left_anti")
              .select(*CELL, F.lit(None).cast("int").alias("route_idx"), F.lit(None).cast("double").alias("x"),
@@ -149,9 +160,40 @@ def _calibrate_cells(c: CorridorInputs, penalty: float, priors: DataFrame | None
     return solved.unionByName(empty)
 
 
-def calibrate_counts(spark: SparkSession, data_dir: str, penalty: float = 0.0) -> DataFrame:
+def calibrate_counts(spark: SparkSession, data_dir: str, penalty: float = 0.0, total: int | None = None) -> DataFrame:
     """Per cell, route flows solving the count-fitting linear program (full calibration)."""
-    return _calibrate_cells(CorridorInputs(spark, data_dir), penalty).drop("status")
+    return _calibrate_cells(CorridorInputs(spark, data_dir), penalty, total=total).drop("status")
+
+
+def calibrated_demand_run(spark: SparkSession, data_dir: str, width: float = 3600.0, total: int | None = None,
+                          seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Measured counts as whole vehicles: calibrate each cell of a ``width``-second grid,
+    round every flow at random (up with the probability of its fraction) and write
+    one demand document per corridor.
+
+    Gives one row per cell with a count: what was measured, the smallest deficit that
+    the routes can reach, the solved flow, how many routes had a fractional flow, and
+    the vehicles. Documents go to ``documents`` below ``out_dir``, by default a new
+    folder of this job under the checkpoint folder.
+    """
+    out_dir = out_dir or output_folder(spark, "calibrated_demand_run")
+    c = CorridorInputs(spark, data_dir, width)
+    nearest = F.round("x")
+    whole = F.abs(F.col("x") - nearest) <= 1e-6
+    draw = uniform_draw(seed, "corridor_id", F.col("begin"), F.lit("round"), "route_idx")
+    flows = stored_rows(
+        _calibrate_cells(c, 0.0, total=total).select(
+            *CELL, "route_idx", "x", "objective", (~whole).alias("fractional"),
+            F.when(whole, nearest.cast("long")).otherwise(stochastic_round("x", draw)).alias("n")), f"{out_dir}/flows")
+    trips = dm.generate_trips(flows.filter("n > 0").join(c.grid, CELL), c.routes, c.grid, seed=seed)
+    xml.write_trip_documents(trips, c.routes, f"{out_dir}/documents")
+    measured = (_count_targets(c).groupBy(*CELL, "end").agg(F.sum("value").cast("long").alias("measured_total")))
+    solved = flows.groupBy(*CELL).agg(
+        F.max("objective").alias("min_deficit"), F.coalesce(F.sum(F.nanvl("x", F.lit(0.0))), F.lit(0.0)).alias("flow_total"),
+        F.count_if(F.col("route_idx").isNotNull() & F.col("fractional")).alias("fractional"),
+        F.coalesce(F.sum(F.when(F.col("route_idx").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("trips"))
+    return measured.join(solved, CELL).select(
+        *CELL, "end", "measured_total", "min_deficit", "flow_total", "fractional", "trips")
 
 
 def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, penalty: float = 0.0) -> DataFrame:
@@ -162,26 +204,29 @@ def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, p
     return _calibrate_cells(c, penalty, priors=priors, bound=bound)
 
 
-def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """A full sampler run per corridor: sample against all measured inputs with the
-    demand file's vehicles as cell totals, top up from background routes, turn the
-    assignment into trips, and score it. Returns the per-cell fit summary; with
-    ``out_dir`` it also writes the trip and mismatch documents."""
+def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, ratio_tolerance: float = 1.0,
+                       out_dir: str | None = None) -> DataFrame:
+    """A full sampler run per corridor: sample against all measured inputs, turn ratios
+    included, with the demand file's vehicles as cell totals, top up from background
+    routes, turn the assignment into trips, and score it.
+
+    Returns the per-cell fit summary. The trip and mismatch documents go to ``trips``
+    and ``mismatch`` below ``out_dir``, by default a new folder of this job under the
+    checkpoint folder.
+    """
+    out_dir = out_dir or output_folder(spark, "route_sampling_run")
     c = CorridorInputs(spark, data_dir)
     totals = cell_totals_from_departures(c, read_table(spark, data_dir, "departures"))
-    sampled = sp.sample_routes(_problem(c, totals), seed)
-    assignment, _ = _top_up(c, sampled, totals, False, seed)
-    assignment = (assignment.groupBy(*CELL, "route_idx").agg(F.sum("n").alias("n"))
-                  .join(c.grid, CELL))
+    sampled = sp.sample_routes(_problem(c, totals, with_ratios=True), seed, ratio_tolerance=ratio_tolerance)
+    assignment = stored_rows(_top_up(c, sampled, totals, False, seed)[0]
+                             .groupBy(*CELL, "route_idx").agg(F.sum("n").alias("n")).join(c.grid, CELL),
+                             f"{out_dir}/assignment")
     assigned = fit.assigned_counts(c.targets, c.incidence, assignment)
-    lf = fit.location_fit(assigned)
     rf = fit.ratio_fit(c.targets, c.incidence, assignment)
-    if out_dir:
-        from turnflow.sinks import xml
-        trips = dm.generate_trips(assignment, c.routes, c.grid, seed=seed)
-        xml.write_trip_documents(trips, c.routes, f"{out_dir}/trips")
-        xml.write_mismatch_documents(fit.mismatch_rows(assigned, rf)[0], f"{out_dir}/mismatch")
-    return fit.interval_fit(assignment, c.targets, lf, rf)
+    trips = dm.generate_trips(assignment, c.routes, c.grid, seed=seed)
+    xml.write_trip_documents(trips, c.routes, f"{out_dir}/trips")
+    xml.write_mismatch_documents(fit.mismatch_rows(assigned, rf)[0], f"{out_dir}/mismatch")
+    return fit.interval_fit(assignment, c.targets, fit.location_fit(assigned), rf)
 
 
 def _scenario_trips(corridor_targets: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
@@ -208,13 +253,15 @@ def _turn_targets(bins: DataFrame) -> DataFrame:
 
 def scenario_trips(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
                    start: str = DEFAULT_START, end: str = DEFAULT_END, seed: int = 42,
-                   prefix: str = "", tz: str = LOCAL_TZ) -> DataFrame:
+                   prefix: str = "", tz: str = LOCAL_TZ, out_dir: str | None = None) -> DataFrame:
     """End to end: a corridor's readings in a window become gap-filled 15-minute turn
     counts, then trips sampled on the corridor's candidate routes, with begin and
     depart in seconds from the window's first bin.
 
-    Write the result with :func:`turnflow.sinks.xml.write_trip_documents`.
+    The demand document goes to ``documents`` below ``out_dir``, by default a new folder
+    of this job under the checkpoint folder.
     """
+    out_dir = out_dir or output_folder(spark, "scenario_trips")
     bins = corridor_intervals(spark, data_dir, corridor, start, end, tz)
     routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")
                               .filter(F.col("corridor_id") == corridor))
@@ -224,9 +271,12 @@ def scenario_trips(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_C
     rel = (trips.join(scen, "corridor_id")
            .withColumn("depart", F.col("depart") - F.col("origin"))
            .withColumn("begin", F.col("begin") - F.col("origin")))
-    return (_number_trips(rel, prefix)
-            .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
-            .select("corridor_id", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
+    named = (_number_trips(rel, prefix)
+             .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
+             .select("corridor_id", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
+    out = stored_rows(named, f"{out_dir}/rows")
+    xml.write_trip_documents(out, routes, f"{out_dir}/documents")
+    return out
 
 
 def daily_scenario_trips(spark: SparkSession, data_dir: str, seed: int = 42, tz: str = LOCAL_TZ) -> DataFrame:
@@ -256,3 +306,35 @@ def daily_scenario_trips(spark: SparkSession, data_dir: str, seed: int = 42, tz:
     return (_number_trips(rel, "")
             .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
             .select("corridor_id", "local_date", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
+
+
+def daily_scenario_fit(spark: SparkSession, data_dir: str, seed: int = 42, tz: str = LOCAL_TZ,
+                       geh_ok_limit: float = 5.0) -> DataFrame:
+    """Sample and score every corridor's every local day, to find the days whose counts
+    the candidate routes cannot reproduce.
+
+    ``unreachable_total`` is the part of the measured vehicles at turns that no open
+    route passes in their interval; ``achieved_total`` adds up the sampled vehicles
+    passing each turn.
+    """
+    keep = StorageLevel.MEMORY_AND_DISK
+    targets = _turn_targets(daily_filled_bins(spark, data_dir, tz)).persist(keep)
+    routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)
+    inc = rt.match_paths(routes, targets.select("corridor_id", "kind", "path").distinct(), 0).persist(keep)
+    open_routes = rt.eligible_routes(targets, inc, 1).persist(keep)
+    sampled = sp.sample_routes(sp.sampling_problem(targets, inc, open_routes, routes), seed).persist(keep)
+    passing = (open_routes.select(*CELL, "route_idx").join(sampled, [*CELL, "route_idx"], "left")
+               .join(inc, ["corridor_id", "route_idx"])
+               .groupBy(*CELL, "path").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("assigned")))
+    day = local_date(F.timestamp_seconds("begin"), tz).alias("local_date")
+    value, assigned = F.col("value").cast("long"), F.coalesce("assigned", F.lit(0).cast("long"))
+    hourly = 3600 // BIN_SECONDS
+    score = (targets.join(passing, [*CELL, "path"], "left").groupBy("corridor_id", day).agg(
+        F.sum(F.greatest(value, F.lit(0).cast("long"))).alias("measured_total"),
+        F.sum(F.when(F.col("assigned").isNull() & (value > 0), value).otherwise(F.lit(0).cast("long"))).alias("unreachable_total"),
+        F.sum(assigned).alias("achieved_total"),
+        (F.avg((geh(value * hourly, assigned * hourly) < geh_ok_limit).cast("int")) * 100).alias("pct_geh_ok")))
+    trips = sampled.groupBy("corridor_id", day).agg(F.sum("n").alias("trips"))
+    return score.join(trips, ["corridor_id", "local_date"], "left").select(
+        "corridor_id", "local_date", "measured_total", "unreachable_total",
+        F.coalesce("trips", F.lit(0).cast("long")).alias("trips"), "achieved_total", "pct_geh_ok")

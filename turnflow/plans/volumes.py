@@ -13,6 +13,8 @@ from turnflow.operators.volumes import (
     movement_edges, observed_bins, scenario_offsets, valid_direction, vehicles, with_directions,
     with_interval_label,
 )
+from turnflow.session import output_folder, stored_rows
+from turnflow.sinks.xml import write_interval_documents
 from turnflow.plans.params import as_date, instant_micros, utc_day_bounds_micros
 from turnflow.sources.tables import read_sites, read_table, read_turn_counts
 
@@ -75,18 +77,30 @@ def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str
     Each movement gets one row per bin from its first to its last bin with a
     reading; empty bins hold 0 with ``observed = false``. ``begin`` counts
     seconds from the earliest bin of the output and ``interval_id`` is the
-    local wall time with its offset. With ``out_dir`` the interval document is
-    written there as well (intervals ascending, zeros included).
+    local wall time with its offset. The interval document (intervals
+    ascending, zeros included) goes to ``documents`` below ``out_dir``, by
+    default a new folder of this job under the checkpoint folder.
     """
-    out = (corridor_intervals(spark, data_dir, corridor, start, end, tz)
-           .select(*MOVEMENT, "from_edge", "to_edge", "bin_start", "begin", "end",
-                   "interval_id", "vehicle_count", "observed"))
-    if out_dir:
-        from turnflow.sinks.xml import write_interval_documents
-        write_interval_documents(out, out_dir)
+    out_dir = out_dir or output_folder(spark, "movement_volume_intervals")
+    out = stored_rows(_movement_intervals(spark, data_dir, corridor, start, end, tz), f"{out_dir}/rows")
+    write_interval_documents(out, f"{out_dir}/documents")
     return out
 
 
+def _movement_intervals(spark, data_dir, corridor, start, end, tz):
+    return (corridor_intervals(spark, data_dir, corridor, start, end, tz)
+            .select(*MOVEMENT, "from_edge", "to_edge", "bin_start", "begin", "end",
+                    "interval_id", "vehicle_count", "observed"))
+
+
+def _daily_observed_bins(spark, data_dir, tz):
+    sites = read_sites(spark, data_dir)
+    rows = (read_turn_counts(spark, data_dir).transform(with_directions)
+            .transform(lambda d: attach_sites(d, sites, cols=("code", "corridor_id")))
+            .withColumn("local_date", local_date("data_update_time", tz)))
+    return observed_bins(rows, ["corridor_id", "local_date", *MOVEMENT])
+
+
 def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
     """Gap-filled 15-minute bins of every (corridor, local day) scenario with edge names.
 
@@ -95,13 +109,9 @@ def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) ->
     its join all reuse that partitioning instead of shuffling again. A task
     holds whole scenario days, which are bounded by a corridor's movements.
     """
-    sites = read_sites(spark, data_dir)
-    rows = (read_turn_counts(spark, data_dir).transform(with_directions)
-            .transform(lambda d: attach_sites(d, sites, cols=("code", "corridor_id")))
-            .withColumn("local_date", local_date("data_update_time", tz)))
     scenario = ["corridor_id", "local_date"]
     keys = scenario + MOVEMENT
-    observed = observed_bins(rows, keys).repartition(*scenario)
+    observed = _daily_observed_bins(spark, data_dir, tz).repartition(*scenario)
     return scenario_offsets(gap_fill(observed, keys), scenario, partitioned=True).transform(movement_edges)
 
 
@@ -111,20 +121,48 @@ def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL
 
     A scenario is (corridor, local date); movements, gap filling and second
     offsets are all keyed by scenario, so thousands of scenarios run as one
-    set of shuffles instead of one job each. With ``out_dir`` one interval
-    document per scenario is written there, under ``scenario=<corridor>|<date>``.
+    set of shuffles instead of one job each. One interval document per
+    scenario is written to ``documents/scenario=<corridor>|<date>`` below
+    ``out_dir``, by default a new folder of this job under the checkpoint folder.
     """
-    out = (daily_filled_bins(spark, data_dir, tz)
-           .withColumn("bin_start", F.timestamp_seconds("bin_sec")))
-    if out_dir:
-        from turnflow.sinks.xml import write_interval_documents
-        docs = (out.withColumn("scenario", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string")))
-                .withColumn("interval_id", interval_label("bin_start", tz)))
-        write_interval_documents(docs, out_dir, doc="scenario")
+    out_dir = out_dir or output_folder(spark, "daily_scenario_intervals")
+    out = stored_rows(daily_filled_bins(spark, data_dir, tz)
+                      .withColumn("bin_start", F.timestamp_seconds("bin_sec")), f"{out_dir}/rows")
+    docs = (out.withColumn("scenario", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string")))
+            .withColumn("interval_id", interval_label("bin_start", tz)))
+    write_interval_documents(docs, f"{out_dir}/documents", doc="scenario")
     return out.select("corridor_id", "local_date", *MOVEMENT, "bin_start", "begin", "end", "vehicle_count",
                       "observed")
 
 
+def typical_day_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ,
+                          out_dir: str | None = None) -> DataFrame:
+    """A typical day of 15-minute turn counts per corridor and day type, from all history.
+
+    Each movement's count at a time of day is the mean of its observed bins at
+    that wall-clock time, rounded with halves up. Times of day without any
+    reading are absent: a zero would close the road in route sampling. One
+    interval document per corridor and day type is written to ``documents``
+    below ``out_dir``, by default a new folder under the checkpoint folder.
+    """
+    out_dir = out_dir or output_folder(spark, "typical_day_intervals")
+    labels = read_table(spark, data_dir, "day_labels").withColumnRenamed("label_date", "local_date")
+    second = F.floor(local_time_micros(F.timestamp_seconds("bin_sec"), tz) / 1_000_000).cast("long")
+    n, total = F.count(F.lit(1)), F.sum("vehicle_count")
+    typical = (_daily_observed_bins(spark, data_dir, tz).join(labels, "local_date")
+               .groupBy("corridor_id", "day_type", *MOVEMENT, second.alias("begin"))
+               .agg(n.alias("bins"), (total / n).alias("mean_count"),
+                    F.floor((2 * total + n) / (2 * n)).cast("long").alias("vehicle_count"))
+               .transform(movement_edges)
+               .select("corridor_id", "day_type", *MOVEMENT, "begin", (F.col("begin") + BIN_SECONDS).alias("end"),
+                       "from_edge", "to_edge", "bins", "mean_count", "vehicle_count"))
+    out = stored_rows(typical, f"{out_dir}/rows")
+    docs = (out.withColumn("scenario", F.concat_ws("|", "corridor_id", "day_type"))
+            .withColumn("interval_id", F.lit(None).cast("string")))
+    write_interval_documents(docs, f"{out_dir}/documents", doc="scenario")
+    return out
+
+
 def gap_fill_report(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
                     start: str = DEFAULT_START, end: str = DEFAULT_END, tz: str = LOCAL_TZ) -> DataFrame:
     """Runs of zero-filled bins in the 15-minute conversion: sensor gaps that the
@@ -137,7 +175,7 @@ def edge_counts_from_counts(spark: SparkSession, data_dir: str, corridor: str =
                             start: str = DEFAULT_START, end: str = DEFAULT_END,
                             tz: str = LOCAL_TZ) -> DataFrame:
     """Entering-edge counts per 15-minute interval, summed over the movements of each entrance."""
-    mvi = movement_volume_intervals(spark, data_dir, corridor, start, end, tz)
+    mvi = _movement_intervals(spark, data_dir, corridor, start, end, tz)
     return (mvi.groupBy("from_edge", "begin")
             .agg(F.sum("vehicle_count").alias("entered"), F.count(F.lit(1)).alias("movements"))
             .select("from_edge", "begin", (F.col("begin") + BIN_SECONDS).alias("end"),

@@ -6,9 +6,10 @@ import hashlib
 import os
 import pathlib
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed join partitions and coalesces
@@ -64,3 +65,15 @@ def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     key = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
                                 for p in inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/turnflow/{job}/{key}"
+
+
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder below the checkpoint root for the documents of one run of a job."""
+    return f"{checkpoint_root(spark)}/turnflow/{job}/run-{uuid.uuid4().hex}"
+
+
+def stored_rows(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` and read it back, so that a job's table and its
+    documents come from one computation."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -133,18 +133,22 @@ def flow_document_lines(flows: DataFrame, routes: DataFrame, doc: str = "corrido
                         prefix: str = "", element_name: str = "flow") -> DataFrame:
     """Flow documents: route definitions, then one ``flow`` (or ``personFlow``) per
     cell and route with its number, probability or Poisson period, ordered by
-    begin and route."""
+    begin and route. A ``personFlow`` names its route in a nested ``walk``."""
     used = flows.select(doc, "route_idx").distinct().join(
         routes.select(F.col("corridor_id").alias(doc), "route_idx", "edges"), [doc, "route_idx"])
     defs = used.select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"),
                        element("route", {"id": F.concat(F.lit(prefix), F.col("route_idx").cast("string")),
                                          "edges": F.array_join("edges", " ")}).alias("line"))
+    route = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
+    attrs = {"id": F.col("flow_id"), "begin": num("flow_begin"), "end": num("end"),
+             "number": F.col("number").cast("string"), "probability": num("probability", 4), "period": F.col("period")}
+    if element_name == "personFlow":
+        line = F.to_xml(F.struct(*[v.alias(f"_{k}") for k, v in attrs.items()],
+                                 F.struct(route.alias("_route")).alias("walk")), {"rowTag": element_name})
+    else:
+        line = element(element_name, {**attrs, "route": route})
     fl = flows.select(doc, F.col("flow_begin").alias("begin"), F.col("route_idx").cast("double").alias("k"),
-                      element(element_name, {"id": F.col("flow_id"), "begin": num("flow_begin"), "end": num("end"),
-                                       "route": F.concat(F.lit(prefix), F.col("route_idx").cast("string")),
-                                       "number": F.col("number").cast("string"),
-                                       "probability": num("probability", 4),
-                                       "period": F.col("period")}).alias("line"))
+                      line.alias("line"))
     return document_lines(defs.unionByName(fl), doc, "routes", ["begin", "k"])
 
 
