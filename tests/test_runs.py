@@ -82,6 +82,52 @@ def test_calibrated_demand_is_whole_vehicles(spark):
     assert vehicles == sum(r.trips for r in cells) > 0
 
 
+def test_ratio_demand_keeps_shares(spark):
+    out = tempfile.mkdtemp(prefix="ratios-") + "/run"
+    rows = sampling.ratio_demand_run(spark, _dir(), total=3000, out_dir=out).collect()
+    assert rows and any(r.assigned for r in rows)
+    for r in rows:
+        assert r.trips <= 3000 and r.assigned <= r.sibling_total
+        assert r.target <= 0 or r.assigned < r.sibling_total * r.target + 1 + 1
+    # A corridor falls short only if all of its routes pass a path that is closed or has its share.
+    full = {(r.corridor_id, *r.path) for r in rows if r.target <= 0 or r.assigned >= r.sibling_total * r.target + 1}
+    passed: dict = {}
+    for r in spark.read.parquet(f"{out}/matches").collect():
+        passed.setdefault((r.corridor_id, r.route_idx), []).append((r.corridor_id, *r.path))
+    short = {r.corridor_id for r in rows if r.trips < 3000}
+    for r in spark.read.parquet(f"{out}/routes").collect():
+        assert r.corridor_id not in short or any(p in full for p in passed.get((r.corridor_id, r.route_idx), []))
+    vehicles = spark.read.text(f"{out}/documents").filter(F.col("value").startswith("<vehicle")).count()
+    assert vehicles == sum({r.corridor_id: r.trips for r in rows}.values()) > 0
+
+
+def test_refresh_rebuilds_changed_scenarios_only(spark):
+    out = tempfile.mkdtemp(prefix="refresh-") + "/run"
+    got = {(r.corridor_id, r.local_date): r for r in volumes.refresh_changed_scenarios(spark, _dir(), out_dir=out).collect()}
+    readings = duck(_dir()).execute("""
+        SELECT corridor_id, CAST(timezone('America/Chicago', timezone('UTC', CAST(data_update_time AS TIMESTAMP))) AS DATE) AS day,
+               count(*) FILTER (WHERE late) AS fresh, count(*) FILTER (WHERE NOT late) AS old,
+               coalesce(sum(vehicle_count) FILTER (WHERE NOT late), 0) AS before, coalesce(sum(vehicle_count), 0) AS after
+        FROM (SELECT *, CAST(received_at AS TIMESTAMP) > TIMESTAMP '2025-01-01' AS late FROM turn_counts) t JOIN sites s ON t.intersection_id = s.id
+        WHERE entrance_direction IS NOT NULL AND exit_direction IS NOT NULL
+        GROUP BY ALL HAVING fresh > 0""").fetchall()
+    assert {(c, d): (f, o == 0, b, a) for c, d, f, o, b, a in readings} == {
+        k: (r.new_readings, r.is_new, r.vehicles_before, r.vehicles_after) for k, r in got.items()}
+    whole = volumes.daily_scenario_intervals(spark, _dir()).groupBy("corridor_id", "local_date").count().collect()
+    bins = {(r.corridor_id, r.local_date): r["count"] for r in whole}
+    assert got and all(r.movement_bins == bins[k] for k, r in got.items()) and len(got) < len(bins)
+    written = {tuple(n[9:].replace("%7C", "|").split("|")) for n in os.listdir(f"{out}/documents") if n.startswith("scenario=")}
+    assert written == {(c, str(d)) for c, d in got}
+    later = volumes.refresh_changed_scenarios(spark, _dir(), as_of="2030-01-01 00:00:00+00:00")
+    assert later.count() == 0
+
+
+def test_daily_trips_never_move(spark):
+    plan = sampling.daily_scenario_trips(spark, _dir())._jdf.queryExecution().sparkPlan().toString()
+    above = plan.split("MapInPandas")[0]
+    assert "MapInPandas" in plan and "Exchange" not in above and "Join" not in above
+
+
 def test_daily_fit_laws(spark):
     rows = sampling.daily_scenario_fit(spark, _dir()).collect()
     days = volumes.daily_scenario_intervals(spark, _dir()).groupBy("corridor_id", "local_date").agg(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnflow.functions import demand_id, geh, local_date, stochastic_round, to_seconds, uniform_draw
@@ -17,7 +17,7 @@ from turnflow.plans.routes import CorridorInputs
 from turnflow.plans.volumes import (
     DEFAULT_CORRIDOR, DEFAULT_END, DEFAULT_START, corridor_intervals, daily_filled_bins,
 )
-from turnflow.session import output_folder, stored_rows
+from turnflow.session import output_folder, ship_package, stored_rows
 from turnflow.sinks import xml
 from turnflow.sources.tables import read_table
 
@@ -97,11 +97,16 @@ def cell_totals_from_departures(c: CorridorInputs, departures: DataFrame) -> Dat
 def _top_up(c: CorridorInputs, sampled: DataFrame, totals: DataFrame, weighted: bool,
             seed: int) -> tuple[DataFrame, DataFrame]:
     """Fill each cell's shortfall against its total with background routes."""
+    return _fill_up(rt.background_routes(c.grid, c.routes, c.targets, c.incidence), sampled, totals, weighted, seed)
+
+
+def _fill_up(pool: DataFrame, sampled: DataFrame, totals: DataFrame, weighted: bool,
+             seed: int) -> tuple[DataFrame, DataFrame]:
+    """Fill each cell's shortfall with routes of its ``pool``, drawn in the cell's own row."""
     have = sampled.groupBy(*CELL).agg(F.sum("n").alias("have"))
     short = (totals.join(have, CELL, "left")
              .withColumn("shortfall", F.col("total") - F.coalesce("have", F.lit(0).cast("long")))
              .filter(F.col("shortfall") > 0))
-    pool = rt.background_routes(c.grid, c.routes, c.targets, c.incidence)
     if weighted:
         pool = pool.filter(F.col("weight") > 0)
     pools = (pool.groupBy(*CELL)
@@ -110,15 +115,18 @@ def _top_up(c: CorridorInputs, sampled: DataFrame, totals: DataFrame, weighted:
                       lambda acc, x: F.concat(acc, F.array(F.struct(
                           x["route_idx"].alias("route_idx"),
                           (F.coalesce(F.element_at(acc, -1)["hi"], F.lit(0.0)) + x["weight"]).alias("hi")))))
-    drawn = (short.join(pools, CELL)
-             .withColumn("j", F.explode(F.sequence(F.lit(1).cast("long"), F.col("shortfall"))))
-             .withColumn("u", uniform_draw(seed, "corridor_id", F.col("begin"), F.lit("top-up"), "j")))
     if weighted:
-        drawn = (drawn.withColumn("cum", cum)
-                 .withColumn("pick", F.filter("cum", lambda x: x["hi"] > F.col("u") * F.element_at("cum", -1)["hi"])[0]["route_idx"]))
-    else:
-        drawn = drawn.withColumn("pick", F.element_at("pool", (F.floor(F.col("u") * F.size("pool")) + 1).cast("int"))["route_idx"])
-    extra = (drawn.groupBy(*CELL, F.col("pick").alias("route_idx")).agg(F.count(F.lit(1)).alias("n"))
+        pools = pools.select(*CELL, cum.alias("pool"))
+
+    def pick(j):
+        u = uniform_draw(seed, "corridor_id", F.col("begin"), F.lit("top-up"), j)
+        if weighted:
+            return F.filter("pool", lambda x: x["hi"] > u * F.element_at("pool", -1)["hi"])[0]["route_idx"]
+        return F.element_at("pool", (F.floor(u * F.size("pool")) + 1).cast("int"))["route_idx"]
+
+    vehicles = F.sequence(F.lit(1).cast("long"), F.col("shortfall"))
+    extra = (short.join(pools, CELL).select(*CELL, F.explode(F.transform(vehicles, pick)).alias("route_idx"))
+             .groupBy(*CELL, "route_idx").agg(F.count(F.lit(1)).alias("n"))
              .withColumn("source", F.lit("background")))
     unmet = (short.join(pools, CELL, "left_anti")
              .select(*CELL, "total", "shortfall", F.lit("no background route").alias("problem")))
@@ -229,19 +237,77 @@ def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, ratio
     return fit.interval_fit(assignment, c.targets, fit.location_fit(assigned), rf)
 
 
-def _scenario_trips(corridor_targets: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
-    """Sample turn counts whose cells are keyed by (corridor_id, epoch begin) and
-    emit the cells' trips; route matching runs once per corridor."""
-    locs = corridor_targets.select("corridor_id", "kind", "path").distinct()
-    inc = rt.match_paths(routes, locs, 0)
-    el = rt.eligible_routes(corridor_targets, inc, 1)
-    return sp.sample_trips(sp.sampling_problem(corridor_targets, inc, el, routes), BIN_SECONDS, seed)
-
+def _scenario_trips(bins: DataFrame, scenario: list[str], routes: DataFrame, seed: int, prefix: str = "") -> DataFrame:
+    """Sample gap-filled turn counts, their cells keyed by (corridor_id, epoch second), and
+    emit the cells' trips with begin and depart relative to their ``scenario``.
 
-def _number_trips(trips: DataFrame, prefix: str) -> DataFrame:
-    """trip_id = prefix + int(begin) + '_' + seq, the middle part left out for
-    scenarios of one cell (``single_cell``)."""
-    return trips.withColumn("trip_id", demand_id(prefix, "begin", "seq", "single_cell"))
+    Routes are matched once, to the turns that routes make; the counts then need
+    a single join with those matches. The sampler itself keeps routes through a
+    zero count closed. trip_id = prefix + int(begin) + '_' + seq, the middle part
+    left out for scenarios of one cell.
+    """
+    turns = (routes.filter("n_edges > 1")
+             .select("corridor_id", F.lit("turn").alias("kind"),
+                     F.explode(F.expr("transform(sequence(1, n_edges - 1), i -> array(edges[i - 1], edges[i]))")).alias("path"))
+             .distinct())
+    number = F.dense_rank().over(Window.partitionBy("corridor_id").orderBy("path")).cast("long")
+    matches = (rt.match_paths(routes, turns, 0).withColumn("loc", number)
+               .join(routes.select("corridor_id", "route_idx", "route_id", "weight"), ["corridor_id", "route_idx"]))
+    single = F.max("begin").over(Window.partitionBy(*scenario)) == 0
+    counts = bins.select("corridor_id", F.col("bin_sec").cast("double").alias("begin"),
+                         (F.col("bin_sec") - F.col("begin")).cast("double").alias("origin"), single.alias("single_cell"),
+                         F.array("from_edge", "to_edge").alias("path"), F.col("vehicle_count").cast("double").alias("value"))
+    problem = counts.join(matches, ["corridor_id", "path"]).select(
+        *CELL, "origin", "single_cell", "route_idx", "route_id", "loc", "kind", "value", "weight",
+        F.lit(None).cast("string").alias("sibling"), F.lit(None).cast("long").alias("total"))
+    return (sp.sample_trips(problem, BIN_SECONDS, seed)
+            .withColumn("trip_id", demand_id(prefix, "begin", "seq", "single_cell")))
+
+
+def ratio_demand_run(spark: SparkSession, data_dir: str, total: int = 10000, ratio_total: float = 1.0,
+                     tolerance: float = 1.0, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """``total`` vehicles for each corridor from turn ratios alone, where there are no counts.
+
+    Vehicles go at random onto routes that pass ratio paths, as long as every path
+    on the way stays within ``tolerance`` of its share of its siblings (the paths
+    that start on the same edge). Routes that pass none fill what is then missing.
+    A ratio is the sum of a path's values over all intervals, divided by
+    ``ratio_total``; a ratio of 0 closes its path.
+
+    Gives one row for each ratio path with its target and achieved share. One
+    demand document per corridor, departures spread over the time of its ratio
+    intervals, goes to ``documents`` below ``out_dir``, by default a new folder of
+    this job under the checkpoint folder.
+    """
+    ship_package(spark)
+    out_dir = out_dir or output_folder(spark, "ratio_demand_run")
+    intervals = read_table(spark, data_dir, "count_intervals").filter(F.col("file_kind") == "ratio")
+    whole = intervals.groupBy("corridor_id").agg(F.min(to_seconds("begin")).alias("begin"), F.max(to_seconds("end")).alias("end"))
+    ratios = (ob.turn_observations(intervals)[0].groupBy("corridor_id", "kind", "path")
+              .agg((F.sum("value") / ratio_total).alias("value")))
+    targets = stored_rows(ratios.join(whole, "corridor_id"), f"{out_dir}/targets")
+    routes = stored_rows(rt.route_catalog(read_table(spark, data_dir, "route_candidates")), f"{out_dir}/routes")
+    inc = stored_rows(rt.match_paths(routes, targets.select("corridor_id", "kind", "path")), f"{out_dir}/matches")
+    cells = targets.select(*CELL, "end").distinct()
+    totals = cells.select(*CELL, F.lit(total).cast("long").alias("total"))
+
+    problem = sp.sampling_problem(targets, inc, rt.eligible_routes(targets, inc), routes, totals)
+    sampled = stored_rows(sp.sample_routes(problem, seed, ratio_tolerance=tolerance), f"{out_dir}/sampled")
+    filled = _fill_up(rt.background_routes(cells, routes, targets, inc), sampled, totals, False, seed)[0]
+    assignment = stored_rows(filled.join(cells, CELL), f"{out_dir}/assignment")
+    xml.write_trip_documents(dm.generate_trips(assignment, routes, cells, seed=seed), routes, f"{out_dir}/documents")
+
+    passing = (assignment.join(inc, ["corridor_id", "route_idx"]).groupBy("corridor_id", "path")
+               .agg(F.sum("n").alias("passing")))
+    trips = assignment.groupBy("corridor_id").agg(F.sum("n").alias("made"))
+    siblings = Window.partitionBy("corridor_id", F.col("path")[0])
+    none = F.lit(0).cast("long")
+    return (targets.join(passing, ["corridor_id", "path"], "left").join(trips, "corridor_id", "left")
+            .withColumn("assigned", F.coalesce("passing", none))
+            .withColumn("sibling_total", F.sum("assigned").over(siblings))
+            .select("corridor_id", "path", F.col("value").alias("target"), "assigned", "sibling_total",
+                    F.when(F.col("sibling_total") > 0, F.col("assigned") / F.col("sibling_total")).otherwise(0.0).alias("share"),
+                    F.coalesce("made", none).alias("trips")))
 
 
 def _turn_targets(bins: DataFrame) -> DataFrame:
@@ -261,20 +327,14 @@ def scenario_trips(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_C
     The demand document goes to ``documents`` below ``out_dir``, by default a new folder
     of this job under the checkpoint folder.
     """
+    ship_package(spark)
     out_dir = out_dir or output_folder(spark, "scenario_trips")
     bins = corridor_intervals(spark, data_dir, corridor, start, end, tz)
     routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")
                               .filter(F.col("corridor_id") == corridor))
-    trips = _scenario_trips(_turn_targets(bins), routes, seed)
-    scen = (bins.groupBy("corridor_id")
-            .agg(F.min("bin_sec").alias("origin"), (F.countDistinct("bin_sec") == 1).alias("single_cell")))
-    rel = (trips.join(scen, "corridor_id")
-           .withColumn("depart", F.col("depart") - F.col("origin"))
-           .withColumn("begin", F.col("begin") - F.col("origin")))
-    named = (_number_trips(rel, prefix)
-             .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
-             .select("corridor_id", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
-    out = stored_rows(named, f"{out_dir}/rows")
+    trips = _scenario_trips(bins, ["corridor_id"], routes, seed, prefix)
+    out = stored_rows(trips.select("corridor_id", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"),
+                      f"{out_dir}/rows")
     xml.write_trip_documents(out, routes, f"{out_dir}/documents")
     return out
 
@@ -284,28 +344,15 @@ def daily_scenario_trips(spark: SparkSession, data_dir: str, seed: int = 42, tz:
 
     Cells are keyed by (corridor, epoch second of the bin), so route matching
     happens once per corridor and all days' cells are sampled in one pass
-    across the cluster. Each cell's trips are emitted where the cell is solved
-    and numbered there, so the trips are never shuffled; the small cell-to-day
-    table is joined on instead. The scenario bins and the route catalog feed
-    several branches and are persisted once.
+    across the cluster. Each cell's trips are emitted and numbered where the
+    cell is solved; no join or shuffle follows, so the largest table of the job
+    never moves.
     """
-    keep = StorageLevel.MEMORY_AND_DISK
-    filled = daily_filled_bins(spark, data_dir, tz).persist(keep)
-    routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)
-    trips = _scenario_trips(_turn_targets(filled), routes, seed)
-    day_cells = (filled.groupBy("corridor_id", "local_date")
-                 .agg(F.countDistinct("bin_sec").alias("n_cells")))
-    cell_day = (filled.select("corridor_id", "local_date", F.col("bin_sec").cast("double").alias("begin"),
-                              F.col("begin").cast("double").alias("offset"))
-                .dropDuplicates(["corridor_id", "begin"])
-                .join(day_cells, ["corridor_id", "local_date"])
-                .withColumn("single_cell", F.col("n_cells") == 1))
-    rel = (trips.join(cell_day, ["corridor_id", "begin"])
-           .withColumn("depart", F.col("depart") - F.col("begin") + F.col("offset"))
-           .withColumn("begin", F.col("offset")))
-    return (_number_trips(rel, "")
-            .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
-            .select("corridor_id", "local_date", "begin", "trip_id", "seq", "depart", "route_idx", "route_id"))
+    ship_package(spark)
+    routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates"))
+    trips = _scenario_trips(daily_filled_bins(spark, data_dir, tz), ["corridor_id", "local_date"], routes, seed)
+    return trips.select("corridor_id", local_date(F.timestamp_seconds("start"), tz).alias("local_date"),
+                        "begin", "trip_id", "seq", "depart", "route_idx", "route_id")
 
 
 def daily_scenario_fit(spark: SparkSession, data_dir: str, seed: int = 42, tz: str = LOCAL_TZ,
@@ -317,6 +364,7 @@ def daily_scenario_fit(spark: SparkSession, data_dir: str, seed: int = 42, tz: s
     route passes in their interval; ``achieved_total`` adds up the sampled vehicles
     passing each turn.
     """
+    ship_package(spark)
     keep = StorageLevel.MEMORY_AND_DISK
     targets = _turn_targets(daily_filled_bins(spark, data_dir, tz)).persist(keep)
     routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)

@@ -93,12 +93,19 @@ def _movement_intervals(spark, data_dir, corridor, start, end, tz):
                     "interval_id", "vehicle_count", "observed"))
 
 
-def _daily_observed_bins(spark, data_dir, tz):
+SCENARIO = ["corridor_id", "local_date"]
+
+
+def _scenario_readings(spark, data_dir, tz):
+    """Readings that count for a daily scenario, with its corridor_id and local_date."""
     sites = read_sites(spark, data_dir)
-    rows = (read_turn_counts(spark, data_dir).transform(with_directions)
+    return (read_turn_counts(spark, data_dir).transform(with_directions)
             .transform(lambda d: attach_sites(d, sites, cols=("code", "corridor_id")))
             .withColumn("local_date", local_date("data_update_time", tz)))
-    return observed_bins(rows, ["corridor_id", "local_date", *MOVEMENT])
+
+
+def _daily_observed_bins(spark, data_dir, tz):
+    return observed_bins(_scenario_readings(spark, data_dir, tz), [*SCENARIO, *MOVEMENT])
 
 
 def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) -> DataFrame:
@@ -109,10 +116,21 @@ def daily_filled_bins(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) ->
     its join all reuse that partitioning instead of shuffling again. A task
     holds whole scenario days, which are bounded by a corridor's movements.
     """
-    scenario = ["corridor_id", "local_date"]
-    keys = scenario + MOVEMENT
-    observed = _daily_observed_bins(spark, data_dir, tz).repartition(*scenario)
-    return scenario_offsets(gap_fill(observed, keys), scenario, partitioned=True).transform(movement_edges)
+    return _filled_scenarios(_daily_observed_bins(spark, data_dir, tz))
+
+
+def _filled_scenarios(observed):
+    filled = gap_fill(observed.repartition(*SCENARIO), SCENARIO + MOVEMENT)
+    return scenario_offsets(filled, SCENARIO, partitioned=True).transform(movement_edges)
+
+
+def _stored_scenarios(filled, tz, out_dir):
+    """Store the bins of daily scenarios and write one interval document for each."""
+    out = stored_rows(filled.withColumn("bin_start", F.timestamp_seconds("bin_sec")), f"{out_dir}/rows")
+    docs = (out.withColumn("scenario", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string")))
+            .withColumn("interval_id", interval_label("bin_start", tz)))
+    write_interval_documents(docs, f"{out_dir}/documents", doc="scenario")
+    return out
 
 
 def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ,
@@ -126,13 +144,38 @@ def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL
     ``out_dir``, by default a new folder of this job under the checkpoint folder.
     """
     out_dir = out_dir or output_folder(spark, "daily_scenario_intervals")
-    out = stored_rows(daily_filled_bins(spark, data_dir, tz)
-                      .withColumn("bin_start", F.timestamp_seconds("bin_sec")), f"{out_dir}/rows")
-    docs = (out.withColumn("scenario", F.concat_ws("|", "corridor_id", F.col("local_date").cast("string")))
-            .withColumn("interval_id", interval_label("bin_start", tz)))
-    write_interval_documents(docs, f"{out_dir}/documents", doc="scenario")
-    return out.select("corridor_id", "local_date", *MOVEMENT, "bin_start", "begin", "end", "vehicle_count",
-                      "observed")
+    out = _stored_scenarios(daily_filled_bins(spark, data_dir, tz), tz, out_dir)
+    return out.select(*SCENARIO, *MOVEMENT, "bin_start", "begin", "end", "vehicle_count", "observed")
+
+
+def refresh_changed_scenarios(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00+00:00",
+                              tz: str = LOCAL_TZ, out_dir: str | None = None) -> DataFrame:
+    """Rebuild only the daily scenarios that readings delivered after ``as_of`` changed or added.
+
+    Gives one row for each of them: how many readings are new, whether the scenario
+    is, its vehicles before and after, and its number of bins. Their whole interval
+    documents go to ``documents`` below ``out_dir``, by default a new folder of this
+    job under the checkpoint folder; those of other scenarios stay where they are.
+
+    The new deliveries, found by a filter on the scan, name the scenarios; only the
+    days that those span are then read in full.
+    """
+    out_dir = out_dir or output_folder(spark, "refresh_changed_scenarios")
+    is_new = F.col("received_at") > F.timestamp_micros(F.lit(instant_micros(as_of, tz)))
+    readings = _scenario_readings(spark, data_dir, tz)
+    changed = stored_rows(readings.filter(is_new).select(*SCENARIO).distinct(), f"{out_dir}/changed")
+    first, last = changed.agg(F.min("local_date"), F.max("local_date")).first()
+    bounds = (0, 0) if first is None else utc_day_bounds_micros(first, last, pad_days=1)
+    keys = [*SCENARIO, *MOVEMENT, "bin_sec"]
+    bins = (between_instants(readings, *bounds).join(changed, SCENARIO, "left_semi")
+            .withColumn("bin_sec", bin_seconds("data_update_time", BIN_SECONDS)).groupBy(*keys)
+            .agg(F.sum(vehicles()).alias("vehicle_count"), F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old"),
+                 F.sum(F.when(~is_new, vehicles()).otherwise(0)).alias("before")))
+    bins = stored_rows(bins, f"{out_dir}/bins")
+    filled = _stored_scenarios(_filled_scenarios(bins), tz, out_dir)
+    totals = bins.groupBy(*SCENARIO).agg((F.sum("old") == 0).alias("is_new"), F.sum("new").alias("new_readings"),
+                                         F.sum("before").alias("vehicles_before"), F.sum("vehicle_count").alias("vehicles_after"))
+    return totals.join(filled.groupBy(*SCENARIO).agg(F.count("*").alias("movement_bins")), SCENARIO)
 
 
 def typical_day_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ,
