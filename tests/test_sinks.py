@@ -64,6 +64,33 @@ def test_flow_documents_parse(spark, sf001):
         assert flows and all(f.get("probability") or f.get("number") for f in flows)
 
 
+def test_flow_documents_with_distributions(spark, sf001):
+    out = tempfile.mkdtemp(prefix="flows-")
+    exports.flow_file_export(spark, sf001, style="number", distributions=True, attrs={"type": "car"}, out_dir=out + "/docs")
+    docs = _docs(out + "/docs", "corridor_id")
+    assert docs
+    for texts in docs.values():
+        weights = {}
+        for el in ET.fromstring(texts[0].split("\n", 1)[1]):
+            if el.tag == "routeDistribution":
+                weights[el.get("id")] = sum(int(r.get("probability")) for r in el.findall("route"))
+            else:
+                assert el.get("type") == "car" and int(el.get("number")) == weights.pop(el.get("route"))
+        assert not weights
+
+
+def test_written_routes_hold_a_stop_list(spark):
+    stops = "array<array<struct<lane: string, duration: double, until: double>>>"
+    routes = spark.createDataFrame([("c", 0, ["a", "b"], [[("a_0", 20.0, None), ("b_0", None, 90.0)]]), ("c", 1, ["b"], [])],
+                                   f"corridor_id string, route_idx int, edges array<string>, stop_lists {stops}")
+    trips = spark.createDataFrame([("c", 0.0, "0", 1.0, 0), ("c", 0.0, "1", 2.0, 1)],
+                                  "corridor_id string, begin double, trip_id string, depart double, route_idx int")
+    lines = xml.trip_document_lines(trips, routes).filter(F.col("line").startswith("<route ")).orderBy("k").collect()
+    first, second = (ET.fromstring(r.line) for r in lines)
+    assert [s.attrib for s in first] == [{"lane": "a_0", "duration": "20.0"}, {"lane": "b_0", "until": "90.0"}]
+    assert len(second) == 0
+
+
 def test_mismatch_documents_parse(spark, sf001):
     out = tempfile.mkdtemp(prefix="mm-")
     rows = demand.mismatch_report(spark, sf001)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnflow.functions import uniform_draw
+
 HEADER = '<?xml version="1.0" encoding="UTF-8"?>'
 
 
@@ -68,6 +70,38 @@ def write_interval_documents(intervals: DataFrame, path: str, doc: str | None =
     write_documents(interval_document_lines(intervals, doc), doc, ["begin"], path)
 
 
+def _written_routes(routes: DataFrame, doc: str, seed: int = 42) -> DataFrame:
+    """Each route's edges as text and one of its stop lists, picked at random (null without any)."""
+    n = F.size("stop_lists")
+    nth = F.floor(uniform_draw(seed, "corridor_id", F.lit("stops"), "route_idx") * n) + 1
+    stops = F.transform(F.when(n > 0, F.element_at("stop_lists", nth.cast("int"))), lambda s: F.struct(
+        s["lane"].alias("_lane"), s["duration"].alias("_duration"), s["until"].alias("_until")))
+    return routes.select(F.col("corridor_id").alias(doc), "route_idx", F.array_join("edges", " ").alias("e"),
+                         stops.alias("stop"))
+
+
+def _route_lines(used: DataFrame, doc: str, prefix: str) -> DataFrame:
+    """Definitions of the ``used`` routes, at the head of their document."""
+    rid = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
+    line = F.to_xml(F.struct(rid.alias("_id"), F.col("e").alias("_edges"), "stop"), {"rowTag": "route"})
+    return used.select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"), line.alias("line"))
+
+
+def _distribution_lines(used: DataFrame, doc: str, prefix: str) -> DataFrame:
+    """One route distribution per interval, ahead of its vehicles or flow; ``n`` weighs the routes."""
+    member = F.struct(F.concat(F.lit(prefix), F.col("route_idx").cast("string")).alias("_id"), F.col("e").alias("_edges"),
+                      F.col("n").cast("string").alias("_probability"), "stop")
+    routes = F.array_sort(F.collect_list(F.struct("route_idx", member.alias("m"))))
+    return (used.groupBy(doc, "begin").agg(routes.alias("ms"))
+            .select(doc, "begin", F.lit(-1.0).alias("k"),
+                    F.to_xml(F.struct(_distribution_id(prefix).alias("_id"), F.transform("ms", lambda x: x["m"]).alias("route")),
+                             {"rowTag": "routeDistribution"}).alias("line")))
+
+
+def _distribution_id(prefix: str) -> Column:
+    return F.concat(F.lit(prefix), F.col("begin").cast("long").cast("string"))
+
+
 def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corridor_id",
                         prefix: str = "", element_name: str = "vehicle", route_mode: str = "ids",
                         attrs: dict | None = None) -> DataFrame:
@@ -79,7 +113,8 @@ def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corrido
     distribution per interval, weighted by its trips, before that interval's
     vehicles and refers to it. ``attrs`` are extra attributes written on every
     vehicle as given (for example a vehicle type). Persons (``element_name``
-    ``person``) always carry their route as a nested ``walk``.
+    ``person``) always carry their route as a nested ``walk``. Routes hold one of
+    their stop lists.
     """
     extra = {k: F.lit(str(v)) for k, v in (attrs or {}).items()}
     if element_name == "person":
@@ -92,32 +127,24 @@ def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corrido
                               doc, "routes", ["begin", "k"])
     if route_mode not in ("ids", "inline", "distribution"):
         raise ValueError(f"unknown route mode {route_mode!r}")
-    edges = routes.select(F.col("corridor_id").alias(doc), "route_idx", F.array_join("edges", " ").alias("e"))
+    edges = _written_routes(routes, doc)
     rid = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
     if route_mode == "inline":
         veh = trips.join(edges, [doc, "route_idx"]).select(
             doc, "begin", F.col("depart").alias("k"),
             F.to_xml(F.struct(F.col("trip_id").alias("_id"), num("depart").alias("_depart"),
                               *[v.alias(f"_{k}") for k, v in extra.items()],
-                              F.struct(F.col("e").alias("_edges")).alias("route")),
+                              F.struct(F.col("e").alias("_edges"), "stop").alias("route")),
                      {"rowTag": element_name}).alias("line"))
         return document_lines(veh, doc, "routes", ["begin", "k"])
     if route_mode == "ids":
-        defs = (trips.select(doc, "route_idx").distinct().join(edges, [doc, "route_idx"])
-                .select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"),
-                        element("route", {"id": rid, "edges": F.col("e")}).alias("line")))
+        defs = _route_lines(trips.select(doc, "route_idx").distinct().join(edges, [doc, "route_idx"]), doc, prefix)
         ref = rid
     else:
-        dist_id = F.concat(F.lit(prefix), F.col("begin").cast("long").cast("string"))
         used = (trips.groupBy(doc, "begin", "route_idx").agg(F.count(F.lit(1)).alias("n"))
                 .join(edges, [doc, "route_idx"]))
-        member = F.struct(rid.alias("_id"), F.col("e").alias("_edges"), F.col("n").cast("string").alias("_probability"))
-        defs = (used.groupBy(doc, "begin").agg(F.array_sort(F.collect_list(F.struct("route_idx", member.alias("m"))))
-                                               .alias("ms"))
-                .select(doc, "begin", F.lit(-1.0).alias("k"),
-                        F.to_xml(F.struct(dist_id.alias("_id"), F.transform("ms", lambda x: x["m"]).alias("route")),
-                                 {"rowTag": "routeDistribution"}).alias("line")))
-        ref = dist_id
+        defs = _distribution_lines(used, doc, prefix)
+        ref = _distribution_id(prefix)
     veh = trips.select(doc, "begin", F.col("depart").alias("k"),
                        element(element_name, {"id": F.col("trip_id"), "depart": num("depart"), "route": ref,
                                               **extra}).alias("line"))
@@ -130,18 +157,25 @@ def write_trip_documents(trips: DataFrame, routes: DataFrame, path: str, doc: st
 
 
 def flow_document_lines(flows: DataFrame, routes: DataFrame, doc: str = "corridor_id",
-                        prefix: str = "", element_name: str = "flow") -> DataFrame:
+                        prefix: str = "", element_name: str = "flow", assignment: DataFrame | None = None,
+                        attrs: dict | None = None) -> DataFrame:
     """Flow documents: route definitions, then one ``flow`` (or ``personFlow``) per
     cell and route with its number, probability or Poisson period, ordered by
-    begin and route. A ``personFlow`` names its route in a nested ``walk``."""
-    used = flows.select(doc, "route_idx").distinct().join(
-        routes.select(F.col("corridor_id").alias(doc), "route_idx", "edges"), [doc, "route_idx"])
-    defs = used.select(doc, F.lit(-1.0).alias("begin"), F.col("route_idx").cast("double").alias("k"),
-                       element("route", {"id": F.concat(F.lit(prefix), F.col("route_idx").cast("string")),
-                                         "edges": F.array_join("edges", " ")}).alias("line"))
-    route = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
+    begin and route. A ``personFlow`` names its route in a nested ``walk``.
+
+    With an ``assignment`` (vehicles ``n`` per cell and route) ``flows`` has one row
+    per cell, which refers to the cell's route distribution instead. ``attrs`` are
+    extra attributes written on every flow."""
+    edges = _written_routes(routes, doc)
+    if assignment is None:
+        defs = _route_lines(flows.select(doc, "route_idx").distinct().join(edges, [doc, "route_idx"]), doc, prefix)
+        route = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
+    else:
+        defs = _distribution_lines(assignment.filter("n > 0").join(edges, [doc, "route_idx"]), doc, prefix)
+        route = _distribution_id(prefix)
     attrs = {"id": F.col("flow_id"), "begin": num("flow_begin"), "end": num("end"),
-             "number": F.col("number").cast("string"), "probability": num("probability", 4), "period": F.col("period")}
+             "number": F.col("number").cast("string"), "probability": num("probability", 4), "period": F.col("period"),
+             **{k: F.lit(str(v)) for k, v in (attrs or {}).items()}}
     if element_name == "personFlow":
         line = F.to_xml(F.struct(*[v.alias(f"_{k}") for k, v in attrs.items()],
                                  F.struct(route.alias("_route")).alias("walk")), {"rowTag": element_name})
