@@ -48,7 +48,7 @@ def _near(one: int, others: np.ndarray, bit: int, distance: int) -> np.ndarray:
     Halves that agree meet under all of their keys; only the first key counts them.
     """
     differ = np.bitwise_xor(others, np.int64(one))
-    near = np.bitwise_count(differ) <= distance
+    near = np.bitwise_count(differ.view(np.uint64)) <= distance  # of a signed number it would count the absolute value
     blank = (differ >> np.int64(bit)) & np.int64(1) == 1
     return near & (blank | (bit % 32 == 0))
 
