@@ -8,6 +8,10 @@ Where tiles of one hash differ, a Burrows-Wheeler transform of their texts tells
 strings they share: starting from the empty string, all intervals of suffixes with a common
 beginning are extended backwards by one byte at a time, an interval with a single suffix is
 dropped, and what is left after 50 steps are the repeated strings.
+
+A passage that very many documents have makes buckets too large for one task. Their tiles
+are cut into blocks; the strings of all blocks meet in a distributed aggregation, and each
+block learns which of its strings an earlier document has.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +33,14 @@ from turnflow.session import ship_package
 LENGTH, PART = 50, 16
 #: Bytes of text whose tiles a task sends together, and bytes of text for each bucket of tiles.
 SENT_BYTES, BUCKET_BYTES = 4 << 20, 3 << 20
+#: Bytes of tiles that a task compares at once; buckets usually have about 11 MB. Larger ones go on in blocks.
+LARGE_BYTES, BLOCK_BYTES = 16 << 20, 4 << 20
 #: Bits of a tile's hash that tell it from others of its bucket. A chance match costs a comparison, no more.
 HASH_BITS = (1 << 24) - 1
 #: A missing doc_id counts as the latest.
 LAST_ID = (1 << 63) - 1
 TILE = "bucket int, ids binary, marks binary, starts binary, sizes binary, hashes binary, text binary"
+RANGE = "id long, mark long, start long, end long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -228,15 +236,19 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, length: int = LENGTH)
     return least[real]
 
 
+def _read_tiles(rows: list[dict]) -> tuple:
+    """Ids, marks, starts, sizes and hashes of packed tiles, and their texts as one."""
+    unzip = zstandard.ZstdDecompressor().decompress
+    return (np.concatenate([np.cumsum(_unpack(r["ids"])) for r in rows]),
+            *(np.concatenate([_unpack(r[c]) for r in rows]) for c in ("marks", "starts", "sizes", "hashes")),
+            b"".join(unzip(r["text"]) for r in rows))
+
+
 def _find(rows: list[dict]) -> pa.RecordBatch:
     """Ranges (id, mark, start, end) of one bucket's tiles that an earlier text has."""
-    unzip = zstandard.ZstdDecompressor().decompress
-    ids = np.concatenate([np.cumsum(_unpack(r["ids"])) for r in rows])
-    marks, starts, sizes, hashes = (np.concatenate([_unpack(r[c]) for r in rows])
-                                    for c in ("marks", "starts", "sizes", "hashes"))
+    ids, marks, starts, sizes, hashes, joined = _read_tiles(rows)
     if rows[0]["bucket"] < 0:
         return _ranges(ids, marks, starts, starts + sizes)
-    joined = b"".join(unzip(r["text"]) for r in rows)
     ends = np.cumsum(sizes)
 
     order = np.argsort(hashes, kind="stable")
@@ -272,34 +284,100 @@ def _find(rows: list[dict]) -> pa.RecordBatch:
         begin = np.zeros(len(texts), np.int64)
         begin[differ] = np.cumsum(length) - length
         part = np.flatnonzero(~whole[kind])
-        n = sizes[part] - LENGTH + 1  # strings of each tile
-        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        tile = np.repeat(part, n)
+        nth, tile = _each_string(sizes[part])
+        tile = part[tile]
         hit = least[begin[kind[tile]] + nth] < ids[tile]
-        nth, tile = nth[hit], tile[hit]
-        new = np.ones(len(nth), bool)
-        new[1:] = (tile[1:] != tile[:-1]) | (nth[1:] != nth[:-1] + 1)
-        a = np.flatnonzero(new)
-        b = np.append(a[1:], len(nth))[:len(a)] - 1
-        found.append(np.stack([ids[tile[a]], marks[tile[a]], starts[tile[a]] + nth[a], starts[tile[a]] + nth[b] + LENGTH]))
+        found.append(_runs(nth[hit], tile[hit], ids, marks, starts))
     return _ranges(*np.concatenate(found, axis=1))
 
 
+def _each_string(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place in its tile and number of the tile, for each 50-byte string of tiles of these ``sizes``."""
+    n = sizes - LENGTH + 1
+    return np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n), np.repeat(np.arange(len(n)), n)
+
+
+def _runs(nth: np.ndarray, tile: np.ndarray, ids: np.ndarray, marks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Ids, marks, starts and ends of the runs that neighbouring strings of a tile make up."""
+    new = np.ones(len(nth), bool)
+    new[1:] = (tile[1:] != tile[:-1]) | (nth[1:] != nth[:-1] + 1)
+    a = np.flatnonzero(new)
+    b = np.append(a[1:], len(nth))[:len(a)] - 1
+    return np.stack([ids[tile[a]], marks[tile[a]], starts[tile[a]] + nth[a], starts[tile[a]] + nth[b] + LENGTH])
+
+
 def _ranges(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], names=["id", "mark", "start", "end"])
 
 
-def _find_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads packed tiles sorted by bucket, one bucket at a time."""
-    held: list[dict] = []
+def _find_all(most: int):
+    """Reads packed tiles sorted by bucket, one bucket at a time; gives ranges, or the tiles of larger buckets by block."""
+    kinds = {"bucket": pa.int32(), "block": pa.int64()}
+    tiles = [*(c.split()[0] for c in TILE.split(", ")), "block"]
+
+    def batch_of(ranges: pa.RecordBatch | None, rows: list[dict]) -> pa.RecordBatch:
+        ranges = ranges or pa.record_batch([pa.nulls(len(rows), pa.int64())] * 4, names=["id", "mark", "start", "end"])
+        rows = rows or [{}] * ranges.num_rows
+        columns = [pa.array([r.get(c) for r in rows], kinds.get(c, pa.binary())) for c in tiles]
+        return pa.record_batch([*ranges.columns, *columns], names=[*ranges.schema.names, *tiles])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bucket, size = [], None, 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["bucket"] != bucket or bucket < 0:
+                    if held:
+                        yield batch_of(_find(held), [])
+                    held, bucket, size = [], row["bucket"], 0
+                held.append(row | {"block": size // min(most, BLOCK_BYTES)})
+                size += zstandard.frame_content_size(row["text"])
+                if size > most:
+                    yield batch_of(None, held)
+                    held = []
+        if held:
+            yield batch_of(_find(held), [])
+
+    return run
+
+
+def _strings(sizes: np.ndarray, joined: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Place, tile and bytes of each 50-byte string of some tiles."""
+    nth, tile = _each_string(sizes)
+    at = (np.cumsum(sizes) - sizes)[tile] + nth
+    data = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), LENGTH)[at]
+    ends = np.arange(len(at) + 1, dtype=np.int32) * np.int32(LENGTH)
+    return nth, tile, pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different strings of packed tiles, each with its smallest and largest id."""
     for batch in batches:
         for row in batch.to_pylist():
-            if held and (row["bucket"] != held[0]["bucket"] or row["bucket"] < 0):
-                yield _find(held)
-                held = []
-            held.append(row)
-    if held:
-        yield _find(held)
+            ids, _, _, sizes, _, joined = _read_tiles([row])
+            _, tile, strings = _strings(sizes, joined)
+            own = pa.table({"string": strings, "id": ids[tile]}).group_by("string").aggregate([("id", "min"), ("id", "max")])
+            columns = {"bucket": pa.array([row["bucket"]] * len(own), pa.int32()), "block": pa.array([row["block"]] * len(own), pa.int64()),
+                       "string": own["string"], "least": own["id_min"], "last": own["id_max"]}
+            yield from pa.table(columns).to_batches(max_chunksize=1 << 16)
+
+
+def _find_in_block(tiles: pa.Table, shared: pa.Table) -> pa.Table:
+    """Ranges of a block's tiles; ``shared`` has the smallest id of each string that several texts have."""
+    ids, marks, starts, sizes, _, joined = _read_tiles(tiles.to_pylist())
+    nth, tile, strings = _strings(sizes, joined)
+    known = pc.fill_null(pc.index_in(strings, value_set=shared["string"].combine_chunks()), len(shared)).to_numpy()
+    hit = np.append(shared["least"].to_numpy(), LAST_ID)[known] < ids[tile]
+    return pa.Table.from_batches([_ranges(*_runs(nth[hit], tile[hit], ids, marks, starts))])
+
+
+def _find_across_blocks(tiles: DataFrame) -> DataFrame:
+    """Ranges of the tiles of large buckets, whatever block the earlier text is in."""
+    strings = tiles.repartition("bucket", "block").mapInArrow(
+        _list_strings, "bucket int, block long, string binary, least long, last long")
+    shared = (strings.groupBy("bucket", "string")
+              .agg(F.min("least").alias("least"), F.max("last").alias("last"), F.collect_set("block").alias("blocks"))
+              .filter("least < last").select("bucket", F.explode("blocks").alias("block"), "string", "least"))
+    return tiles.groupBy("bucket", "block").cogroup(shared.groupBy("bucket", "block")).applyInArrow(_find_in_block, RANGE)
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,13 +408,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def without_repeats(docs: DataFrame, work: str) -> DataFrame:
+def without_repeats(docs: DataFrame, work: str, most: int = LARGE_BYTES) -> DataFrame:
     """Size, removed bytes, removed runs and hash of the rest for each row of ``docs`` (doc_id, text).
 
     A byte goes if it lies in a 50-byte string that also starts in a text with a
     smaller doc_id. Rows with the same doc_id don't count against each other,
     and a missing doc_id counts as the largest. Null texts are empty; other
-    columns are ignored.
+    columns are ignored. Buckets with over ``most`` bytes of tiles are compared in blocks.
     """
     ship_package(docs.sparkSession)
     owner = F.coalesce("doc_id", F.lit(LAST_ID)).alias("id")
@@ -347,7 +425,11 @@ def without_repeats(docs: DataFrame, work: str) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tiles = rows.select("id", "mark", "text").mapInArrow(_send(size // BUCKET_BYTES + 1), TILE)
     found = stored(tiles.repartition("bucket").sortWithinPartitions("bucket")
-                   .mapInArrow(_find_all, "id long, mark long, start long, end long"), f"{work}/ranges")
+                   .mapInArrow(_find_all(most), f"{RANGE}, {TILE}, block long"), f"{work}/ranges")
+    large = found.filter("block IS NOT NULL").drop("id", "mark", "start", "end")
+    found = found.filter("block IS NULL").select("id", "mark", "start", "end")
+    if not large.isEmpty():
+        found = found.union(_find_across_blocks(large))
     ranges = found.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     packed = rows.mapInArrow(_compress, "doc_id long, id long, mark long, packed binary")
     return packed.join(ranges, ["id", "mark"], "left").select("doc_id", "packed", "ranges").mapInArrow(
