@@ -36,8 +36,9 @@ def source_targets(rows: DataFrame, weights: tuple[int, ...], share: float, most
     left = share * F.sum("source_size").over(whole) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     level = left / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(before), F.lit(0)))
     leveled = sources.withColumn("level", level)
-    open_level = F.min_by(F.when(F.col("fills_at") > F.col("level"), F.col("level")),
-                          F.when(F.col("fills_at") > F.col("level"), F.col("fills_at"))).over(whole)
+    is_open = F.col("fills_at") > F.col("level")  # the first open source in the window's order has the right level
+    open_level = F.min_by(F.when(is_open, F.col("level")),
+                          F.when(is_open, F.struct("fills_at", "no_source", "name"))).over(whole)
     return leveled.withColumn("open_level", open_level).select(
         "no_source", "name", "source_size",
         F.least("cap", F.coalesce(F.col("open_level") * F.col("weight"), "cap")).alias("target"))
