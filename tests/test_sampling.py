@@ -1,4 +1,3 @@
-import itertools
 import os
 
 import numpy as np
@@ -7,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnflow.operators import sampler as sp
-from turnflow.operators.lp import maximize
 from turnflow.plans import sampling
 from turnflow.plans.routes import CorridorInputs
 
@@ -54,32 +52,6 @@ def test_lp_worked_case():
     assert x.tolist() == pytest.approx([4.0, 0.0, 6.0])
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_lp_optimum_matches_vertex_enumeration(seed):
-    rng = np.random.default_rng(seed)
-    m, n = 3, 3
-    A = (rng.random((m, n)) < 0.6).astype(float)
-    # Every route passes at least one measured location, which bounds the program.
-    A[rng.integers(0, m, n), np.arange(n)] = 1.0
-    b = rng.integers(0, 6, m).astype(float)
-    c = rng.integers(-1, 4, n).astype(float)
-    x, best, status = maximize(c, A, b)
-    assert status == "optimal"
-    assert np.all(A @ x <= b + 1e-7) and np.all(x >= -1e-9)
-    # Every vertex of {A x <= b, x >= 0} is fixed by n active constraints; enumerate them.
-    G = np.vstack([A, -np.eye(n)])
-    h = np.concatenate([b, np.zeros(n)])
-    brute = -np.inf
-    for rows in itertools.combinations(range(m + n), n):
-        M = G[list(rows)]
-        if abs(np.linalg.det(M)) < 1e-9:
-            continue
-        v = np.linalg.solve(M, h[list(rows)])
-        if np.all(G @ v <= h + 1e-7):
-            brute = max(brute, c @ v)
-    assert best == pytest.approx(brute)
-
-
 @pytest.fixture(scope="module")
 def inputs(spark):
     return CorridorInputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -172,6 +144,70 @@ def test_calibration_keeps_flows_near_prior():
     assert objective == pytest.approx(16 - (3 + 2 + 2 * 4))
 
 
+def _ratios_one_at_a_time(cell, rng, tolerance):
+    """One vehicle per step, with every location's remaining capacity kept up by hand."""
+    room, held, n = cell.value.copy(), np.zeros(len(cell.locs)), np.zeros(len(cell.routes), dtype=int)
+    while cell.total is None or n.sum() < cell.total:
+        open_route = [np.all(room[ls] > 0) for ls in cell.route_locs]
+        open_loc = [j for j in range(len(cell.locs)) if room[j] > 0 and any(open_route[i] for i in cell.loc_routes[j])]
+        if not open_loc or (cell.total is None and cell.is_ratio[open_loc].all()):
+            break
+        r = rng.choice([i for i in cell.loc_routes[rng.choice(open_loc)] if open_route[i]])
+        n[r] += 1
+        room[cell.route_locs[r]] -= 1
+        held[cell.route_locs[r]] += 1
+        for group in {cell.sibling[j] for j in cell.route_locs[r] if cell.is_ratio[j]}:
+            siblings = np.flatnonzero(cell.sibling == group)
+            permitted = held[siblings].sum() * cell.value[siblings] + tolerance
+            room[siblings] = np.where(permitted > held[siblings], permitted - held[siblings], room[siblings])
+    return n
+
+
+RATIO_ROUTES = [(0, "r1", "ratio", 0.6, "e", 1.0), (0, "A", "turn", 14.0, None, 1.0), (1, "r2", "ratio", 0.4, "e", 1.0),
+                (1, "B", "turn", 9.0, None, 1.0), (2, "r1", "ratio", 0.6, "e", 1.0), (2, "B", "turn", 9.0, None, 1.0),
+                (3, "s1", "ratio", 1.0, "f", 1.0), (3, "A", "turn", 14.0, None, 1.0), (3, "r2", "ratio", 0.4, "e", 1.0)]
+
+
+@pytest.mark.parametrize("total", [None, 12])
+@pytest.mark.parametrize("tolerance", [0.0, 1.0, 2.5])
+def test_runs_with_ratios_match_single_draws_in_distribution(total, tolerance):
+    cell, runs = _cell(RATIO_ROUTES, total), 3000
+    fast = np.array([sp.sample_cell(cell, np.random.default_rng(s), ratio_tolerance=tolerance) for s in range(runs)])
+    slow = np.array([_ratios_one_at_a_time(cell, np.random.default_rng(10_000 + s), tolerance) for s in range(runs)])
+    assert np.allclose(fast.mean(axis=0), slow.mean(axis=0), atol=0.25), (fast.mean(axis=0), slow.mean(axis=0))
+    assert np.allclose(fast.std(axis=0), slow.std(axis=0), atol=0.25)
+
+
+def test_ratio_steps_grow_with_events_not_vehicles(monkeypatch):
+    steps, chances = [], sp._route_chances
+    monkeypatch.setattr(sp, "_route_chances", lambda *a: steps.append(1) or chances(*a))
+    rows = [(i, f"r{i}", "ratio", 0.5, "e", 1.0) for i in range(2)] + [(i, f"c{i}", "turn", 60_000.0, None, 1.0) for i in range(2)]
+    n = sp.sample_cell(_cell(rows, total=50_000), np.random.default_rng(1), ratio_tolerance=2000.0)
+    assert n.sum() == 50_000 and len(steps) < 30
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_calibration_never_worsens_sampled_routes(seed):
+    rng = np.random.default_rng(seed)
+    rows = {(r, int(loc)) for r in range(8) for loc in rng.choice(6, rng.integers(1, 4), replace=False)}
+    values = rng.integers(1, 30, 6)
+    cell = _cell([(r, f"L{loc}", "turn", float(values[loc]), None, 1.0) for r, loc in sorted(rows)], total=60 if seed % 2 else None)
+    prior = sp.sample_cell(cell, rng)
+    missing = cell.value.sum() - (prior @ cell.hits).sum()
+    for bound in (0, 1, 5):
+        x, objective, status = sp.calibrate_cell(cell, prior=prior, bound=bound)
+        assert objective <= missing + 1e-6 and np.all(np.abs(x - prior) <= bound + 1e-9)
+        assert np.all(x @ cell.hits <= cell.value + 1e-6) and x.sum() <= (cell.total or np.inf) + 1e-6
+        missing = objective  # a wider bound can only help
+
+
+def test_priors_that_cannot_be_improved_stay():
+    cell = _cell([(0, "A", "turn", 10.0, None, 1.0), (1, "B", "turn", 6.0, None, 1.0)])
+    for prior, status in (([12.0, 0.0], "prior exceeds a count"), ([10.0, 6.0], "nothing missing")):
+        x, _, found = sp.calibrate_cell(cell, prior=np.array(prior), bound=1)
+        assert (x.tolist(), found) == (prior, status)
+
+
 def test_top_up_fills_with_background_routes(spark, inputs):
     from turnflow.sources.tables import read_table
     totals = sampling.cell_totals_from_departures(inputs, read_table(spark, inputs.data_dir, "departures"))

@@ -1,11 +1,11 @@
-"""A dense simplex for the small per-interval calibration programs.
+"""A sparse simplex with bounded variables for the per-interval calibration programs.
 
-Each grid cell is its own linear program: maximise c.x subject to A x <= b,
-x >= 0 with b >= 0 (route flows against measured counts). The origin is
-feasible, so no first phase is needed. Bland's rule avoids cycling on the
-degenerate programs that zero counts produce. Programs have one row per
-measured location and one column per route of one cell, so they are small;
-Spark runs thousands of them in parallel, one per cell.
+Each grid cell is its own linear program: route flows within their bounds, against
+the vehicles that the measured locations still have room for. The search starts at
+any flows that keep the bounds and the counts, such as sampled ones, and only ever
+improves on them. Which route passes which location is kept as pairs; only the
+inverse of the basis, as wide as the cell has locations, is a full matrix. Spark
+runs thousands of these programs in parallel, one per cell.
 """
 
 from __future__ import annotations
@@ -13,36 +13,63 @@ from __future__ import annotations
 import numpy as np
 
 EPS = 1e-9
+#: Steps after which the inverse of the basis is computed anew, so that errors do not add up.
+REFRESH = 64
 
 
-def maximize(c: np.ndarray, A: np.ndarray, b: np.ndarray):
-    """Return (x, optimum, status) for max c.x s.t. A x <= b, x >= 0 (b >= 0)."""
-    m, n = A.shape
-    if np.any(b < -EPS):
-        return np.zeros(n), 0.0, "infeasible start"
-    t = np.zeros((m + 1, n + m + 1))
-    t[:m, :n] = A
-    t[:m, n:n + m] = np.eye(m)
-    t[:m, -1] = np.maximum(b, 0.0)
-    t[m, :n] = -c
-    basis = np.arange(n, n + m)
+def maximize(gain: np.ndarray, route: np.ndarray, place: np.ndarray, room: np.ndarray,
+             low: np.ndarray, high: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Flows x with the highest ``gain`` @ x, where low <= x <= high and no place exceeds its ``room``.
+
+    ``route`` and ``place`` are the pairs of a route and a place that it passes, each
+    once. ``start`` has to keep all limits. Every route needs a place or a finite
+    upper bound. A step moves one flow that raises the gain until it, or a flow or
+    place that depends on it, meets a limit.
+    """
+    n, m = len(gain), len(room)
+    columns = np.split(place[np.argsort(route, kind="stable")], np.cumsum(np.bincount(route, minlength=n))[:-1])
+    # Behind the flows stand the rooms left at the places; at first these are the basis.
+    x = np.concatenate([start, room - np.bincount(place, start[route], m)])
+    low, high = np.concatenate([low, np.zeros(m)]), np.concatenate([high, np.full(m, np.inf)])
+    worth = np.concatenate([gain, np.zeros(m)])
+    basis, inverse, in_basis = np.arange(n, n + m), np.eye(m), np.arange(n + m) >= n
+    steps, stuck = 0, False
     while True:
-        entering = np.flatnonzero(t[m, :-1] < -EPS)
-        if entering.size == 0:
-            break
-        j = entering[0]
-        col = t[:m, j]
-        rows = np.flatnonzero(col > EPS)
-        if rows.size == 0:
-            return np.zeros(n), float("inf"), "unbounded"
-        ratios = t[rows, -1] / col[rows]
-        best = ratios.min()
-        tied = rows[np.abs(ratios - best) <= EPS * max(1.0, abs(best))]
-        i = tied[np.argmin(basis[tied])]
-        t[i] /= t[i, j]
-        others = np.arange(m + 1) != i
-        t[others] -= np.outer(t[others, j], t[i])
-        basis[i] = j
-    x = np.zeros(n + m)
-    x[basis] = t[:m, -1]
-    return x[:n], float(t[m, -1]), "optimal"
+        price = worth[basis] @ inverse
+        better = worth - np.concatenate([np.bincount(route, price[place], n), price])
+        ways = np.where(in_basis, False, ((better > EPS) & (x < high - EPS)) | ((better < -EPS) & (x > low + EPS)))
+        if not ways.any():
+            return x[:n]
+        # The steepest way is fast; the first one, taken after a step of length 0, never goes in circles.
+        enters = int(np.argmax(ways)) if stuck else int(np.argmax(np.where(ways, np.abs(better), 0)))
+        column = inverse[:, columns[enters]].sum(axis=1) if enters < n else inverse[:, enters - n]
+        up = better[enters] > 0
+        slope = column if up else -column
+        value, falls, rises = x[basis], slope > EPS, slope < -EPS
+        reach = np.full(m, np.inf)
+        reach[falls] = (value - low[basis])[falls] / slope[falls]
+        reach[rises] = (high[basis] - value)[rises] / -slope[rises]
+        reach = np.maximum(reach, 0)
+        own = high[enters] - x[enters] if up else x[enters] - low[enters]
+        length = min(own, reach.min(initial=np.inf))
+        if not np.isfinite(length):
+            raise ValueError("a route without a limit")
+        x[basis] -= length * slope
+        x[enters] += length if up else -length
+        stuck = length <= EPS
+        if own <= length:
+            continue
+        tied = np.flatnonzero(reach <= length + EPS)
+        leaves = tied[np.argmin(basis[tied])]
+        x[basis[leaves]] = low[basis[leaves]] if falls[leaves] else high[basis[leaves]]
+        in_basis[[basis[leaves], enters]] = False, True
+        basis[leaves], steps = enters, steps + 1
+        if steps % REFRESH:
+            inverse[leaves] /= column[leaves]
+            others = np.arange(m) != leaves
+            inverse[others] -= np.outer(column[others], inverse[leaves])
+        else:
+            matrix = np.zeros((m, m))
+            for k, b in enumerate(basis.tolist()):
+                matrix[columns[b] if b < n else b - n, k] = 1
+            inverse = np.linalg.inv(matrix)
