@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnflow.functions import geh
+from turnflow.operators.routes import location_bits
 
 CELL = ["corridor_id", "begin"]
 LOCATION = ["corridor_id", "kind", "path"]
 
 
 def assigned_through(locations: DataFrame, inc: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Per cell location, the vehicles of the cell's assignment whose routes pass it."""
-    passed = (locations.select(*CELL, "kind", "path").join(inc, LOCATION)
-              .join(assignment.select(*CELL, "route_idx", "n"), [*CELL, "route_idx"])
-              .groupBy(*CELL, "kind", "path").agg(F.sum("n").alias("assigned")))
-    return (locations.join(passed, [*CELL, "kind", "path"], "left")
-            .withColumn("assigned", F.coalesce("assigned", F.lit(0).cast("long"))))
+    """Per cell location, the vehicles of the cell's assignment whose routes pass it.
+
+    A cell's locations and its used routes, with the bitmaps of the locations they
+    pass, meet as one row each; the sums are then made inside that row.
+    """
+    numbers, bits = location_bits(inc)
+    places = (locations.join(numbers, LOCATION, "left").groupBy(*CELL)
+              .agg(F.collect_list(F.struct("bit", F.struct(*locations.columns).alias("row"))).alias("places")))
+    used = (assignment.join(bits, ["corridor_id", "route_idx"]).groupBy(*CELL)
+            .agg(F.collect_list(F.struct("n", "bits")).alias("used")))
+    passing = F.expr("""transform(places, p -> struct(p.row as row, aggregate(coalesce(used, array()), 0L, (sum, u) ->
+                        sum + if(p.bit is not null and getbit(u.bits[p.bit div 64], p.bit % 64) = 1, u.n, 0L)) as assigned))""")
+    return places.join(used, CELL, "left").select(F.inline(passing)).select("row.*", "assigned")
 
 
 def assigned_counts(targets: DataFrame, inc: DataFrame, assignment: DataFrame) -> DataFrame:

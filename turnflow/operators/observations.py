@@ -8,7 +8,7 @@ under two kinds stays two locations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnflow.functions import edge_list, to_seconds
@@ -95,25 +95,30 @@ def all_observations(intervals: DataFrame) -> DataFrame:
     return t.unionByName(e).unionByName(o)
 
 
-def grid_spec(intervals: DataFrame, width: float | None = None) -> DataFrame:
-    """Per corridor: grid_begin (smallest begin), grid_end (largest end), step
-    (``width``, or else the shortest interval) and the number of cells. A step
-    that is not positive is an error."""
+def grid_spec(intervals: DataFrame, width: float | None = None, begin: float | None = None,
+              end: float | None = None) -> DataFrame:
+    """Per corridor: grid_begin (``begin``, or else the smallest begin), grid_end
+    (``end``, or else the largest end), step (``width``, or else the shortest
+    interval) and the number of cells. A step that is not positive is an
+    error; a corridor whose grid ends before it begins has no cells."""
     t = _timed(intervals)
     spec = (t.groupBy("corridor_id")
-            .agg(F.min("begin").alias("grid_begin"), F.max("end").alias("grid_end"),
+            .agg(F.min("begin").alias("grid_begin") if begin is None else F.lit(float(begin)).alias("grid_begin"),
+                 F.max("end").alias("grid_end") if end is None else F.lit(float(end)).alias("grid_end"),
                  (F.min(F.col("end") - F.col("begin")) if width is None else F.lit(float(width))).alias("step")))
     step = F.when(F.col("step") > 0, F.col("step")).otherwise(
         F.raise_error(F.concat(F.lit("interval grid of corridor "), F.col("corridor_id"),
                                F.lit(" has no positive step"))).cast("double"))
     return (spec.withColumn("step", step)
-            .withColumn("n_cells", F.ceil((F.col("grid_end") - F.col("grid_begin")) / F.col("step"))))
+            .withColumn("n_cells", F.greatest(F.lit(0), F.ceil((F.col("grid_end") - F.col("grid_begin")) / F.col("step")))))
 
 
-def interval_grid(intervals: DataFrame, width: float | None = None) -> DataFrame:
+def interval_grid(intervals: DataFrame, width: float | None = None, begin: float | None = None,
+                  end: float | None = None) -> DataFrame:
     """Cells [grid_begin + k step, grid_begin + (k + 1) step) while the cell's begin
     is below grid_end; the last cell is not clipped."""
-    return (grid_spec(intervals, width)
+    return (grid_spec(intervals, width, begin, end)
+            .filter("n_cells > 0")
             .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_cells") - 1)))
             .select("corridor_id",
                     (F.col("grid_begin") + F.col("k") * F.col("step")).alias("begin"),
@@ -130,7 +135,7 @@ def rebin(observations: DataFrame, spec: DataFrame) -> DataFrame:
     Ratios ignore time: their sums over the whole range go to every cell.
     """
     cnt = observations.filter(F.col("kind") != "ratio").filter(F.col("end") > F.col("begin"))
-    g = spec.select("corridor_id", "grid_begin", "step", "n_cells")
+    g = spec.filter("n_cells > 0").select("corridor_id", "grid_begin", "step", "n_cells")
     first = F.greatest(F.lit(0).cast("long"),
                        F.floor((F.col("begin") - F.col("grid_begin")) / F.col("step")))
     last = F.least(F.col("n_cells") - 1,
@@ -157,10 +162,13 @@ def rebin(observations: DataFrame, spec: DataFrame) -> DataFrame:
     return cells.unionByName(ratios)
 
 
-def split_total(targets: DataFrame, total: int) -> DataFrame:
+def split_total(targets: DataFrame, total: int | DataFrame) -> DataFrame:
     """Split ``total`` vehicles over each corridor's cells in proportion to the values
     measured there (ratios included), every share rounded up.
 
+    ``total`` is one number for all corridors or a table (corridor_id, total); a
+    corridor missing from the table gets no rows.
+
     The quotient is a whole-number division and the remainder decides on rounding
     up, so no share is off by a rounded quotient. Values count to six decimals.
     Corridors whose values sum to 0 get no rows.
@@ -168,7 +176,8 @@ def split_total(targets: DataFrame, total: int) -> DataFrame:
     exact = "decimal(27,6)"
     w = targets.groupBy("corridor_id", "begin", "end").agg(F.sum(F.col("value").cast("decimal(17,6)")).cast(exact).alias("w"))
     whole = w.groupBy("corridor_id").agg(F.sum("w").cast(exact).alias("whole")).filter(F.col("whole") > 0)
-    wanted = F.col("w") * F.lit(total).cast("decimal(10,0)")
+    w = w.withColumn("total", F.lit(total)) if isinstance(total, int) else w.join(total.select("corridor_id", "total"), "corridor_id")
+    wanted = F.col("w") * F.col("total").cast("decimal(10,0)")
     return (w.join(whole, "corridor_id").withColumn("wanted", wanted)
             .withColumn("quotient", F.expr("wanted div whole"))
             .select("corridor_id", "begin", "end",
@@ -176,6 +185,26 @@ def split_total(targets: DataFrame, total: int) -> DataFrame:
                      .cast("long")).alias("share")))
 
 
+def cell_totals(targets: DataFrame, grid: DataFrame, total: int | list[int] | DataFrame) -> DataFrame:
+    """Vehicle totals of the grid's cells: corridor_id, begin, total.
+
+    One number, or a table (corridor_id, total), is split over the cells of each
+    corridor in proportion to what was measured. A list has one total for each cell
+    in time order, the same for every corridor, and it is an error if a corridor has
+    another number of cells. A table (corridor_id, begin, total) is used as given.
+    """
+    if isinstance(total, list):
+        cells = Window.partitionBy("corridor_id")
+        nth, n = F.row_number().over(cells.orderBy("begin")), F.count("*").over(cells)
+        wrong = F.concat(F.lit(f"{len(total)} vehicle totals are given, but corridor "), F.col("corridor_id"), F.lit(" has "), n.cast("string"), F.lit(" cells"))
+        values = F.array(*(F.lit(t).cast("long") for t in total))
+        return grid.select("corridor_id", "begin", F.when(n == len(total), F.get(values, nth - 1))
+                           .otherwise(F.raise_error(wrong).cast("long")).alias("total"))
+    if isinstance(total, DataFrame) and "begin" in total.columns:
+        return total.select("corridor_id", F.col("begin").cast("double").alias("begin"), F.col("total").cast("long").alias("total"))
+    return split_total(targets, total).select("corridor_id", "begin", F.col("share").alias("total"))
+
+
 def zone_edges(zones: DataFrame) -> DataFrame:
     """Zone memberships: ``edges`` are origins and destinations, ``sources``
     origins, ``sinks`` destinations; one row per distinct (zone_id, role, edge)."""

@@ -1,15 +1,15 @@
 """Route catalog and route-location matching.
 
 Matching never compares every route with every location. Each matcher is an
-equi-join on an edge (the location's first edge, a route's first or last
-edge, or a zone membership edge); only the few candidate pairs that share
-that edge are then checked further with array expressions. Locations are
+equi-join on edges (the location's first two, a route's first or last, or
+those of a zone); only longer paths are then checked further with array
+expressions. Locations are
 matched once per corridor, not once per interval.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnflow.functions import edge_list
@@ -53,23 +53,27 @@ def match_paths(routes: DataFrame, locations: DataFrame, max_gap: int = 0) -> Da
     A route passes a path when the path's first edge occurs in it and, from the
     first occurrence i, every next path edge has a first occurrence j with
     i <= j <= i + max_gap + 1 (then i = j); there is no backtracking, so
-    (b, b) is passed by a single b. Candidates come from an equi-join on the
-    distinct edges of each route.
+    (b, b) is passed by a single b. Routes are indexed by each distinct edge
+    together with the edges that may follow it, so paths join on their first
+    two edges at once; only longer ones are then checked further.
     """
-    first_pos = (routes.select("corridor_id", "route_idx", "edges",
-                               F.explode(F.array_distinct("edges")).alias("edge"))
-                 .withColumn("i0", F.array_position("edges", F.col("edge"))))
-    cand = locations.join(first_pos, (locations.corridor_id == first_pos.corridor_id)
-                          & (F.col("path")[0] == first_pos.edge))
     span = max_gap + 2
+    first = (routes.select("corridor_id", "route_idx", "edges", F.explode(F.array_distinct("edges")).alias("edge"))
+             .withColumn("at", F.array_position("edges", F.col("edge"))))
+    near = F.slice(F.col("edges"), F.col("at").cast("int"), span)
+    pairs = (first.withColumn("next_edge", F.explode(F.array_distinct(near)))
+             .withColumn("at", F.col("at") + F.array_position(near, F.col("next_edge")) - 1))
 
-    def step(acc, p):
-        k = F.array_position(F.slice(F.col("edges"), acc.cast("int"), span), p)
-        return F.when(acc <= 0, acc).when(k == 0, F.lit(-1).cast("long")).otherwise(acc + k - 1)
+    def step(at, edge):
+        k = F.array_position(F.slice(F.col("edges"), at.cast("int"), span), edge)
+        return F.when(at <= 0, at).when(k == 0, F.lit(-1).cast("long")).otherwise(at + k - 1)
 
-    tail = F.slice("path", 2, F.greatest(F.size("path") - 1, F.lit(0)))
-    return (cand.filter(F.aggregate(tail, F.col("i0").cast("long"), step) > 0)
-            .select(locations.corridor_id, "kind", "path", "route_idx"))
+    paths = locations.select(*LOCATION, F.get("path", F.lit(0)).alias("edge"), F.get("path", F.lit(1)).alias("next_edge"))
+    single = paths.filter(F.size("path") == 1).join(first, ["corridor_id", "edge"])
+    longer = paths.filter(F.size("path") > 1).join(pairs, ["corridor_id", "edge", "next_edge"])
+    rest = F.slice("path", 3, F.greatest(F.size("path") - 2, F.lit(0)))
+    columns = [*LOCATION, "route_idx"]
+    return single.select(columns).unionByName(longer.filter(F.aggregate(rest, F.col("at"), step) > 0).select(columns))
 
 
 def match_endpoints(routes: DataFrame, locations: DataFrame) -> DataFrame:
@@ -125,14 +129,43 @@ def cell_passes(targets: DataFrame, inc: DataFrame) -> DataFrame:
     return targets.join(inc, LOCATION)
 
 
+def location_bits(inc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbers of each corridor's passed locations (``bit``, from 0), and for each route
+    the ``bits`` of the locations that it passes, 64 to a number."""
+    order = Window.partitionBy("corridor_id").orderBy("kind", "path")
+    numbers = inc.select(*LOCATION).distinct().withColumn("bit", F.row_number().over(order) - 1)
+    bits = (inc.join(numbers, LOCATION).groupBy("corridor_id", "route_idx")
+            .agg(F.collect_list("bit").alias("passed"))
+            .withColumn("n_words", F.expr("max(array_max(passed)) over (partition by corridor_id) div 64 + 1"))
+            .select("corridor_id", "route_idx", _bits("passed").alias("bits")))
+    return numbers, bits
+
+
+def _bits(numbers: str) -> Column:
+    return F.expr(f"""transform(sequence(0, int(n_words) - 1), w -> aggregate(filter({numbers}, b -> b div 64 = w), 0L,
+                                (word, b) -> word | shiftleft(1L, b % 64)))""")
+
+
 def eligible_routes(targets: DataFrame, inc: DataFrame, min_count: int = 1) -> DataFrame:
     """Per cell, routes passing at least ``min_count`` of the cell's locations and
-    none whose value there is <= 0 (a zero count means the road is closed)."""
-    return (cell_passes(targets, inc)
-            .groupBy("corridor_id", "begin", "route_idx")
-            .agg(F.count(F.lit(1)).alias("n_passed"), F.min("value").alias("_min"))
-            .filter((F.col("n_passed") >= min_count) & (F.col("_min") > 0))
-            .select("corridor_id", "begin", "route_idx", "n_passed"))
+    none whose value there is <= 0 (a zero count means the road is closed).
+
+    A cell's locations become two bitmaps, those it has and those that are closed.
+    Both are compared with the bitmaps of the corridor's routes, so a cell is one
+    row and not one for each location and route.
+    """
+    numbers, bits = location_bits(inc)
+    routes = bits.groupBy("corridor_id").agg(F.collect_list(F.struct("route_idx", "bits")).alias("routes"),
+                                             F.max(F.size("bits")).alias("n_words"))
+    cells = (targets.join(numbers, LOCATION).groupBy("corridor_id", "begin")
+             .agg(F.collect_list("bit").alias("has"), F.collect_list(F.when(F.col("value") <= 0, F.col("bit"))).alias("shut"))
+             .join(routes, "corridor_id")
+             .select("corridor_id", "begin", "routes", _bits("has").alias("has"), _bits("shut").alias("shut")))
+    common = "aggregate(zip_with(r.bits, {}, (a, b) -> bit_count(a & b)), 0L, (n, k) -> n + k)"
+    passed = F.expr(f"""filter(transform(filter(routes, r -> {common.format('shut')} = 0),
+                                         r -> struct(r.route_idx as route_idx, {common.format('has')} as n_passed)),
+                               r -> r.n_passed >= {max(int(min_count), 1)})""")
+    return cells.select("corridor_id", "begin", F.inline(passed))
 
 
 def restrict_to_od(eligible: DataFrame, targets: DataFrame, inc: DataFrame,

@@ -23,18 +23,20 @@ class CorridorInputs:
     so every branch reads them instead of re-deriving them from the files;
     Spark's cache manager shares the entries between jobs over the same
     input, and lost blocks are recomputed from lineage. ``width`` sets the
-    length of the grid's cells in seconds, by default the shortest interval.
+    length of the grid's cells in seconds, by default the shortest interval;
+    ``begin`` and ``end`` set where the grid begins and ends.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, width: float | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, width: float | None = None,
+                 begin: float | None = None, end: float | None = None):
         self.spark, self.data_dir = spark, data_dir
         ship_package(spark)
         keep = StorageLevel.MEMORY_AND_DISK
         iv = read_table(spark, data_dir, "count_intervals")
         self.intervals = iv
         self.observations = ob.all_observations(iv).persist(keep)
-        self.spec = ob.grid_spec(iv, width).persist(keep)
-        self.grid = ob.interval_grid(iv, width).persist(keep)
+        self.spec = ob.grid_spec(iv, width, begin, end).persist(keep)
+        self.grid = ob.interval_grid(iv, width, begin, end).persist(keep)
         self.targets = ob.rebin(self.observations, self.spec).persist(keep)
         self.routes = rt.route_catalog(read_table(spark, data_dir, "route_candidates")).persist(keep)
         self.zone_members = ob.zone_edges(read_table(spark, data_dir, "zones")).persist(keep)

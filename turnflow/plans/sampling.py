@@ -40,8 +40,10 @@ def _eligible_counts(c: CorridorInputs) -> DataFrame:
     return c._eligible_counts
 
 
-def _problem(c: CorridorInputs, totals: DataFrame | None = None, with_ratios: bool = False) -> DataFrame:
-    targets = c.targets if with_ratios else _count_targets(c)
+def _problem(c: CorridorInputs, totals: DataFrame | None = None, with_ratios: bool = False,
+             ratio_total: float = 1.0) -> DataFrame:
+    share = F.when(F.col("kind") == "ratio", F.col("value") / ratio_total).otherwise(F.col("value"))
+    targets = c.targets.withColumn("value", share) if with_ratios else _count_targets(c)
     eligible = _eligible_counts(c)
     if with_ratios:
         eligible = rt.restrict_to_od(rt.eligible_routes(c.targets, c.incidence, 1), c.targets,
@@ -49,12 +51,15 @@ def _problem(c: CorridorInputs, totals: DataFrame | None = None, with_ratios: bo
     return sp.sampling_problem(targets, c.incidence, eligible, c.routes, totals)
 
 
-def _cell_totals(c: CorridorInputs, total: int | None) -> DataFrame | None:
-    """A corridor's vehicle total as one total for each of its cells."""
-    return None if total is None else ob.split_total(c.targets, total).withColumnRenamed("share", "total")
+#: One vehicle total for every corridor, one for each cell in time order, or a table of either; see ``cell_totals``.
+Totals = int | list[int] | DataFrame | None
 
 
-def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42, total: int | None = None) -> DataFrame:
+def _cell_totals(c: CorridorInputs, total: Totals) -> DataFrame | None:
+    return None if total is None else ob.cell_totals(c.targets, c.grid, total)
+
+
+def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None) -> DataFrame:
     """Per cell, vehicles drawn onto eligible routes (open location uniformly, then an
     open route through it) until every eligible route meets a used-up count, or until
     the cell's part of the corridor's ``total`` is reached."""
@@ -62,18 +67,18 @@ def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42, to
     return sp.sample_routes(_problem(c, _cell_totals(c, total)), seed)
 
 
-def sample_routes_weighted(spark: SparkSession, data_dir: str, seed: int = 42, total: int | None = None) -> DataFrame:
+def sample_routes_weighted(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None) -> DataFrame:
     """As uniform sampling, each vehicle drawn among open routes by route weight."""
     c = CorridorInputs(spark, data_dir)
     return sp.sample_routes(_problem(c, _cell_totals(c, total)), seed, weighted=True)
 
 
 def sample_routes_with_ratios(spark: SparkSession, data_dir: str, seed: int = 42,
-                              abs_tolerance: float = 1.0, total: int | None = None) -> DataFrame:
+                              abs_tolerance: float = 1.0, total: Totals = None, ratio_total: float = 1.0) -> DataFrame:
     """Sampling that also keeps turn shares near the target ratios: siblings reopen
-    as their group's assigned total grows."""
+    as their group's assigned total grows. Ratios are given as parts of ``ratio_total``."""
     c = CorridorInputs(spark, data_dir)
-    return sp.sample_routes(_problem(c, _cell_totals(c, total), with_ratios=True), seed, ratio_tolerance=abs_tolerance)
+    return sp.sample_routes(_problem(c, _cell_totals(c, total), True, ratio_total), seed, ratio_tolerance=abs_tolerance)
 
 
 def cell_totals_from_departures(c: CorridorInputs, departures: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def _top_up(c: CorridorInputs, sampled: DataFrame, totals: DataFrame, weighted:
 
 def _fill_up(pool: DataFrame, sampled: DataFrame, totals: DataFrame, weighted: bool,
              seed: int) -> tuple[DataFrame, DataFrame]:
-    """Fill each cell's shortfall with routes of its ``pool``, drawn in the cell's own row."""
+    """Fill each cell's shortfall with routes of its ``pool``."""
     have = sampled.groupBy(*CELL).agg(F.sum("n").alias("have"))
     short = (totals.join(have, CELL, "left")
              .withColumn("shortfall", F.col("total") - F.coalesce("have", F.lit(0).cast("long")))
@@ -111,23 +116,7 @@ def _fill_up(pool: DataFrame, sampled: DataFrame, totals: DataFrame, weighted: b
         pool = pool.filter(F.col("weight") > 0)
     pools = (pool.groupBy(*CELL)
              .agg(F.array_sort(F.collect_list(F.struct("route_idx", "weight"))).alias("pool")))
-    cum = F.aggregate("pool", F.array().cast("array<struct<route_idx:int,hi:double>>"),
-                      lambda acc, x: F.concat(acc, F.array(F.struct(
-                          x["route_idx"].alias("route_idx"),
-                          (F.coalesce(F.element_at(acc, -1)["hi"], F.lit(0.0)) + x["weight"]).alias("hi")))))
-    if weighted:
-        pools = pools.select(*CELL, cum.alias("pool"))
-
-    def pick(j):
-        u = uniform_draw(seed, "corridor_id", F.col("begin"), F.lit("top-up"), j)
-        if weighted:
-            return F.filter("pool", lambda x: x["hi"] > u * F.element_at("pool", -1)["hi"])[0]["route_idx"]
-        return F.element_at("pool", (F.floor(u * F.size("pool")) + 1).cast("int"))["route_idx"]
-
-    vehicles = F.sequence(F.lit(1).cast("long"), F.col("shortfall"))
-    extra = (short.join(pools, CELL).select(*CELL, F.explode(F.transform(vehicles, pick)).alias("route_idx"))
-             .groupBy(*CELL, "route_idx").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("source", F.lit("background")))
+    extra = sp.draw_from_pools(short.join(pools, CELL), weighted, seed).withColumn("source", F.lit("background"))
     unmet = (short.join(pools, CELL, "left_anti")
              .select(*CELL, "total", "shortfall", F.lit("no background route").alias("problem")))
     return sampled.withColumn("source", F.lit("sampled")).unionByName(extra), unmet
@@ -151,7 +140,7 @@ def top_up_shortfall(spark: SparkSession, data_dir: str, weighted: bool = False,
 
 
 def _calibrate_cells(c: CorridorInputs, penalty: float, priors: DataFrame | None = None,
-                     bound: int | None = None, total: int | None = None) -> DataFrame:
+                     bound: int | None = None, total: Totals = None, sample_seed: int | None = None) -> DataFrame:
     """Calibrate every cell with measured counts.
 
     The program holds only locations that some eligible route passes; each
@@ -161,23 +150,28 @@ def _calibrate_cells(c: CorridorInputs, penalty: float, priors: DataFrame | None
     """
     totals = _count_targets(c).groupBy(*CELL).agg(F.sum("value").alias("cell_total"))
     problem = _problem(c, _cell_totals(c, total)).join(totals, CELL)
-    solved = sp.calibrate(problem, penalty, priors=priors, bound=bound)
+    solved = sp.calibrate(problem, penalty, priors=priors, bound=bound, sample_seed=sample_seed)
     empty = (totals.join(problem.select(*CELL).distinct(), CELL, "left_anti")
              .select(*CELL, F.lit(None).cast("int").alias("route_idx"), F.lit(None).cast("double").alias("x"),
                      F.col("cell_total").alias("objective"), F.lit("no eligible route").alias("status")))
     return solved.unionByName(empty)
 
 
-def calibrate_counts(spark: SparkSession, data_dir: str, penalty: float = 0.0, total: int | None = None) -> DataFrame:
+def calibrate_counts(spark: SparkSession, data_dir: str, penalty: float = 0.0, total: Totals = None) -> DataFrame:
     """Per cell, route flows solving the count-fitting linear program (full calibration)."""
     return _calibrate_cells(CorridorInputs(spark, data_dir), penalty, total=total).drop("status")
 
 
-def calibrated_demand_run(spark: SparkSession, data_dir: str, width: float = 3600.0, total: int | None = None,
-                          seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Measured counts as whole vehicles: calibrate each cell of a ``width``-second grid,
-    round every flow at random (up with the probability of its fraction) and write
-    one demand document per corridor.
+def calibrated_demand_run(spark: SparkSession, data_dir: str, width: float = 3600.0, total: Totals = None,
+                          seed: int = 42, out_dir: str | None = None, bound: int | None = None,
+                          begin: float | None = None, end: float | None = None) -> DataFrame:
+    """Measured counts as whole vehicles: calibrate each cell of a ``width``-second grid
+    from ``begin`` to ``end``, round every flow at random (up with the probability of
+    its fraction) and write one demand document per corridor.
+
+    With a ``bound`` the calibration starts from randomly sampled routes and keeps
+    each flow within that many vehicles of them; ``min_deficit`` is then the smallest
+    deficit within these bounds. ``total`` limits the vehicles.
 
     Gives one row per cell with a count: what was measured, the smallest deficit that
     the routes can reach, the solved flow, how many routes had a fractional flow, and
@@ -185,12 +179,12 @@ def calibrated_demand_run(spark: SparkSession, data_dir: str, width: float = 360
     folder of this job under the checkpoint folder.
     """
     out_dir = out_dir or output_folder(spark, "calibrated_demand_run")
-    c = CorridorInputs(spark, data_dir, width)
+    c = CorridorInputs(spark, data_dir, width, begin, end)
     nearest = F.round("x")
     whole = F.abs(F.col("x") - nearest) <= 1e-6
     draw = uniform_draw(seed, "corridor_id", F.col("begin"), F.lit("round"), "route_idx")
     flows = stored_rows(
-        _calibrate_cells(c, 0.0, total=total).select(
+        _calibrate_cells(c, 0.0, bound=bound, total=total, sample_seed=None if bound is None else seed).select(
             *CELL, "route_idx", "x", "objective", (~whole).alias("fractional"),
             F.when(whole, nearest.cast("long")).otherwise(stochastic_round("x", draw)).alias("n")), f"{out_dir}/flows")
     trips = dm.generate_trips(flows.filter("n > 0").join(c.grid, CELL), c.routes, c.grid, seed=seed)
@@ -213,13 +207,14 @@ def calibrate_input_routes(spark: SparkSession, data_dir: str, bound: int = 1, p
 
 
 def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, ratio_tolerance: float = 1.0,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, flow_style: str | None = None) -> DataFrame:
     """A full sampler run per corridor: sample against all measured inputs, turn ratios
     included, with the demand file's vehicles as cell totals, top up from background
-    routes, turn the assignment into trips, and score it.
+    routes, turn the assignment into trips, and score it. With a ``flow_style``
+    (number, probability or poisson) it becomes flows instead.
 
-    Returns the per-cell fit summary. The trip and mismatch documents go to ``trips``
-    and ``mismatch`` below ``out_dir``, by default a new folder of this job under the
+    Returns the per-cell fit summary. The documents go to ``trips`` or ``flows``, and to
+    ``mismatch``, below ``out_dir``, by default a new folder of this job under the
     checkpoint folder.
     """
     out_dir = out_dir or output_folder(spark, "route_sampling_run")
@@ -231,8 +226,11 @@ def route_sampling_run(spark: SparkSession, data_dir: str, seed: int = 42, ratio
                              f"{out_dir}/assignment")
     assigned = fit.assigned_counts(c.targets, c.incidence, assignment)
     rf = fit.ratio_fit(c.targets, c.incidence, assignment)
-    trips = dm.generate_trips(assignment, c.routes, c.grid, seed=seed)
-    xml.write_trip_documents(trips, c.routes, f"{out_dir}/trips")
+    if flow_style is None:
+        xml.write_trip_documents(dm.generate_trips(assignment, c.routes, c.grid, seed=seed), c.routes, f"{out_dir}/trips")
+    else:
+        flows = dm.generate_flows(assignment, c.grid, flow_style, "", seed)
+        xml.write_documents(xml.flow_document_lines(flows, c.routes), "corridor_id", ["begin", "k"], f"{out_dir}/flows")
     xml.write_mismatch_documents(fit.mismatch_rows(assigned, rf)[0], f"{out_dir}/mismatch")
     return fit.interval_fit(assignment, c.targets, fit.location_fit(assigned), rf)
 
