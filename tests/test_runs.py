@@ -3,9 +3,13 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from turnflow.operators import observations as ob
+from turnflow.operators import sampler as sp
 from turnflow.operators.observations import split_total
 from turnflow.operators.routes import match_paths
 from turnflow.plans import demand, observations, sampling, volumes
@@ -82,6 +86,53 @@ def test_calibrated_demand_is_whole_vehicles(spark):
     assert vehicles == sum(r.trips for r in cells) > 0
 
 
+def test_calibration_from_sampled_routes(spark):
+    out = tempfile.mkdtemp(prefix="sampled-") + "/run"
+    sampled = {(r.corridor_id, r.begin, r.route_idx): r.n for r in sp.sample_routes(
+        sampling._problem(CorridorInputs(spark, _dir(), 7200.0, 0.0, 14400.0)), 42).collect()}
+    cells = sampling.calibrated_demand_run(spark, _dir(), 7200.0, out_dir=out, bound=2, begin=0.0, end=14400.0).collect()
+    assert {r.begin for r in cells} <= {0.0, 7200.0} and {r.end - r.begin for r in cells} == {7200.0}
+    flows = {(r.corridor_id, r.begin, r.route_idx): r.x for r in spark.read.parquet(f"{out}/flows").collect()}
+    assert sampled and all(abs(flows.get(k, 0.0) - n) <= 2 + 1e-6 for k, n in sampled.items())
+    assert all(x <= sampled.get(k, 0) + 2 + 1e-6 for k, x in flows.items() if k[2] is not None)
+    free = sampling.calibrated_demand_run(spark, _dir(), 7200.0, begin=0.0, end=14400.0).collect()
+    best = {(r.corridor_id, r.begin): r.min_deficit for r in free}
+    assert all(r.min_deficit >= best[r.corridor_id, r.begin] - 1e-6 for r in cells)
+
+
+def test_totals_for_each_cell_or_corridor(spark):
+    c = CorridorInputs(spark, _dir(), 43200.0, 0.0, 86400.0)
+    listed = ob.cell_totals(c.targets, c.grid, [5, 9]).collect()
+    assert {(r.begin, r.total) for r in listed} == {(0.0, 5), (43200.0, 9)}
+    with pytest.raises(Exception, match="3 vehicle totals are given"):
+        ob.cell_totals(c.targets, c.grid, [5, 9, 1]).collect()
+    table = spark.createDataFrame([("hub", 7)], "corridor_id string, total long")
+    split = ob.cell_totals(c.targets, c.grid, table).collect()
+    assert {r.corridor_id for r in split} == {"hub"} and 7 <= sum(r.total for r in split) <= 8
+    given = spark.createDataFrame([("hub", 0.0, 3)], "corridor_id string, begin double, total long")
+    cells = sampling.calibrated_demand_run(spark, _dir(), 43200.0, given, begin=0.0, end=86400.0).collect()
+    assert next(r.flow_total for r in cells if (r.corridor_id, r.begin) == ("hub", 0.0)) <= 3 + 1e-6
+
+
+def test_background_draws_follow_the_weights(spark):
+    pool = [(1, 1.0), (5, 3.0), (7, 6.0)]
+    cells = spark.createDataFrame([("c", 900.0 * k, 10_000, pool) for k in range(4)],
+                                  "corridor_id string, begin double, shortfall long, pool array<struct<route_idx:int,weight:double>>")
+    for weighted, shares in ((True, {1: 0.1, 5: 0.3, 7: 0.6}), (False, {1: 1 / 3, 5: 1 / 3, 7: 1 / 3})):
+        drawn = sp.draw_from_pools(cells, weighted)
+        assert {r[0] for r in drawn.groupBy("begin").agg(F.sum("n")).select("sum(n)").collect()} == {10_000}
+        for r in drawn.groupBy("route_idx").agg((F.sum("n") / 40_000).alias("share")).collect():
+            assert abs(r.share - shares[r.route_idx]) < 0.02
+
+
+def test_sampling_run_writes_flows(spark):
+    out = tempfile.mkdtemp(prefix="flows-") + "/run"
+    fit = sampling.route_sampling_run(spark, _dir(), out_dir=out, flow_style="number").agg(F.sum("trips")).first()[0]
+    numbers = (spark.read.text(f"{out}/flows").filter(F.col("value").startswith("<flow"))
+               .select(F.regexp_extract("value", 'number="([0-9]+)"', 1).cast("long").alias("n")))
+    assert fit == numbers.agg(F.sum("n")).first()[0] > 0
+
+
 def test_ratio_demand_keeps_shares(spark):
     out = tempfile.mkdtemp(prefix="ratios-") + "/run"
     rows = sampling.ratio_demand_run(spark, _dir(), total=3000, out_dir=out).collect()
