@@ -62,14 +62,44 @@ def _write(text, name):
 
 def test_routes_xml_merge_like_table(spark):
     rc = files.read_routes_xml(spark, _write(ROUTES, "r.rou.xml"), "c1")
-    rows = {r.edges: r for r in rc.collect()}
-    assert set(rows) == {"x y z", "p q", "w1 w2"}
+    assert [(r.line_no, r.element, r.edges) for r in rc.orderBy("line_no").collect()] == [
+        (1, "route", "x y z"), (2, "route", "x y z"), (3, "route", "p q"), (4, "route", "x y z"), (5, "walk", "w1 w2")]
     cat = {tuple(r.edges): r for r in route_catalog(rc).collect()}
     xyz = cat[("x", "y", "z")]
     assert (xyz.route_id, xyz.weight, xyz.occurrences) == ("c", 3.0, 3)
     assert [s.lane for lst in xyz.stop_lists for s in lst] == ["y_0"]
 
 
+def test_route_documents_keep_order_and_all_attributes(spark):
+    document = """<routes><!-- <route id="no" edges="x"/> -->
+        <route id="a" edges="x  y" probability="0.50">
+          <stop lane="l_0" duration="3" note="a &gt; b &amp; 'c' &#9;t"/><stop parking='1 > 0'></stop></route>
+        <vehicle id="v"><route edges=""/></vehicle><routes2 edges="no"/>
+        <walk edges="null" id=""/><walk id="007 "/>
+        <route
+           id="é😀" edges="e" probability="-1"></route></routes>"""
+    rows = files.read_route_documents(spark, _write(document, "mixed.xml")).orderBy("position").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        (1, "route", "a", "x  y", "0.50", [{"lane": "l_0", "duration": "3", "note": "a > b & 'c' \tt"}, {"parking": "1 > 0"}], None),
+        (2, "route", None, "", None, None, None), (3, "walk", "", "null", None, None, None),
+        (4, "walk", "007 ", None, None, None, "no edges"),
+        (5, "route", "é😀", "e", "-1", None, "probability is not positive")]
+
+
+def test_unset_edge_measures_give_no_rows_or_reports(spark):
+    text = '<data><interval begin="0" end="900"><edge id="e" entered="4"/><edge id="f"/></interval></data>'
+    iv = files.read_intervals_xml(spark, _write(text, "e.xml"), "c1", "edgedata")
+    found, report = ob.edge_observations(iv, ["entered"])
+    assert [(r.kind, r.path, r.value) for r in found.collect()] == [("edge", ["e"], 4.0)]
+    assert [(r.kind, r.path) for r in report.collect()] == [("edge", ["f"])]
+
+
+def test_via_of_several_edges(spark):
+    text = '<data><interval begin="0" end="900"><edgeRelation from="a" via="m  n" to="b" count="2"/></interval></data>'
+    found = ob.turn_observations(files.read_intervals_xml(spark, _write(text, "v.xml"), "c1", "turn"))[0]
+    assert found.first().path == ["a", "m", "n", "b"]
+
+
 def test_interval_xml_observations(spark):
     iv = files.read_intervals_xml(spark, _write(INTERVALS, "t.xml"), "c1", "turn")
     obs, report = ob.turn_observations(iv)
@@ -95,12 +125,17 @@ def test_signals_xml(spark):
 
 
 def test_counts_csv_and_intersections_json(spark):
-    csv = ("data_update_time,intersection_id,entrance_direction,exit_direction,vehicle_count,extra\n"
-           "2024-01-02 03:00:00+00:00,id-1,N,S,4,x\n"
-           "2024-01-02 03:00:00,id-1,N,E,,y\n")
-    rows = files.read_counts_csv(spark, _write(csv, "c.csv")).collect()
-    assert all(r.data_update_time is not None for r in rows)
-    assert rows[0].data_update_time == rows[1].data_update_time
+    csv = ("data_update_time,intersection_id,entrance_direction,exit_direction,vehicle_count,extra,received_at\n"
+           + "".join(f"2024-01-02 {t},id-1,N,S,4,x,2024-01-02 05:00:00\n" for t in
+                     ("03:00:00+00:00", "03:00:00", "03:00:00Z", "03:00:00+00", "04:30:00+0130", "02:00:00.0 -01"))
+           + "2024-01-02,id-1,N,E,,y,\n"
+           "soon,id-1,N,E,3,y,\n2024-01-02 03:00:00,id-1,N,E,many,y,\n2024-01-02 03:00:00,id-1,N\n,id-1,N,E,1,,\n")
+    counts, rejected = files.read_counts_csv(spark, _write(csv, "c.csv"))
+    at = counts.select(F.unix_seconds("data_update_time"), F.unix_seconds("received_at"), "vehicle_count").collect()
+    assert [tuple(r) for r in at] == [(1704164400, 1704171600, 4)] * 6 + [(1704153600, None, None)]
+    assert [(r.row[:5], r.problem) for r in rejected.collect()] == [
+        ("soon,", "unreadable data_update_time"), ("2024-", "unreadable vehicle_count"),
+        ("2024-", "wrong number of fields"), (",id-1", "unreadable data_update_time")]
     js = '{"signalized_intersections": {"S1": {"name": "First and Main", "id": "id-1"}}}'
     sites = files.read_intersections_json(spark, _write(js, "config.json"), "c1").collect()
     assert [(s.code, s.name, s.id) for s in sites] == [("S1", "First and Main", "id-1")]

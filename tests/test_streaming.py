@@ -1,9 +1,11 @@
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from turnflow import schemas
 from turnflow.plans.sqltext import reference_sql
 from turnflow.sources.tables import read_sites, read_turn_counts
 from turnflow.streaming import bins, ingest, merge
@@ -100,3 +102,36 @@ def test_feed_may_be_a_folder_of_part_files(spark, sf001, tmp_path):
              .option("checkpointLocation", f"{tmp_path}/state").start(f"{tmp_path}/out"))
     query.awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == whole.count()
+
+
+def test_reports_read_only_their_dates_of_the_stored_readings(spark, sf001):
+    from turnflow.plans import volumes
+
+    store = tempfile.mkdtemp(prefix="ingest-pruned-")
+    ingest.ingest_turn_counts(spark, sf001, store=store)
+    week = {"start": "2024-01-01 00:00:00-06:00", "end": "2024-01-07 23:59:59-06:00"}
+    jobs = [(volumes.turn_ratios_from_counts, week), (volumes.gap_fill_report, week),
+            (volumes.daily_site_totals, {"start_date": "2024-01-01", "end_date": "2024-01-07"}),
+            (volumes.time_of_day_volumes, {"dates": ["2024-01-02", "2024-01-05"]})]
+    clean = tempfile.mkdtemp(prefix="clean-")
+    for table in ("sites", "day_labels"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{clean}/{table}.parquet")
+    ingest.read_good(spark, store).drop("code", "local_date").write.parquet(f"{clean}/turn_counts.parquet")
+    for job, window in jobs:
+        report = job(spark, sf001, **window, store=store)
+        assert _rows(report) == _rows(job(spark, clean, **window))
+        dates = [part for part in report._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")
+                 if part.startswith("isnotnull(local_date")]
+        assert dates and "2024-01-0" in dates[0].split("]")[0]
+
+
+def test_readings_without_delivery_time_count(spark, tmp_path):
+    from turnflow.plans import volumes
+
+    rows = [(datetime(2025, 3, 4, 15, m), "i", "N", "S", n, None) for m, n in ((0, 5), (15, 10))]
+    spark.createDataFrame(rows, schemas.TURN_COUNTS).write.parquet(f"{tmp_path}/turn_counts.parquet")
+    spark.createDataFrame([("A", "x", "i", "c")], "code string, name string, id string, corridor_id string").write.parquet(
+        f"{tmp_path}/sites.parquet")
+    assert [r.vehicle_count for r in merge.daily_totals_merge(spark, str(tmp_path), store=f"{tmp_path}/store").collect()] == [15]
+    changed = volumes.refresh_changed_scenarios(spark, str(tmp_path), as_of="2025-03-04 15:10:00+00:00").collect()
+    assert [(r.is_new, r.new_readings, r.vehicles_before, r.vehicles_after) for r in changed] == [(False, 1, 5, 15)]

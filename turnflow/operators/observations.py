@@ -36,7 +36,7 @@ def _split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def turn_observations(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn counts (``count`` of turn files) and turn ratios (``probability`` of
-    ratio files). path = [from, via, to], ``via`` left out when null.
+    ratio files). path = [from, the edges of via, to].
 
     Returns (observations, report); the report lists records missing their
     measure and intervals without records.
@@ -46,8 +46,8 @@ def turn_observations(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     rec = (src.select("corridor_id", "file_name", "begin", "end", kind.alias("kind"),
                       F.explode("edge_relations").alias("r"))
            .select("corridor_id", "file_name", "begin", "end", "kind",
-                   F.when(F.col("r.via").isNull(), F.array("r.from_edge", "r.to_edge"))
-                    .otherwise(F.array("r.from_edge", "r.via", "r.to_edge")).alias("path"),
+                   F.concat(F.array("r.from_edge"), F.coalesce(edge_list("r.via"), F.array().cast("array<string>")),
+                            F.array("r.to_edge")).alias("path"),
                    F.when(F.col("kind") == "turn", F.col("r.count"))
                     .otherwise(F.col("r.probability")).alias("_measure")))
     good, missing = _split(rec)
@@ -58,18 +58,18 @@ def turn_observations(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, missing.unionByName(empty)
 
 
-def edge_observations(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
+EDGE_MEASURES = {"entered": "edge", "departed": "depart", "arrived": "arrival"}
+
+
+def edge_observations(intervals: DataFrame, measures=tuple(EDGE_MEASURES)) -> tuple[DataFrame, DataFrame]:
     """Edge counts: up to three observations per edge element, passing (entered,
-    kind edge), starting (departed, kind depart) and ending (arrived, kind arrival)."""
+    kind edge), starting (departed, kind depart) and ending (arrived, kind arrival).
+    A measure left out of ``measures`` gives neither observations nor reports."""
     src = _timed(intervals.filter(F.col("file_kind") == "edgedata"))
-    measures = F.array(
-        F.struct(F.lit("edge").alias("kind"), F.col("e.entered").alias("m")),
-        F.struct(F.lit("depart").alias("kind"), F.col("e.departed").alias("m")),
-        F.struct(F.lit("arrival").alias("kind"), F.col("e.arrived").alias("m")),
-    )
+    records = F.array(*(F.struct(F.lit(EDGE_MEASURES[m]).alias("kind"), F.col(f"e.{m}").alias("m")) for m in measures))
     rec = (src.select("corridor_id", "file_name", "begin", "end", F.explode("edges").alias("e"))
            .select("corridor_id", "file_name", "begin", "end",
-                   F.array("e.edge_id").alias("path"), F.explode(measures).alias("x"))
+                   F.array("e.edge_id").alias("path"), F.explode(records).alias("x"))
            .select("corridor_id", "file_name", "begin", "end", F.col("x.kind").alias("kind"),
                    "path", F.col("x.m").alias("_measure")))
     return _split(rec)
@@ -87,10 +87,10 @@ def od_observations(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(zones.unionByName(edges))
 
 
-def all_observations(intervals: DataFrame) -> DataFrame:
+def all_observations(intervals: DataFrame, edge_measures=tuple(EDGE_MEASURES)) -> DataFrame:
     """The bag union of every observation kind."""
     t, _ = turn_observations(intervals)
-    e, _ = edge_observations(intervals)
+    e, _ = edge_observations(intervals, edge_measures)
     o, _ = od_observations(intervals)
     return t.unionByName(e).unionByName(o)
 

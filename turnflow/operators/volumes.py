@@ -26,6 +26,11 @@ def vehicles(col: str = "vehicle_count") -> Column:
     return F.coalesce(F.col(col), F.lit(0).cast("long"))
 
 
+def delivered() -> Column:
+    """When a reading came in; a feed without delivery times counts as delivered when it was read."""
+    return F.coalesce("received_at", "data_update_time")
+
+
 def with_directions(counts: DataFrame) -> DataFrame:
     """Readings whose entrance and exit are both present (taken as stored)."""
     return counts.filter(F.col("entrance_direction").isNotNull()
@@ -40,7 +45,7 @@ def attach_sites(counts: DataFrame, sites: DataFrame, cols=("code", "name", "cor
     measured size.
     """
     dim = sites.select(F.col("id").alias("intersection_id"), *cols)
-    return counts.join(dim, "intersection_id", "inner")
+    return counts.drop(*cols).join(dim, "intersection_id", "inner")
 
 
 def between_instants(counts: DataFrame, start_us: int | None, end_us: int | None,

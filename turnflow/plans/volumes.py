@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from turnflow.functions import (
     bin_seconds, fractional_hour, interval_label, local_date, local_hour, local_time_micros, utc_date,
 )
 from turnflow.operators.volumes import (
-    BIN_SECONDS, LOCAL_TZ, MOVEMENT, attach_sites, between_instants, gap_fill, gap_runs,
+    BIN_SECONDS, LOCAL_TZ, MOVEMENT, attach_sites, between_instants, delivered, gap_fill, gap_runs,
     movement_edges, observed_bins, scenario_offsets, valid_direction, vehicles, with_directions,
     with_interval_label,
 )
@@ -17,6 +20,7 @@ from turnflow.session import output_folder, stored_rows
 from turnflow.sinks.xml import write_interval_documents
 from turnflow.plans.params import as_date, instant_micros, utc_day_bounds_micros
 from turnflow.sources.tables import read_sites, read_table, read_turn_counts
+from turnflow.streaming.ingest import read_good
 
 DEFAULT_CORRIDOR = "hub"
 DEFAULT_START = "2024-01-01 00:00:00-06:00"
@@ -26,6 +30,19 @@ DEFAULT_SITE = "H1"
 DEFAULT_TOD_DATES = ("2024-06-19", "2024-09-18", "2024-12-25")
 
 
+def _readings_between(spark: SparkSession, data_dir: str, start_us: int, end_us: int, store: str | None) -> DataFrame:
+    """Readings of a time range, from the raw feed or from the good ones that
+    ``ingest_turn_counts`` keeps in ``store``.
+
+    Those are partitioned by local date, and only the dates that the range touches
+    at the sites are read.
+    """
+    if store is None:
+        return between_instants(read_turn_counts(spark, data_dir), start_us, end_us)
+    first, last = (datetime.fromtimestamp(us // 1_000_000, ZoneInfo(LOCAL_TZ)).date() for us in (start_us, end_us))
+    return between_instants(read_good(spark, store).filter(F.col("local_date").between(first, last)), start_us, end_us)
+
+
 def load_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intersection dimension as stored: code (key), name, id, corridor_id."""
     return read_sites(spark, data_dir)
@@ -47,21 +64,21 @@ def citywide_movement_bins(spark: SparkSession, data_dir: str) -> DataFrame:
                     "vehicle_count", "readings"))
 
 
-def _corridor_bins(spark, data_dir, corridor, start, end, tz, keys=MOVEMENT):
+def _corridor_bins(spark, data_dir, corridor, start, end, tz, keys=MOVEMENT, store=None):
     sites = read_sites(spark, data_dir).filter(F.col("corridor_id") == corridor)
-    rows = (between_instants(read_turn_counts(spark, data_dir),
-                             instant_micros(start, tz), instant_micros(end, tz))
+    rows = (_readings_between(spark, data_dir, instant_micros(start, tz), instant_micros(end, tz), store)
             .transform(with_directions)
             .transform(lambda d: attach_sites(d, sites, cols=("code", "corridor_id"))))
     return observed_bins(rows, keys)
 
 
 def corridor_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
-                       start: str = DEFAULT_START, end: str = DEFAULT_END, tz: str = LOCAL_TZ) -> DataFrame:
+                       start: str = DEFAULT_START, end: str = DEFAULT_END, tz: str = LOCAL_TZ,
+                       store: str | None = None) -> DataFrame:
     """The 15-minute conversion keyed by corridor: gap-filled bins with ``corridor_id``,
     ``bin_sec``, edge names, second offsets and interval labels."""
     keys = ["corridor_id", *MOVEMENT]
-    observed = _corridor_bins(spark, data_dir, corridor, start, end, tz, keys)
+    observed = _corridor_bins(spark, data_dir, corridor, start, end, tz, keys, store)
     return (scenario_offsets(gap_fill(observed, keys), ["corridor_id"])
             .withColumn("bin_start", F.timestamp_seconds("bin_sec"))
             .transform(movement_edges)
@@ -70,7 +87,7 @@ def corridor_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAU
 
 def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
                               start: str = DEFAULT_START, end: str = DEFAULT_END,
-                              tz: str = LOCAL_TZ, out_dir: str | None = None) -> DataFrame:
+                              tz: str = LOCAL_TZ, out_dir: str | None = None, store: str | None = None) -> DataFrame:
     """The main conversion: a corridor's readings in [start, end] become gap-filled
     15-minute turn counts per movement, with edge names and second offsets.
 
@@ -82,13 +99,13 @@ def movement_volume_intervals(spark: SparkSession, data_dir: str, corridor: str
     default a new folder of this job under the checkpoint folder.
     """
     out_dir = out_dir or output_folder(spark, "movement_volume_intervals")
-    out = stored_rows(_movement_intervals(spark, data_dir, corridor, start, end, tz), f"{out_dir}/rows")
+    out = stored_rows(_movement_intervals(spark, data_dir, corridor, start, end, tz, store), f"{out_dir}/rows")
     write_interval_documents(out, f"{out_dir}/documents")
     return out
 
 
-def _movement_intervals(spark, data_dir, corridor, start, end, tz):
-    return (corridor_intervals(spark, data_dir, corridor, start, end, tz)
+def _movement_intervals(spark, data_dir, corridor, start, end, tz, store=None):
+    return (corridor_intervals(spark, data_dir, corridor, start, end, tz, store)
             .select(*MOVEMENT, "from_edge", "to_edge", "bin_start", "begin", "end",
                     "interval_id", "vehicle_count", "observed"))
 
@@ -149,7 +166,7 @@ def daily_scenario_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL
 
 
 def refresh_changed_scenarios(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00+00:00",
-                              tz: str = LOCAL_TZ, out_dir: str | None = None) -> DataFrame:
+                              tz: str = LOCAL_TZ, out_dir: str | None = None, store: str | None = None) -> DataFrame:
     """Rebuild only the daily scenarios that readings delivered after ``as_of`` changed or added.
 
     Gives one row for each of them: how many readings are new, whether the scenario
@@ -161,7 +178,7 @@ def refresh_changed_scenarios(spark: SparkSession, data_dir: str, as_of: str = "
     days that those span are then read in full.
     """
     out_dir = out_dir or output_folder(spark, "refresh_changed_scenarios")
-    is_new = F.col("received_at") > F.timestamp_micros(F.lit(instant_micros(as_of, tz)))
+    is_new = delivered() > F.timestamp_micros(F.lit(instant_micros(as_of, tz)))
     readings = _scenario_readings(spark, data_dir, tz)
     changed = stored_rows(readings.filter(is_new).select(*SCENARIO).distinct(), f"{out_dir}/changed")
     first, last = changed.agg(F.min("local_date"), F.max("local_date")).first()
@@ -207,18 +224,19 @@ def typical_day_intervals(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ
 
 
 def gap_fill_report(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
-                    start: str = DEFAULT_START, end: str = DEFAULT_END, tz: str = LOCAL_TZ) -> DataFrame:
+                    start: str = DEFAULT_START, end: str = DEFAULT_END, tz: str = LOCAL_TZ,
+                    store: str | None = None) -> DataFrame:
     """Runs of zero-filled bins in the 15-minute conversion: sensor gaps that the
     interval file would otherwise present as closed roads."""
-    observed = _corridor_bins(spark, data_dir, corridor, start, end, tz)
+    observed = _corridor_bins(spark, data_dir, corridor, start, end, tz, store=store)
     return gap_runs(observed, MOVEMENT).select(*MOVEMENT, "gap_start", "gap_end", "gap_bins")
 
 
 def edge_counts_from_counts(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
                             start: str = DEFAULT_START, end: str = DEFAULT_END,
-                            tz: str = LOCAL_TZ) -> DataFrame:
+                            tz: str = LOCAL_TZ, store: str | None = None) -> DataFrame:
     """Entering-edge counts per 15-minute interval, summed over the movements of each entrance."""
-    mvi = _movement_intervals(spark, data_dir, corridor, start, end, tz)
+    mvi = _movement_intervals(spark, data_dir, corridor, start, end, tz, store)
     return (mvi.groupBy("from_edge", "begin")
             .agg(F.sum("vehicle_count").alias("entered"), F.count(F.lit(1)).alias("movements"))
             .select("from_edge", "begin", (F.col("begin") + BIN_SECONDS).alias("end"),
@@ -227,12 +245,11 @@ def edge_counts_from_counts(spark: SparkSession, data_dir: str, corridor: str =
 
 def turn_ratios_from_counts(spark: SparkSession, data_dir: str, corridor: str = DEFAULT_CORRIDOR,
                             start: str = DEFAULT_START, end: str = DEFAULT_END,
-                            tz: str = LOCAL_TZ) -> DataFrame:
+                            tz: str = LOCAL_TZ, store: str | None = None) -> DataFrame:
     """Each movement's share of the vehicles entering its site from the same side
     over the window: turn-ratio input derived from counts."""
     sites = read_sites(spark, data_dir).filter(F.col("corridor_id") == corridor)
-    rows = (between_instants(read_turn_counts(spark, data_dir),
-                             instant_micros(start, tz), instant_micros(end, tz))
+    rows = (_readings_between(spark, data_dir, instant_micros(start, tz), instant_micros(end, tz), store)
             .transform(with_directions)
             .transform(lambda d: attach_sites(d, sites, cols=("code",))))
     totals = rows.groupBy(*MOVEMENT).agg(F.sum(vehicles()).alias("total"))
@@ -245,13 +262,13 @@ def turn_ratios_from_counts(spark: SparkSession, data_dir: str, corridor: str =
 
 
 def daily_site_totals(spark: SparkSession, data_dir: str, start_date="2022-01-01",
-                      end_date="2025-12-31") -> DataFrame:
+                      end_date="2025-12-31", store: str | None = None) -> DataFrame:
     """Daily vehicles per intersection name (UTC days, the feed's clock) in an inclusive date range.
 
     Sites sharing a name are added together; days without readings are absent.
     """
     lo, hi = utc_day_bounds_micros(as_date(start_date), as_date(end_date))
-    rows = between_instants(read_turn_counts(spark, data_dir), lo, hi)
+    rows = _readings_between(spark, data_dir, lo, hi, store)
     return (attach_sites(rows, read_sites(spark, data_dir), cols=("name",))
             .withColumn("count_date", utc_date("data_update_time"))
             .groupBy("name", "count_date").agg(F.sum(vehicles()).alias("vehicle_count")))
@@ -304,22 +321,22 @@ def scenario_coverage(spark: SparkSession, data_dir: str, tz: str = LOCAL_TZ) ->
                  F.sum("vehicles").alias("vehicles")))
 
 
-def _site_day_rows(spark, data_dir, code, dates, tz):
+def _site_day_rows(spark, data_dir, code, dates, tz, store):
     ds = sorted(as_date(d) for d in dates)
     lo, hi = utc_day_bounds_micros(ds[0], ds[-1], pad_days=1)
     sites = read_sites(spark, data_dir).filter(F.col("code") == code)
-    rows = between_instants(read_turn_counts(spark, data_dir), lo, hi)
+    rows = _readings_between(spark, data_dir, lo, hi, store)
     return (attach_sites(rows, sites, cols=())
             .withColumn("local_date", local_date("data_update_time", tz))
             .filter(F.col("local_date").isin(*ds)))
 
 
 def time_of_day_volumes(spark: SparkSession, data_dir: str, code: str = DEFAULT_SITE,
-                        dates=DEFAULT_TOD_DATES, tz: str = LOCAL_TZ) -> DataFrame:
+                        dates=DEFAULT_TOD_DATES, tz: str = LOCAL_TZ, store: str | None = None) -> DataFrame:
     """Time-of-day curves of one site: vehicles over all movements at each reading
     time on chosen local dates, labelled with each date's day type."""
     labels = read_table(spark, data_dir, "day_labels").withColumnRenamed("label_date", "local_date")
-    totals = (_site_day_rows(spark, data_dir, code, dates, tz)
+    totals = (_site_day_rows(spark, data_dir, code, dates, tz, store)
               .groupBy("data_update_time", "local_date").agg(F.sum(vehicles()).alias("vehicle_count")))
     return (totals.join(labels, "local_date", "left")
             .select("data_update_time", "local_date",
@@ -329,13 +346,13 @@ def time_of_day_volumes(spark: SparkSession, data_dir: str, code: str = DEFAULT_
 
 
 def time_of_day_profile(spark: SparkSession, data_dir: str, code: str = DEFAULT_SITE,
-                        dates=DEFAULT_TOD_DATES, tz: str = LOCAL_TZ) -> DataFrame:
+                        dates=DEFAULT_TOD_DATES, tz: str = LOCAL_TZ, store: str | None = None) -> DataFrame:
     """Mean total volume per wall-clock time within each chosen date.
 
     It equals the time-of-day totals except in the repeated autumn hour, where
     two instants share one wall time and are averaged.
     """
-    totals = (_site_day_rows(spark, data_dir, code, dates, tz)
+    totals = (_site_day_rows(spark, data_dir, code, dates, tz, store)
               .groupBy("data_update_time", "local_date").agg(F.sum(vehicles()).alias("total")))
     return (totals.withColumn("local_time", local_time_micros("data_update_time", tz))
             .withColumn("hour_of_day", fractional_hour("data_update_time", tz))

@@ -1,42 +1,68 @@
 """Readers for the original file formats, producing the same tables as the
 Parquet inputs so that every job runs on either.
 
-* count CSV (headered; timestamps with an offset, or UTC without one),
+* count CSV (headered; timestamps with an offset, or UTC without one), with
+  unreadable rows returned apart,
 * the intersections JSON object keyed by site code,
 * route, interval (turn, ratio, edge and OD counts), zone, demand and signal
   XML files, read with Spark's XML data source under explicit schemas.
 
 File order and element order, which decide "last id wins" when routes are
-merged, are captured at the scan: the file name and the element's position
-in its file.
+merged, are the file name and the element's position in its file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType,
 )
 
 from turnflow import schemas
+from turnflow.sources.route_documents import read_route_documents
 
 
 def _s(*names, t=StringType()):
     return StructType([StructField(n, t, True) for n in names])
 
 
-def read_counts_csv(spark: SparkSession, paths) -> DataFrame:
-    """Headered count CSV; columns are selected by name, extra columns are ignored."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    ts = F.trim(F.col("data_update_time"))
-    has_zone = ts.rlike(r"(Z|[+-]\d\d:?\d\d)$")
-    instant = F.when(has_zone, ts).otherwise(F.concat(ts, F.lit("Z"))).cast("timestamp")
-    out = raw.select(instant.alias("data_update_time"), "intersection_id", "entrance_direction",
-                     "exit_direction", F.col("vehicle_count").cast("long").alias("vehicle_count"))
-    if "received_at" in raw.columns:
-        return out.withColumn("received_at", F.col("received_at").cast("timestamp"))
-    return out.withColumn("received_at", F.lit(None).cast("timestamp"))
+def _instant(text: str) -> Column:
+    """Text to an instant, UTC where it has no offset; null if it is not a time.
+
+    Offsets may lack their minutes or the colon.
+    """
+    ts = F.regexp_replace(F.trim(F.col(text)), r"(:\d\d(?:\.\d*)?)\s*([+-]\d\d)$", "$1$2:00")
+    ts = F.regexp_replace(ts, r"(:\d\d(?:\.\d*)?)\s*([+-]\d\d)(\d\d)$", "$1$2:$3")
+    ts = F.regexp_replace(ts, r"^(\d{4}-\d\d-\d\d)$", "$1 00:00:00")
+    return F.when(ts.rlike(r"(Z|[+-]\d\d:\d\d)$"), ts).otherwise(F.concat(ts, F.lit("Z"))).try_cast("timestamp")
+
+
+def read_counts_csv(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
+    """Headered count CSV: the readings, and the rows that are none, as text with a ``problem``.
+
+    Columns are selected by name and extra ones are ignored. A row whose number of
+    fields is wrong, whose time is missing or unreadable, or whose count or delivery
+    time is unreadable goes to the second table; missing counts and delivery times
+    are null.
+    """
+    columns = spark.read.option("header", True).option("inferSchema", False).csv(paths).schema
+    # With pruning, a row is only checked for the columns in use.
+    raw = (spark.read.option("header", True).option("columnPruning", False).option("columnNameOfCorruptRecord", "_whole_row")
+           .schema(StructType([*columns, StructField("_whole_row", StringType())])).csv(paths))
+    if "received_at" not in columns.names:
+        raw = raw.withColumn("received_at", F.lit(None).cast("string"))
+    unread = {"data_update_time": _instant("data_update_time"), "received_at": _instant("received_at"),
+              "vehicle_count": F.trim("vehicle_count").try_cast("long")}
+    problem = F.when(F.col("_whole_row").isNotNull(), F.lit("wrong number of fields"))
+    for name, value in unread.items():
+        given = F.lit(True) if name == "data_update_time" else F.trim(name) != ""
+        problem = problem.when(given & value.isNull(), F.lit(f"unreadable {name}"))
+    rows = raw.withColumn("problem", problem)
+    fields = columns.names
+    return (rows.filter("problem is null").select(*(unread.get(n, F.col(n)).alias(n) for n in schemas.TURN_COUNTS.names)),
+            rows.filter("problem is not null").select(
+                F.coalesce("_whole_row", F.concat_ws(",", *(F.coalesce(F.col(f"`{n}`"), F.lit("")) for n in fields))).alias("row"), "problem"))
 
 
 INTERSECTIONS = StructType([StructField("signalized_intersections",
@@ -56,33 +82,19 @@ def _xml(spark, paths, row_tag, schema):
             .schema(schema).load(paths))
 
 
-def _with_order(df: DataFrame) -> DataFrame:
-    """Add (route_file, line_no): the element's file and 1-based position in it."""
-    df = df.withColumn("route_file", F.input_file_name()).withColumn("_seq", F.monotonically_increasing_id())
-    return (df.withColumn("line_no", F.row_number().over(Window.partitionBy("route_file").orderBy("_seq"))
-                          .cast("long")).drop("_seq"))
-
-
-STOP_XML = ArrayType(_s("_lane", "_duration", "_until"))
-
-
 def read_routes_xml(spark: SparkSession, paths, corridor_id: str, keep_stops: bool = True) -> DataFrame:
     """``route`` and ``walk`` elements (top level or nested) as route candidates;
-    weight is the ``probability`` attribute, stops their ``stop`` children."""
-    schema = StructType([StructField("_id", StringType()), StructField("_edges", StringType()),
-                         StructField("_probability", DoubleType()), StructField("stop", STOP_XML)])
-    parts = []
-    for element in ("route", "walk"):
-        df = _with_order(_xml(spark, paths, element, schema))
-        stops = (F.transform("stop", lambda x: F.struct(x["_lane"].alias("lane"),
-                                                        x["_duration"].cast("double").alias("duration"),
-                                                        x["_until"].cast("double").alias("until")))
-                 if keep_stops else F.lit(None).cast(ArrayType(schemas.STOP)))
-        parts.append(df.select("route_file", "line_no", F.lit(element).alias("element"),
-                               F.when(F.lit(element) == "route", F.col("_id")).alias("route_id"),
-                               F.col("_edges").alias("edges"), F.col("_probability").alias("probability"),
-                               F.lit(corridor_id).alias("corridor_id"), stops.alias("stops")))
-    return parts[0].unionByName(parts[1])
+    weight is the ``probability`` attribute, stops their ``stop`` children.
+
+    ``line_no`` counts both kinds together, in document order. Stops keep their lane,
+    duration and end; ``read_route_documents`` has all of their attributes.
+    """
+    stops = F.transform("stops", lambda x: F.struct(x["lane"].alias("lane"), x["duration"].cast("double").alias("duration"),
+                                                    x["until"].cast("double").alias("until")))
+    return read_route_documents(spark, paths).select(
+        "route_file", F.col("position").alias("line_no"), "element", "route_id", "edges",
+        F.col("probability").cast("double").alias("probability"), F.lit(corridor_id).alias("corridor_id"),
+        (stops if keep_stops else F.lit(None).cast(ArrayType(schemas.STOP))).alias("stops"))
 
 
 def read_intervals_xml(spark: SparkSession, paths, corridor_id: str, file_kind: str,
@@ -92,8 +104,8 @@ def read_intervals_xml(spark: SparkSession, paths, corridor_id: str, file_kind:
     """``interval`` elements of measurement files as count-interval rows.
 
     The measure attributes are chosen by the caller, as measurement files name
-    them differently; an unset depart or arrival attribute leaves that measure
-    out.
+    them differently. Without a depart or arrival attribute that measure stays
+    null; leave it out of the ``measures`` of ``edge_observations``.
     """
     rel_cols = ["_from", "_to", "_via"] + [f"_{a}" for a in sorted({turn_attr, ratio_attr, od_attr})]
     edge_cols = ["_id", f"_{edge_attr}"] + [f"_{a}" for a in (depart_attr, arrival_attr) if a]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnflow.functions import utc_date
-from turnflow.operators.volumes import attach_sites, vehicles
+from turnflow.operators.volumes import attach_sites, delivered, vehicles
 from turnflow.session import state_dir
 from turnflow.sources.tables import read_sites, read_turn_counts
 from turnflow.streaming import fs
@@ -45,18 +45,18 @@ def current_table(spark: SparkSession, store: str) -> tuple[int, DataFrame | Non
 def merge_deliveries(spark: SparkSession, readings: DataFrame, store: str) -> bool:
     """Merge readings delivered since the last merge into the stored table.
 
-    Readings of one ``received_at`` instant are taken to arrive together. Returns
-    whether there was anything to merge.
+    Readings of one ``received_at`` instant are taken to arrive together; one without
+    it counts as delivered at its own time. Returns whether there was anything to merge.
     """
     version, table, until = current_table(spark, store)
     if until is not None:
-        readings = readings.filter(F.col("received_at") > F.timestamp_micros(F.lit(until)))
-    newest = readings.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        readings = readings.filter(delivered() > F.timestamp_micros(F.lit(until)))
+    newest = readings.agg(F.max(F.unix_micros(delivered()))).first()[0]
     if newest is None:
         return False
-    merged = (readings.filter(F.col("received_at") <= F.timestamp_micros(F.lit(newest)))
+    merged = (readings.filter(delivered() <= F.timestamp_micros(F.lit(newest)))
               .groupBy(*KEY).agg(F.sum(vehicles()).alias("vehicle_count"), F.count(F.lit(1)).alias("readings"),
-                                 F.max("received_at").alias("last_received")))
+                                 F.max(delivered()).alias("last_received")))
     if table is not None:
         merged = (table.unionByName(merged).groupBy(*KEY)
                   .agg(F.sum("vehicle_count").alias("vehicle_count"), F.sum("readings").alias("readings"),
