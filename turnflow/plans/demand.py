@@ -17,7 +17,7 @@ from turnflow.operators import fit
 from turnflow.operators.routes import match_paths
 from turnflow.plans.routes import CorridorInputs
 from turnflow.session import output_folder, stored_rows
-from turnflow.sinks.xml import write_mismatch_documents, write_trip_documents
+from turnflow.sinks.xml import write_mismatch_documents, write_od_documents, write_trip_documents
 from turnflow.sources.tables import read_table
 
 
@@ -184,3 +184,42 @@ def demand_fit_report(spark: SparkSession, data_dir: str, corridor: str = "hub",
            .withColumn("geh", geh(F.col("measured") * scale, F.col("assigned") * scale)))
     return out.select("begin", "from_edge", "to_edge", "measured", "assigned", "deficit", "geh",
                       (F.col("geh") < geh_ok_limit).alias("geh_ok"))
+
+
+def _zone_pairs(d: DemandInputs) -> DataFrame:
+    """Vehicles of each cell and route with every pair of zones that the route connects."""
+    ends = d.routes.select("corridor_id", "route_idx", F.element_at("edges", 1).alias("first"), F.element_at("edges", -1).alias("last"))
+
+    def zones(role: str, edge: str, name: str) -> DataFrame:
+        return d.zone_members.filter(F.col("role") == role).select("corridor_id", F.col("edge").alias(edge), F.col("zone_id").alias(name))
+
+    return (d.assignment.join(ends, ["corridor_id", "route_idx"])
+            .join(zones("origin", "first", "from_zone"), ["corridor_id", "first"], "left")
+            .join(zones("destination", "last", "to_zone"), ["corridor_id", "last"], "left"))
+
+
+def zone_od_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trips from zone to zone per grid cell, from an existing demand file.
+
+    Zones overlap, so a vehicle counts once in every pair that its first and last
+    edges fit; ``cell_trips`` has each vehicle of the cell once. One origin-destination
+    document per corridor goes to ``documents`` below ``out_dir``, by default a new
+    folder of this job under the checkpoint folder.
+    """
+    out_dir = out_dir or output_folder(spark, "zone_od_matrix")
+    d = DemandInputs(spark, data_dir)
+    cell = ["corridor_id", "begin", "end"]
+    trips = (_zone_pairs(d).filter("from_zone is not null and to_zone is not null")
+             .groupBy(*cell, "from_zone", "to_zone").agg(F.sum("n").alias("trips")))
+    all_trips = d.assignment.groupBy("corridor_id", "begin").agg(F.sum("n").alias("cell_trips"))
+    out = stored_rows(trips.join(all_trips, ["corridor_id", "begin"]).select(*cell, "from_zone", "to_zone", "trips", "cell_trips"),
+                      f"{out_dir}/rows")
+    write_od_documents(out, f"{out_dir}/documents")
+    return out
+
+
+def zone_od_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of the demand file that fit no pair of zones, per cell and route."""
+    return (_zone_pairs(DemandInputs(spark, data_dir)).groupBy("corridor_id", "begin", "route_idx", "n")
+            .agg(F.count_if(F.col("from_zone").isNotNull() & F.col("to_zone").isNotNull()).alias("pairs"))
+            .filter("pairs = 0").drop("pairs"))

@@ -216,3 +216,11 @@ def mismatch_document_lines(rows: DataFrame, doc: str = "corridor_id", decimals:
 
 def write_mismatch_documents(rows: DataFrame, path: str, doc: str = "corridor_id") -> None:
     write_documents(mismatch_document_lines(rows, doc), doc, ["begin"], path)
+
+
+def write_od_documents(trips: DataFrame, path: str, doc: str = "corridor_id") -> None:
+    """Origin-destination documents: per interval, the trips between each pair of zones."""
+    pair = F.struct(F.col("from_zone").alias("_from"), F.col("to_zone").alias("_to"), F.col("trips").alias("_count"))
+    grouped = trips.groupBy(doc, "begin", "end").agg(F.array_sort(F.collect_list(pair)).alias("tazRelation"))
+    line = F.to_xml(F.struct(num("begin").alias("_begin"), num("end").alias("_end"), "tazRelation"), {"rowTag": "interval"})
+    write_documents(document_lines(grouped.select(doc, "begin", line.alias("line")), doc, "data", ["begin"]), doc, ["begin"], path)
