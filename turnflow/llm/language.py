@@ -8,6 +8,7 @@ automaton of the sample finds the phrases one character at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from turnflow.session import ship_package
 PIECE = 512
 #: Letter numbers: 0 fills up a piece, 1 is anything between words, 2 a letter no sample has.
 FILL, BREAK, UNKNOWN = 0, 1, 2
+#: Letters with a number of their own; all others are spelled with two further numbers.
+SINGLE = 61
 
 
 def suffix_automaton(text: list[int], letters: int) -> np.ndarray:
@@ -75,7 +78,7 @@ def phrase_table(text: list[int], letters: int) -> np.ndarray:
 @dataclass
 class LanguageModel:
     names: list[str]
-    letters: np.ndarray
+    letters: np.ndarray  # for each code point one number, or two: the second one stands above it
     tables: list[np.ndarray]
     bits: np.ndarray
 
@@ -95,8 +98,8 @@ class LanguageModel:
         """Bits that each language needs for each text, and which texts have letters."""
         points = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts.to_pylist()]
         sizes = np.array([len(p) for p in points])
-        coded = self.letters[np.concatenate(points)]
-        text = np.repeat(np.arange(len(points)), sizes)
+        coded, times = spelled(self.letters[np.concatenate(points)])
+        text = np.repeat(np.repeat(np.arange(len(points)), sizes), times)
         keep = np.ones(len(coded), bool)  # one break between words, however long
         keep[1:] = (coded[1:] != BREAK) | (coded[:-1] != BREAK) | (text[1:] != text[:-1])
         coded, text = coded[keep], text[keep]
@@ -119,6 +122,17 @@ class LanguageModel:
         return cost, known
 
 
+def spelled(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letter numbers with those of two parts written out, and how many each letter has."""
+    double = letters > 255
+    if not double.any():
+        return letters.astype(np.uint8), np.ones(len(letters), np.int64)
+    times = 1 + double
+    out = np.repeat(letters & 255, times)
+    out[np.cumsum(times)[double] - 1] = letters[double] >> 8
+    return out.astype(np.uint8), times
+
+
 def fit(samples: dict[str, list[str]]) -> LanguageModel:
     """Learn from texts by language. Without any, every text is ``und``."""
     names = sorted(samples) or ["und"]
@@ -127,31 +141,41 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
         for letter in set(text):
             if letter.isalpha():
                 counts[letter] = counts.get(letter, 0) + text.count(letter)
-    common = sorted(counts, key=lambda c: (-counts[c], c))[:61]
-    letters = np.full(0x110000, BREAK, np.uint8)
+    ranked = sorted(counts, key=lambda c: (-counts[c], c))
+    rare = ranked[SINGLE:]
+    parts = math.ceil(math.sqrt(len(rare)))  # with so many further numbers, two of them tell all rare letters apart
+    if SINGLE + 3 + parts > 255:
+        raise ValueError(f"{len(rare)} letters are too many to tell apart")
+    letters = np.full(0x110000, BREAK, np.uint16)
     for point in range(0x110000):
         if chr(point).isalpha():
             letters[point] = UNKNOWN
-    for i, letter in enumerate(common):
+    for i, letter in enumerate(ranked):
+        first, second = divmod(i - SINGLE, max(parts, 1))
+        number = i + 3 if i < SINGLE else SINGLE + 3 + first + (SINGLE + 3 + second << 8)
         for form in {letter, letter.upper()}:
             if len(form) == 1:
-                letters[ord(form)] = i + 3
-    texts = ["\n".join(samples.get(n, [])) for n in names]
-    coded = [[c for i, c in enumerate(x) if i == 0 or c != BREAK or x[i - 1] != BREAK]
-             for x in ([int(letters[ord(c)]) for c in text] for text in texts)]
-    return LanguageModel(names, letters, [phrase_table(c, len(common) + 3) for c in coded],
+                letters[ord(form)] = number
+    texts = ["\n".join(samples.get(n, [])).encode("utf-32-le", "surrogatepass") for n in names]
+    coded = []
+    for text in texts:
+        numbers = spelled(letters[np.frombuffer(text, np.uint32)])[0]
+        again = np.append(False, (numbers[1:] == BREAK) & (numbers[:-1] == BREAK))
+        coded.append(numbers[~again].tolist())
+    return LanguageModel(names, letters, [phrase_table(c, min(len(ranked), SINGLE) + parts + 3) for c in coded],
                          np.array([np.log2(len(c) + 2) for c in coded]))
 
 
-def train(docs: DataFrame, texts: int = 60, longest: int = 500) -> LanguageModel:
-    """Fit on the first ``longest`` characters of ``texts`` texts of each language.
+def train(docs: DataFrame, texts: int = 60, size: int = 500) -> LanguageModel:
+    """Fit on pieces of ``texts`` texts of each language: ``size`` characters from anywhere in the text.
 
     Rows whose crc32(doc_id as text) mod 4 is 2 are held out. The sample is the
     same on every run.
     """
     ship_package(docs.sparkSession)
+    start = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.length("text") - size, F.lit(0)) + 1).cast("int") + 1
     usable = docs.filter("crc32(string(doc_id)) % 4 <> 2 AND lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", "doc_id", F.substring("text", 1, longest).alias("text"))
+        "lang", "doc_id", F.substring("text", start, F.lit(size)).alias("text"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     rows = usable.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= texts).collect()
     samples: dict[str, list[str]] = {}
