@@ -111,14 +111,15 @@ def _blocks(text: Column) -> Column:
                     F.transform(F.split(apart, blank), lambda block: F.translate(block, "\x01", "")))
 
 
-def scan_licenses(files: DataFrame, templates: DataFrame, work: str, least: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: DataFrame, work: str, least: float = 0.6, carry: tuple[str, ...] = ()) -> DataFrame:
     """The licence of each row of ``files`` (path, text).
 
-    Returns path, license, similarity, inherited and license_folder, the folder
-    an inherited licence comes from. A file with several notices has the closest
-one's licence; an SPDX tag goes before all others. Licence, similarity and folder are null where nothing is
-    known. Null texts are empty; a null path inherits nothing. Repeated paths
-    share their licence and are returned each; other columns are ignored.
+    Returns the columns to ``carry`` as they are, then path, license, similarity,
+    inherited and license_folder, the folder an inherited licence comes from. A
+    file with several notices has the closest one's licence; an SPDX tag goes
+    before all others. Licence, similarity and folder are null where nothing is
+    known. Null texts are empty; a null path has no licence. Repeated paths share
+    their licence and are returned each; columns that are not carried are ignored.
     """
     is_license = F.col("path").rlike(LICENSE_FILE)
     lines = F.filter(F.concat(F.split("text", r"\n"), _blocks(F.col("text"))), lambda part: part.rlike(NOTICE))
@@ -145,8 +146,9 @@ one's licence; an SPDX tag goes before all others. Licence, similarity and folde
              .groupBy("folder").agg(F.max(F.struct(F.length("above").alias("depth"), "above", "granted")).alias("near_by"))
              .select("folder", "near_by.above", "near_by.granted"))
     inherited = F.col("own").isNull() & F.col("granted").isNotNull()
-    return (files.select("path", folder.alias("folder")).join(own, "path", "left").join(heirs, "folder", "left")
-            .select("path", F.coalesce("own", "granted").alias("license"), F.col("near").alias("similarity"),
+    carried = F.struct(F.lit(None).alias("nothing"), *carry).alias("carried")
+    return (files.select("path", folder.alias("folder"), carried).join(own, "path", "left").join(heirs, "folder", "left")
+            .select(*(F.col(f"carried.{name}") for name in carry), "path", F.coalesce("own", "granted").alias("license"), F.col("near").alias("similarity"),
                     inherited.alias("inherited"), F.when(inherited, F.col("above")).alias("license_folder")))
 
 

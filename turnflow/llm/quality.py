@@ -72,21 +72,30 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def cascade_order(sample: DataFrame, rules: dict[str, Callable[[], Column]]) -> list[str]:
-    """Rule names by the share of ``sample`` they reject per second they take, highest first."""
+    """Rule names by the share of ``sample`` they reject per second they take, highest first.
+
+    What a rule that does nothing takes is no part of its cost.
+    """
+    def timed(rule: Column) -> tuple[float, float]:
+        began = time.perf_counter()
+        rejected = sample.agg(F.avg(rule.cast("int"))).first()[0] or 0.0
+        return rejected, time.perf_counter() - began
+
+    nothing = min(timed(F.col("n_words") < 0)[1] for _ in range(3))
     gain = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.avg(rule().cast("int"))).first()[0] or 0.0
-        gain[name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = timed(rule())
+        gain[name] = rejected / max(seconds - nothing, 1e-3)
     return sorted(rules, key=lambda name: -gain[name])
 
 
 def judged(docs: DataFrame, work: str, rules: dict[str, Callable[[], Column]] = RULES, sample_rows: int = 2000) -> DataFrame:
     """Measures of each row of ``docs`` and ``kept``: false if the base rule or any of ``rules`` drops it.
 
-    The first ``sample_rows`` rows read set the order of the rules, and nothing else.
+    About ``sample_rows`` rows, drawn from the whole table, set the order of the rules and nothing else.
     """
-    sample = stored(measures(docs.limit(sample_rows)).filter("NOT base_failed"), f"{work}/sample")
+    some = docs.filter(F.rand(7) < sample_rows / max(docs.count(), 1))
+    sample = stored(measures(some).filter("NOT base_failed"), f"{work}/sample")
     dropped = F.col("base_failed")
     for name in cascade_order(sample, rules):  # OR stops at the first rule that holds
         dropped = dropped | F.coalesce(rules[name](), F.lit(False))
