@@ -115,7 +115,7 @@ class Triples:
 
     def __init__(self, marks: list[str]):
         letters = sorted({ord(c) for word in marks for c in word})
-        self.letter = np.zeros(0x110000, np.int32)
+        self.letter = np.zeros(0x110000, np.uint16)
         self.letter[letters] = np.arange(1, len(letters) + 1)
         self.size = len(letters) + 1
         found = []
@@ -135,7 +135,7 @@ class Triples:
 
     def totals(self, points: np.ndarray, value: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Sum of ``value`` over the triples of each word, normalised; it is given places in ``triple``."""
-        rows = self.letter[points]
+        rows = self.letter[points].astype(np.int32)
         total = np.zeros_like(value(rows[:, 0] * 0), np.float32)
         for i, j in combinations(range(rows.shape[1] - 1), 2):
             begins = self.pair[rows[:, i] * self.size + rows[:, j]] * self.size
@@ -295,6 +295,7 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 192, rounds:
     if len(pairs):
         model.pairs = Triples([spelling[i] for i in pairs.T.ravel()])
     model.slope, model.shift = _fit_logistic(model.margins(words), label)
+    triples.of_marks = triples.triple = None  # scoring has the weights in their place; tasks need not hold these
     return model
 
 
