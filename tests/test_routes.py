@@ -1,9 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from turnflow.operators import routes as rt
 from turnflow.plans import routes
+from turnflow.plans.routes import CorridorInputs
 from turnflow.plans.sqltext import reference_sql
 
 JOBS = ["route_catalog", "route_turn_matches", "route_endpoint_matches", "route_zone_matches",
@@ -48,3 +51,18 @@ def test_catalog_merge(spark):
     rows = route_catalog(cand).collect()
     assert len(rows) == 1
     assert (rows[0].route_id, rows[0].weight, rows[0].occurrences) == ("r", 3.0, 3)
+
+
+def test_sampled_routes_histogram(spark):
+    routes = spark.createDataFrame([("c", 0, 2), ("c", 1, 2), ("c", 2, 5)], "corridor_id string, route_idx int, n_edges int")
+    usage = spark.createDataFrame([("c", 0, 1, 7), ("c", 2, 1, 3)], "corridor_id string, route_idx int, n_locations long, n long")
+    got = {tuple(r) for r in rt.route_histograms(routes, usage, F.col("n")).collect()}
+    assert got == {("c", "edges", 2, 1, 7), ("c", "edges", 5, 1, 3), ("c", "locations", 1, 2, 10)}
+
+
+def test_od_counts_narrow_the_routes_unless_they_are_extra(spark, sf001):
+    narrow, wide = CorridorInputs(spark, sf001), CorridorInputs(spark, sf001, extra_od=True)
+    columns = ["corridor_id", "begin", "route_idx"]
+    every = rt.eligible_routes(wide.targets, wide.incidence).select(*columns)
+    assert wide.open_routes(wide.targets).select(*columns).exceptAll(every).isEmpty()
+    assert narrow.open_routes(narrow.targets).count() < wide.open_routes(wide.targets).count() == every.count()

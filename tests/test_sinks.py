@@ -153,3 +153,55 @@ def test_strict_code_lookup_raises_on_unknown_id(spark):
     bad = spark.createDataFrame([("id-1",), ("id-9",)], "intersection_id string")
     with pytest.raises(Exception):
         resolve_codes(bad, sites).collect()
+
+
+ROUTES = "corridor_id string, route_idx int, edges array<string>, stop_lists array<array<struct<lane: string, duration: double, until: double>>>"
+
+
+def _two_routes(spark):
+    return spark.createDataFrame([("c", 0, ["a", "b"], []), ("c", 1, ["b"], [])], ROUTES)
+
+
+def _some_trips(spark, n=40):
+    return spark.createDataFrame([("c", 900.0 * (i // 10), str(i), 90.0 * i, i % 2) for i in range(n)],
+                                 "corridor_id string, begin double, trip_id string, depart double, route_idx int")
+
+
+def test_persons_can_refer_to_their_route(spark):
+    lines = xml.trip_document_lines(_some_trips(spark), _two_routes(spark), element_name="person", route_mode="ids", prefix="p")
+    made = [ET.fromstring(r.line) for r in lines.filter("_section = 1").orderBy("begin", "k").collect()]
+    defined = {e.get("id"): e.get("edges") for e in made if e.tag == "route"}
+    assert defined == {"p0": "a b", "p1": "b"}
+    people = [e for e in made if e.tag == "person"]
+    assert len(people) == 40 and all(p.find("walk").attrib == {"route": f"p{int(p.get('id')) % 2}"} for p in people)
+
+
+@pytest.mark.parametrize("name, nested", [("flow", "route"), ("personFlow", "walk")])
+def test_flows_can_hold_their_route(spark, name, nested):
+    flows = spark.createDataFrame([("c", 0.0, 900.0, "f0", 0, 3, None, None, 1.5), ("c", 0.0, 900.0, "f1", 1, None, 0.25, None, 0.0)],
+                                  "corridor_id string, begin double, end double, flow_id string, route_idx int, number long, "
+                                  "probability double, period string, flow_begin double")
+    lines = xml.flow_document_lines(flows, _two_routes(spark), inline=True, element_name=name)
+    got = [ET.fromstring(r.line) for r in lines.filter("_section = 1").orderBy("begin", "k").collect()]
+    assert [(e.tag, e.get("id"), e.get("begin"), e.find(nested).get("edges")) for e in got] == [
+        (name, "f1", "0.00", "b"), (name, "f0", "1.50", "a b")]
+    assert got[1].get("number") == "3" and got[0].get("probability") == "0.2500"
+
+
+def test_parts_of_a_document_make_up_the_whole(spark):
+    out = tempfile.mkdtemp(prefix="parts-")
+    xml.write_trip_documents(_some_trips(spark), _two_routes(spark), out + "/whole")
+    xml.write_trip_documents(_some_trips(spark), _two_routes(spark), out + "/parts", part_seconds=1800)
+    (whole,) = _docs(out + "/whole", "corridor_id")["c"]
+    files = sorted(glob.glob(f"{out}/parts/corridor_id=c/part=*/part-*"))
+    assert len(files) == 5  # header, routes, two half hours, footer
+    assert "".join(open(f).read() for f in files) == whole
+
+
+def test_documents_are_framed_in_one_pass(spark, sf001):
+    rows = spark.read.parquet(sf001 + "/turn_counts.parquet").selectExpr("intersection_id as doc", "1 as k", "'<a/>' as line")
+    lines = xml.document_lines(rows, "doc", "data", ["k"])
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+    n = rows.select("doc").distinct().count()
+    assert {r["_section"]: r["count"] for r in lines.groupBy("_section").count().collect()} == {0: n, 1: rows.count(), 2: n}

@@ -124,6 +124,16 @@ def route_usage(routes: DataFrame, inc: DataFrame) -> DataFrame:
                     F.coalesce("n_locations", F.lit(0).cast("long")).alias("n_locations")))
 
 
+def route_histograms(routes: DataFrame, usage: DataFrame, amount: Column) -> DataFrame:
+    """How many ``routes`` have each number of edges and of measured locations, and the
+    ``total`` of their ``amount``: corridor_id, measure, value, routes, total."""
+    measures = F.create_map(F.lit("edges"), F.col("n_edges").cast("long"), F.lit("locations"), F.col("n_locations"))
+    return (routes.join(usage, ["corridor_id", "route_idx"])
+            .select("corridor_id", amount.alias("amount"), F.explode(measures).alias("measure", "value"))
+            .groupBy("corridor_id", "measure", "value")
+            .agg(F.count(F.lit(1)).alias("routes"), F.sum("amount").alias("total")))
+
+
 def cell_passes(targets: DataFrame, inc: DataFrame) -> DataFrame:
     """(cell, location, route) triples: the routes passing each location present in a cell."""
     return targets.join(inc, LOCATION)

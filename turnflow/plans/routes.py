@@ -24,12 +24,13 @@ class CorridorInputs:
     Spark's cache manager shares the entries between jobs over the same
     input, and lost blocks are recomputed from lineage. ``width`` sets the
     length of the grid's cells in seconds, by default the shortest interval;
-    ``begin`` and ``end`` set where the grid begins and ends.
+    ``begin`` and ``end`` set where the grid begins and ends. With ``extra_od``
+    origin-destination counts are further targets and don't narrow the routes.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, width: float | None = None,
-                 begin: float | None = None, end: float | None = None):
-        self.spark, self.data_dir = spark, data_dir
+                 begin: float | None = None, end: float | None = None, extra_od: bool = False):
+        self.spark, self.data_dir, self.extra_od = spark, data_dir, extra_od
         ship_package(spark)
         keep = StorageLevel.MEMORY_AND_DISK
         iv = read_table(spark, data_dir, "count_intervals")
@@ -49,6 +50,11 @@ class CorridorInputs:
                 StorageLevel.MEMORY_AND_DISK)
         return self._inc
 
+    def open_routes(self, targets: DataFrame) -> DataFrame:
+        """Routes that may be used in each cell to reach its ``targets``."""
+        eligible = rt.eligible_routes(targets, self.incidence, 1)
+        return eligible if self.extra_od else rt.restrict_to_od(eligible, targets, self.incidence, self.observations)
+
 
 def route_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate routes merged by identical edge list and numbered per corridor."""
@@ -89,9 +95,7 @@ def eligible_routes(spark: SparkSession, data_dir: str, min_count: int = 1) -> D
 def od_restricted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible routes narrowed to those serving an OD location of the same cell."""
     c = CorridorInputs(spark, data_dir)
-    el = rt.eligible_routes(c.targets, c.incidence, 1)
-    return (rt.restrict_to_od(el, c.targets, c.incidence, c.observations)
-            .select("corridor_id", "begin", "route_idx"))
+    return c.open_routes(c.targets).select("corridor_id", "begin", "route_idx")
 
 
 def background_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +113,5 @@ def unserved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of route length and of locations passed over distinct routes."""
     c = CorridorInputs(spark, data_dir)
-    usage = rt.route_usage(c.routes, c.incidence)
-    r = c.routes.join(usage, ["corridor_id", "route_idx"])
-    edges = (r.groupBy("corridor_id", F.col("n_edges").cast("long").alias("value"))
-             .agg(F.count(F.lit(1)).alias("routes"), F.sum("weight").alias("weight"))
-             .withColumn("measure", F.lit("edges")))
-    locs = (r.groupBy("corridor_id", F.col("n_locations").alias("value"))
-            .agg(F.count(F.lit(1)).alias("routes"), F.sum("weight").alias("weight"))
-            .withColumn("measure", F.lit("locations")))
-    return edges.unionByName(locs).select("corridor_id", "measure", "value", "routes", "weight")
+    return (rt.route_histograms(c.routes, rt.route_usage(c.routes, c.incidence), F.col("weight"))
+            .withColumnRenamed("total", "weight"))

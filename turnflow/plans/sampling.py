@@ -30,13 +30,10 @@ def _count_targets(c: CorridorInputs) -> DataFrame:
 
 def _eligible_counts(c: CorridorInputs) -> DataFrame:
     """Routes passing at least one measured count of a cell and no closed one,
-    narrowed to OD-serving routes where OD counts exist. Persisted once per
+    narrowed to OD-serving routes where OD counts exist and are no mere extra. Persisted once per
     input, since the problem and the calibration completion both use it."""
     if getattr(c, "_eligible_counts", None) is None:
-        counts = _count_targets(c)
-        el = rt.eligible_routes(counts, c.incidence, 1)
-        c._eligible_counts = (rt.restrict_to_od(el, counts, c.incidence, c.observations)
-                              .persist(StorageLevel.MEMORY_AND_DISK))
+        c._eligible_counts = c.open_routes(_count_targets(c)).persist(StorageLevel.MEMORY_AND_DISK)
     return c._eligible_counts
 
 
@@ -44,10 +41,7 @@ def _problem(c: CorridorInputs, totals: DataFrame | None = None, with_ratios: bo
              ratio_total: float = 1.0) -> DataFrame:
     share = F.when(F.col("kind") == "ratio", F.col("value") / ratio_total).otherwise(F.col("value"))
     targets = c.targets.withColumn("value", share) if with_ratios else _count_targets(c)
-    eligible = _eligible_counts(c)
-    if with_ratios:
-        eligible = rt.restrict_to_od(rt.eligible_routes(c.targets, c.incidence, 1), c.targets,
-                                     c.incidence, c.observations)
+    eligible = c.open_routes(c.targets) if with_ratios else _eligible_counts(c)
     return sp.sampling_problem(targets, c.incidence, eligible, c.routes, totals)
 
 
@@ -59,20 +53,36 @@ def _cell_totals(c: CorridorInputs, total: Totals) -> DataFrame | None:
     return None if total is None else ob.cell_totals(c.targets, c.grid, total)
 
 
-def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None) -> DataFrame:
+def sample_routes_uniform(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None,
+                          extra_od: bool = False) -> DataFrame:
     """Per cell, vehicles drawn onto eligible routes (open location uniformly, then an
     open route through it) until every eligible route meets a used-up count, or until
-    the cell's part of the corridor's ``total`` is reached."""
-    c = CorridorInputs(spark, data_dir)
+    the cell's part of the corridor's ``total`` is reached. Where there are
+    origin-destination counts, only routes that serve one are eligible, unless
+    ``extra_od`` makes them targets like any other."""
+    c = CorridorInputs(spark, data_dir, extra_od=extra_od)
     return sp.sample_routes(_problem(c, _cell_totals(c, total)), seed)
 
 
-def sample_routes_weighted(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None) -> DataFrame:
+def sample_routes_weighted(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None,
+                           extra_od: bool = False) -> DataFrame:
     """As uniform sampling, each vehicle drawn among open routes by route weight."""
-    c = CorridorInputs(spark, data_dir)
+    c = CorridorInputs(spark, data_dir, extra_od=extra_od)
     return sp.sample_routes(_problem(c, _cell_totals(c, total)), seed, weighted=True)
 
 
+def sampled_route_histograms(spark: SparkSession, data_dir: str, seed: int = 42, total: Totals = None,
+                             extra_od: bool = False) -> DataFrame:
+    """How long the routes of uniformly sampled vehicles are and how many measured
+    locations they pass, next to ``route_histograms`` of the candidates: many vehicles
+    on short routes past one location mean that counts are met by local hops, not by
+    plausible trips. ``routes`` counts the different routes, ``trips`` the vehicles."""
+    c = CorridorInputs(spark, data_dir, extra_od=extra_od)
+    used = sp.sample_routes(_problem(c, _cell_totals(c, total)), seed).groupBy("corridor_id", "route_idx").agg(F.sum("n").alias("n"))
+    usage = rt.route_usage(c.routes, c.incidence).join(used, ["corridor_id", "route_idx"])
+    return rt.route_histograms(c.routes, usage, F.col("n")).withColumnRenamed("total", "trips")
+
+
 def sample_routes_with_ratios(spark: SparkSession, data_dir: str, seed: int = 42,
                               abs_tolerance: float = 1.0, total: Totals = None, ratio_total: float = 1.0) -> DataFrame:
     """Sampling that also keeps turn shares near the target ratios: siblings reopen

@@ -1,15 +1,16 @@
 """Ordered XML documents, one per document key (scenario or corridor).
 
 Elements are rendered on the executors with ``to_xml`` (which escapes
-attribute text); a header, the root element and a footer become rows with
-their own sort keys. The rows are hash-partitioned on the document key and
-sorted within partitions, so each document is written in order by one task
-into its own folder; nothing is collected on the driver.
+attribute text). The rows are shuffled once, on the document key; header, root
+element and footer are added next to the first and the last of them, and each
+document is written in order by one task into its own folder. Documents too
+large for that can be written as ordered parts by many tasks. Nothing is
+collected on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnflow.functions import uniform_draw
@@ -28,27 +29,51 @@ def element(tag: str, attrs: dict) -> Column:
 
 
 def document_lines(body: DataFrame, doc: str, root: str, order: list[str]) -> DataFrame:
-    """Add header and root rows around body rows ``(doc, *order, line)``."""
-    docs = body.select(doc).distinct()
-    pad = [F.lit(None).cast(body.schema[c].dataType).alias(c) for c in order]
-    head = docs.select(doc, F.lit(0).alias("_section"), *pad,
-                       F.lit(f"{HEADER}\n<{root}>").alias("line"))
-    foot = docs.select(doc, F.lit(2).alias("_section"), *pad, F.lit(f"</{root}>").alias("line"))
-    mid = body.select(doc, F.lit(1).alias("_section"), *order, "line")
-    return head.unionByName(mid).unionByName(foot)
+    """Add header and root rows around body rows ``(doc, *order, line)``, in one pass over them.
+
+    All rows of a document are in one partition afterwards.
+    """
+    place = Window.partitionBy(doc).orderBy(*order)
+    nowhere = [F.lit(None).cast(body.schema[c].dataType).alias(c) for c in order]
+
+    def row(section: int, keys: list[Column], line: Column) -> Column:
+        return F.struct(F.lit(section).alias("_section"), *keys, line.alias("line"))
+
+    rows = F.array(
+        F.when(F.lag(F.lit(1)).over(place).isNull(), row(0, nowhere, F.lit(f"{HEADER}\n<{root}>"))),
+        row(1, [F.col(c) for c in order], F.col("line")),
+        F.when(F.lead(F.lit(1)).over(place).isNull(), row(2, nowhere, F.lit(f"</{root}>"))))
+    return body.select(doc, rows.alias("rows")).select(doc, F.inline(F.filter("rows", lambda r: r.isNotNull())))
 
 
 def write_documents(lines: DataFrame, doc: str, order: list[str], path: str) -> None:
-    """Write each document's lines in order as one text file under ``path/doc=<key>/``.
+    """Write each document's ``document_lines`` in order as one text file under ``path/doc=<key>/``.
 
     ``path`` must not exist yet: documents are never written over other files.
     """
-    (lines.repartition(doc)
-     .sortWithinPartitions(doc, "_section", *order)
+    (lines.sortWithinPartitions(doc, "_section", *order)
      .select(doc, "line")
      .write.mode("errorifexists").partitionBy(doc).text(path))
 
 
+def write_document_parts(body: DataFrame, doc: str, root: str, order: list[str], path: str, seconds: float) -> None:
+    """Write each document as ordered parts, so that many tasks share a large one.
+
+    ``path/doc=<key>/part=<name>/`` holds one file for every ``seconds`` of the first
+    ``order`` column, a time; one for all before time 0; and one each for header and
+    footer. The files, read by name of their part, are the document.
+    """
+    keys, first = body.select(doc).distinct(), order[0]
+    nowhere = [F.lit(None).cast(body.schema[c].dataType).alias(c) for c in order]
+    nth = F.greatest(F.floor(F.col(first) / seconds), F.lit(-1)) + 1
+    parts = (body.select(doc, F.format_string("1-%010d", nth).alias("part"), *order, "line")
+             .unionByName(keys.select(doc, F.lit("0").alias("part"), *nowhere, F.lit(f"{HEADER}\n<{root}>").alias("line")))
+             .unionByName(keys.select(doc, F.lit("2").alias("part"), *nowhere, F.lit(f"</{root}>").alias("line"))))
+    (parts.repartition(doc, "part").sortWithinPartitions(doc, "part", *order)
+     .select(doc, "part", "line")
+     .write.mode("errorifexists").partitionBy(doc, "part").text(path))
+
+
 def interval_document_lines(intervals: DataFrame, doc: str) -> DataFrame:
     """Turn-count interval documents: ``<interval id begin end>`` holding one
     ``edgeRelation`` per movement (zeros included), intervals ascending."""
@@ -102,88 +127,92 @@ def _distribution_id(prefix: str) -> Column:
     return F.concat(F.lit(prefix), F.col("begin").cast("long").cast("string"))
 
 
-def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corridor_id",
-                        prefix: str = "", element_name: str = "vehicle", route_mode: str = "ids",
-                        attrs: dict | None = None) -> DataFrame:
-    """Demand documents, vehicles (or persons) by interval and departure.
+def _route_of(mode: str, walks: bool, ref: Column | None) -> Column:
+    """How a vehicle, person or flow names its route: by its edges (``inline``), or else by an id."""
+    if mode == "inline":
+        return F.struct(F.col("e").alias("_edges")).alias("walk") if walks else \
+            F.struct(F.col("e").alias("_edges"), "stop").alias("route")
+    return F.struct(ref.alias("_route")).alias("walk") if walks else ref.alias("_route")
+
+
+def trip_elements(trips: DataFrame, routes: DataFrame, doc: str = "corridor_id", prefix: str = "",
+                  element_name: str = "vehicle", route_mode: str | None = None, attrs: dict | None = None) -> DataFrame:
+    """The elements of demand documents, vehicles (or persons) by interval and departure.
 
     ``route_mode`` says how a vehicle names its route: ``ids`` writes the used
     routes' definitions first (by index) and refers to them, ``inline`` nests
     the edge list in each vehicle, and ``distribution`` writes one route
     distribution per interval, weighted by its trips, before that interval's
-    vehicles and refers to it. ``attrs`` are extra attributes written on every
-    vehicle as given (for example a vehicle type). Persons (``element_name``
-    ``person``) always carry their route as a nested ``walk``. Routes hold one of
-    their stop lists.
+    vehicles and refers to it. Vehicles use ``ids`` by default. Persons
+    (``element_name`` ``person``) name theirs in a nested ``walk``, by default
+    ``inline``. ``attrs`` are extra attributes written on every vehicle as given
+    (for example a vehicle type). Routes hold one of their stop lists.
     """
-    extra = {k: F.lit(str(v)) for k, v in (attrs or {}).items()}
-    if element_name == "person":
-        walks = trips.join(routes.select(F.col("corridor_id").alias(doc), "route_idx",
-                                         F.array_join("edges", " ").alias("e")), [doc, "route_idx"])
-        fields = [F.col("trip_id").alias("_id"), num("depart").alias("_depart")]
-        fields += [v.alias(f"_{k}") for k, v in extra.items()]
-        line = F.to_xml(F.struct(*fields, F.struct(F.col("e").alias("_edges")).alias("walk")), {"rowTag": "person"})
-        return document_lines(walks.select(doc, "begin", F.col("depart").alias("k"), line.alias("line")),
-                              doc, "routes", ["begin", "k"])
-    if route_mode not in ("ids", "inline", "distribution"):
+    walks = element_name == "person"
+    mode = route_mode or ("inline" if walks else "ids")
+    if mode not in ("ids", "inline", "distribution"):
         raise ValueError(f"unknown route mode {route_mode!r}")
-    edges = _written_routes(routes, doc)
-    rid = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
-    if route_mode == "inline":
-        veh = trips.join(edges, [doc, "route_idx"]).select(
-            doc, "begin", F.col("depart").alias("k"),
-            F.to_xml(F.struct(F.col("trip_id").alias("_id"), num("depart").alias("_depart"),
-                              *[v.alias(f"_{k}") for k, v in extra.items()],
-                              F.struct(F.col("e").alias("_edges"), "stop").alias("route")),
-                     {"rowTag": element_name}).alias("line"))
-        return document_lines(veh, doc, "routes", ["begin", "k"])
-    if route_mode == "ids":
-        defs = _route_lines(trips.select(doc, "route_idx").distinct().join(edges, [doc, "route_idx"]), doc, prefix)
-        ref = rid
+    edges, by_route = _written_routes(routes, doc), [doc, "route_idx"]
+    defs, ref, rows = None, None, trips
+    if mode == "inline":
+        rows = trips.join(edges, by_route)
+    elif mode == "ids":
+        defs = _route_lines(trips.select(*by_route).distinct().join(edges, by_route), doc, prefix)
+        ref = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
     else:
-        used = (trips.groupBy(doc, "begin", "route_idx").agg(F.count(F.lit(1)).alias("n"))
-                .join(edges, [doc, "route_idx"]))
-        defs = _distribution_lines(used, doc, prefix)
+        used = trips.groupBy(doc, "begin", "route_idx").agg(F.count(F.lit(1)).alias("n"))
+        defs = _distribution_lines(used.join(edges, by_route), doc, prefix)
         ref = _distribution_id(prefix)
-    veh = trips.select(doc, "begin", F.col("depart").alias("k"),
-                       element(element_name, {"id": F.col("trip_id"), "depart": num("depart"), "route": ref,
-                                              **extra}).alias("line"))
-    return document_lines(defs.unionByName(veh), doc, "routes", ["begin", "k"])
+    line = F.to_xml(F.struct(F.col("trip_id").alias("_id"), num("depart").alias("_depart"), _route_of(mode, walks, ref),
+                             *[F.lit(str(v)).alias(f"_{k}") for k, v in (attrs or {}).items()]), {"rowTag": element_name})
+    made = rows.select(doc, "begin", F.col("depart").alias("k"), line.alias("line"))
+    return made if defs is None else defs.unionByName(made)
+
+
+def trip_document_lines(trips: DataFrame, routes: DataFrame, doc: str = "corridor_id", **how) -> DataFrame:
+    """Demand documents: their ``trip_elements`` between header and footer."""
+    return document_lines(trip_elements(trips, routes, doc, **how), doc, "routes", ["begin", "k"])
 
 
 def write_trip_documents(trips: DataFrame, routes: DataFrame, path: str, doc: str = "corridor_id",
-                         route_mode: str = "ids") -> None:
-    write_documents(trip_document_lines(trips, routes, doc, route_mode=route_mode), doc, ["begin", "k"], path)
+                         part_seconds: float | None = None, **how) -> None:
+    """Write demand documents, one file each, or with ``part_seconds`` a file for each stretch of that length."""
+    if part_seconds is None:
+        write_documents(trip_document_lines(trips, routes, doc, **how), doc, ["begin", "k"], path)
+    else:
+        write_document_parts(trip_elements(trips, routes, doc, **how), doc, "routes", ["begin", "k"], path, part_seconds)
 
 
 def flow_document_lines(flows: DataFrame, routes: DataFrame, doc: str = "corridor_id",
                         prefix: str = "", element_name: str = "flow", assignment: DataFrame | None = None,
-                        attrs: dict | None = None) -> DataFrame:
+                        attrs: dict | None = None, inline: bool = False) -> DataFrame:
     """Flow documents: route definitions, then one ``flow`` (or ``personFlow``) per
     cell and route with its number, probability or Poisson period, ordered by
     begin and route. A ``personFlow`` names its route in a nested ``walk``.
+    With ``inline`` each flow holds its route's edges instead of its id.
 
     With an ``assignment`` (vehicles ``n`` per cell and route) ``flows`` has one row
     per cell, which refers to the cell's route distribution instead. ``attrs`` are
     extra attributes written on every flow."""
-    edges = _written_routes(routes, doc)
-    if assignment is None:
-        defs = _route_lines(flows.select(doc, "route_idx").distinct().join(edges, [doc, "route_idx"]), doc, prefix)
-        route = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
+    if inline and assignment is not None:
+        raise ValueError("a flow refers to a route distribution by its id, not inline")
+    edges, by_route, walks = _written_routes(routes, doc), [doc, "route_idx"], element_name == "personFlow"
+    defs, ref = None, None
+    if inline:
+        flows = flows.join(edges, by_route)
+    elif assignment is None:
+        defs = _route_lines(flows.select(*by_route).distinct().join(edges, by_route), doc, prefix)
+        ref = F.concat(F.lit(prefix), F.col("route_idx").cast("string"))
     else:
-        defs = _distribution_lines(assignment.filter("n > 0").join(edges, [doc, "route_idx"]), doc, prefix)
-        route = _distribution_id(prefix)
+        defs = _distribution_lines(assignment.filter("n > 0").join(edges, by_route), doc, prefix)
+        ref = _distribution_id(prefix)
     attrs = {"id": F.col("flow_id"), "begin": num("flow_begin"), "end": num("end"),
              "number": F.col("number").cast("string"), "probability": num("probability", 4), "period": F.col("period"),
              **{k: F.lit(str(v)) for k, v in (attrs or {}).items()}}
-    if element_name == "personFlow":
-        line = F.to_xml(F.struct(*[v.alias(f"_{k}") for k, v in attrs.items()],
-                                 F.struct(route.alias("_route")).alias("walk")), {"rowTag": element_name})
-    else:
-        line = element(element_name, {**attrs, "route": route})
-    fl = flows.select(doc, F.col("flow_begin").alias("begin"), F.col("route_idx").cast("double").alias("k"),
-                      line.alias("line"))
-    return document_lines(defs.unionByName(fl), doc, "routes", ["begin", "k"])
+    line = F.to_xml(F.struct(*[v.alias(f"_{k}") for k, v in attrs.items()],
+                             _route_of("inline" if inline else "ids", walks, ref)), {"rowTag": element_name})
+    made = flows.select(doc, F.col("flow_begin").alias("begin"), F.col("route_idx").cast("double").alias("k"), line.alias("line"))
+    return document_lines(made if defs is None else defs.unionByName(made), doc, "routes", ["begin", "k"])
 
 
 def write_flow_documents(flows: DataFrame, routes: DataFrame, path: str, doc: str = "corridor_id") -> None:
