@@ -104,6 +104,13 @@ def test_feed_may_be_a_folder_of_part_files(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == whole.count()
 
 
+def test_small_files_share_a_micro_batch(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/turn_counts.parquet").repartition(6).write.parquet(f"{tmp_path}/turn_counts.parquet")
+    spark.read.parquet(f"{sf001}/sites.parquet").write.parquet(f"{tmp_path}/sites.parquet")
+    bins.stream_movement_bins(spark, str(tmp_path), store=f"{tmp_path}/bins")
+    assert os.listdir(f"{tmp_path}/bins/partials") == ["batch_id=0"]
+
+
 def test_reports_read_only_their_dates_of_the_stored_readings(spark, sf001):
     from turnflow.plans import volumes
 

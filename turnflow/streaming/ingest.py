@@ -70,13 +70,15 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return _read_outcome(spark, store, "quarantine").select(*OUTPUT_COLS, "reason")
 
 
-def feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """The count feed as a stream of its files, under the fixed schema.
 
-    A table may be one file, several, or a folder of part files.
+    A table may be one file, several, or a folder of part files. A micro-batch takes
+    files of up to ``batch_bytes`` together, so that catching up on many small files costs
+    a few batches and not one for each file.
     """
     return (spark.readStream.schema(schemas.TURN_COUNTS)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir}/turn_counts*.parquet"))
 
 
