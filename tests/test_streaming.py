@@ -111,6 +111,14 @@ def test_small_files_share_a_micro_batch(spark, sf001, tmp_path):
     assert os.listdir(f"{tmp_path}/bins/partials") == ["batch_id=0"]
 
 
+def test_stream_load_writes_one_file_for_a_date(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/turn_counts.parquet").repartition(6).write.parquet(f"{tmp_path}/turn_counts.parquet")
+    spark.read.parquet(f"{sf001}/sites.parquet").write.parquet(f"{tmp_path}/sites.parquet")
+    ingest.stream_ingest_turn_counts(spark, str(tmp_path), store=f"{tmp_path}/loaded")
+    dates = [d for d in os.listdir(f"{tmp_path}/loaded/good") if d.startswith("local_date=")]
+    assert dates and all(len([f for f in os.listdir(f"{tmp_path}/loaded/good/{d}") if f.endswith(".parquet")]) == 1 for d in dates)
+
+
 def test_reports_read_only_their_dates_of_the_stored_readings(spark, sf001):
     from turnflow.plans import volumes
 

@@ -94,7 +94,8 @@ def stream_ingest_turn_counts(spark: SparkSession, data_dir: str, store: str | N
     """
     store = store or state_dir(spark, "stream_ingest_turn_counts", data_dir)
     checked = validate_readings(feed_stream(spark, data_dir), read_sites(spark, data_dir), tz)
-    good = checked.filter(F.col("reason").isNull()).select(*OUTPUT_COLS)
+    # One task writes a date of a micro-batch, instead of every task a file for each date.
+    good = checked.filter(F.col("reason").isNull()).select(*OUTPUT_COLS).repartition("local_date")
     bad = checked.filter(F.col("reason").isNotNull()).select(*OUTPUT_COLS, "reason")
     queries = []
     for name, df, part in (("good", good, ["local_date"]), ("quarantine", bad, [])):
