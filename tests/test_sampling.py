@@ -282,3 +282,27 @@ def test_every_cell_has_a_vehicle_total(spark, sf001):
     for r in top_up_shortfall(spark, sf001).collect():
         reached[r["corridor_id"], r["begin"]] += r["shortfall"]
     assert reached == totals
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_cells_sampled_together_are_independent(weighted, monkeypatch):
+    rng, cells = np.random.default_rng(8), []
+    for k in range(60):
+        passes = rng.random((rng.integers(1, 9), rng.integers(1, 7))) < 0.5
+        passes[:, 0] |= ~passes.any(axis=1)
+        route, loc = np.nonzero(passes)
+        value = rng.integers(-1, 30, passes.shape[1]).astype(float)
+        total = np.nan if k % 3 else float(k)
+        cells.append(("c", float(k), {"route_idx": route, "loc": loc, "value": value[loc], "weight": 0.5 + route,
+                                      "total": np.full(len(route), total)}))
+    alone = [sp.sample_cell(sp._Cell(cols), sp.cell_rng(5, c, b), weighted).tolist() for c, b, cols in cells]
+    for size in (1, 500, 1 << 22):  # from one cell to all of them at once
+        monkeypatch.setattr(sp, "TOGETHER", size)
+        together = sp.sample_cells(cells, 5, weighted)
+        assert all(abs(np.sum(n) - np.sum(a)) <= 2 for (_, n, _), a in zip(together, alone))
+        assert np.mean([n.tolist() == a for (_, n, _), a in zip(together, alone)]) > 0.9
+        for cell, n, _ in together:
+            used = n @ cell.hits
+            shut = (cell.hits * (used >= cell.value)).any(axis=1)
+            assert (used <= np.maximum(cell.value, 0)).all()
+            assert shut.all() or n.sum() == cell.total
