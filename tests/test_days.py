@@ -1,4 +1,7 @@
+import glob
+import gzip
 import os
+import xml.etree.ElementTree as ET
 
 import numpy as np
 import pytest
@@ -47,3 +50,11 @@ def test_unmatched_vehicles_complete_the_matrix(spark, sf001):
     n = matched.dropDuplicates(["corridor_id", "begin", "route_idx"]).agg(F.sum("n")).first()[0] or 0
     rest = demand.zone_od_unmatched(spark, sf001).agg(F.sum("n")).first()[0] or 0
     assert n + rest == demand.demand_assignment(spark, sf001).agg(F.sum("n")).first()[0]
+
+
+def test_scenario_documents_are_compressed(spark, sf001, tmp_path):
+    scenarios = days.repaired_scenario_intervals(spark, sf001, out_dir=f"{tmp_path}/out").select("corridor_id", "local_date").distinct().count()
+    files = glob.glob(f"{tmp_path}/out/documents/scenario=*/part-*")
+    assert len(files) == scenarios and all(f.endswith(".txt.gz") for f in files)
+    with gzip.open(files[0], "rt") as document:
+        assert ET.fromstring(document.read().split("\n", 1)[1]).tag == "data"
