@@ -58,3 +58,18 @@ def test_scenario_documents_are_compressed(spark, sf001, tmp_path):
     assert len(files) == scenarios and all(f.endswith(".txt.gz") for f in files)
     with gzip.open(files[0], "rt") as document:
         assert ET.fromstring(document.read().split("\n", 1)[1]).tag == "data"
+
+
+def test_link_balance_adds_up_both_ends_in_one_shuffle(spark, tmp_path):
+    at = lambda minute: f"timestamp '2024-03-04 12:{minute}:00'"
+    readings = [  # made up: A's east exit leads to B's west entrance; B is silent in the second bin
+        (at("00"), "a", "W", "E", 7), (at("05"), "a", "N", "E", 2), (at("00"), "b", "W", "E", 6), (at("00"), "b", "N", "S", 50), (at("15"), "a", "W", "E", 9)]
+    spark.sql(" union all ".join(
+        f"select {t} as data_update_time, '{i}' as intersection_id, '{x}' as entrance_direction, '{y}' as exit_direction, {n}L as vehicle_count, {t} as received_at"
+        for t, i, x, y, n in readings)).write.parquet(f"{tmp_path}/turn_counts.parquet")
+    spark.createDataFrame([("A", "first", "a", "c"), ("B", "second", "b", "c")], "code string, name string, id string, corridor_id string").write.parquet(f"{tmp_path}/sites.parquet")
+    spark.createDataFrame([("f", 1, "route", "r", "A-W-in A-E-out B-W-in B-E-out", "c")],
+                          "route_file string, line_no int, element string, route_id string, edges string, corridor_id string").write.parquet(f"{tmp_path}/route_candidates.parquet")
+    balance = days.link_flow_balance(spark, str(tmp_path))
+    assert [tuple(r)[:3] + tuple(r)[4:7] for r in balance.collect()] == [("c", "A-E-out", "B-W-in", 1, 9, 6)]
+    assert balance._jdf.queryExecution().optimizedPlan().toString().count("Relation [data_update_time") == 1
