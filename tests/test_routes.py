@@ -66,3 +66,11 @@ def test_od_counts_narrow_the_routes_unless_they_are_extra(spark, sf001):
     every = rt.eligible_routes(wide.targets, wide.incidence).select(*columns)
     assert wide.open_routes(wide.targets).select(*columns).exceptAll(every).isEmpty()
     assert narrow.open_routes(narrow.targets).count() < wide.open_routes(wide.targets).count() == every.count()
+
+
+def test_matches_are_not_sent_to_every_executor(spark, sf001):
+    c = CorridorInputs(spark, sf001)
+    for joined in (rt.match_paths(c.routes, rt.distinct_locations(c.observations, rt.PATH_KINDS)),
+                   rt.eligible_routes(c.targets, c.incidence), rt.cell_passes(c.targets, c.incidence)):
+        plan = joined._jdf.queryExecution().sparkPlan().toString().split("InMemoryRelation")[0]
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
