@@ -55,12 +55,12 @@ def keep_rows(docs: DataFrame, keys: dict[str, Column], chosen: DataFrame) -> Da
     return rows.join(want, same, "left_semi").dropDuplicates(list(keys)).select("row.*")
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut non-null ``texts`` into ranges of at most SLICE_BYTES, or of one longer text."""
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut non-null ``texts`` into ranges of at most ``most`` bytes, or of one longer text."""
     size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(size):
         done = size[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(size, done + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(size, done + most, "right")))
         yield start, end
         start = end

@@ -25,6 +25,10 @@ from turnflow.llm.common import run_folder, stored, text_slices
 from turnflow.session import ship_package
 
 
+#: Bytes of text that are tokenized at once. Their words and ids take over ten times that room.
+ENCODE_BYTES = 1 << 20
+
+
 class WordEncoder:
     """Encodes the words of texts, each part of a word once while it is remembered.
 
@@ -89,7 +93,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, limit: int = 2048, end_id: int
         encoder = WordEncoder(Tokenizer.from_str(definition.value))
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, ENCODE_BYTES):
                 rows = []
                 for doc, ids in zip(batch.column("doc_id")[a:b].to_pylist(), encoder.encode(texts[a:b])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
