@@ -205,3 +205,10 @@ def test_documents_are_framed_in_one_pass(spark, sf001):
     assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
     n = rows.select("doc").distinct().count()
     assert {r["_section"]: r["count"] for r in lines.groupBy("_section").count().collect()} == {0: n, 1: rows.count(), 2: n}
+
+
+def test_interval_ids_are_made_once_for_each_interval(spark):
+    rows = spark.createDataFrame([("d", 0, 900, "b", "c", 2, 7), ("d", 0, 900, "a", "c", 1, 7)],
+                                 "doc string, begin long, end long, from_edge string, to_edge string, vehicle_count long, at long")
+    lines = [r["line"] for r in xml.interval_document_lines(rows, "doc", F.concat(F.lit("at "), F.min("at"))).filter("_section = 1").collect()]
+    assert len(lines) == 1 and 'id="at 7"' in lines[0] and lines[0].index('from="a"') < lines[0].index('from="b"')
