@@ -74,3 +74,17 @@ def test_matches_are_not_sent_to_every_executor(spark, sf001):
                    rt.eligible_routes(c.targets, c.incidence), rt.cell_passes(c.targets, c.incidence)):
         plan = joined._jdf.queryExecution().sparkPlan().toString().split("InMemoryRelation")[0]
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_usage_of_routes_is_not_sent_to_every_executor(spark):
+    routes = spark.createDataFrame([("c", 0, 2, 1.0), ("c", 1, 5, 1.0)], "corridor_id string, route_idx int, n_edges int, weight double")
+    inc = _locs(spark, [("c", "turn", ["a", "b"]), ("c", "edge", ["a"])]).withColumn("route_idx", F.lit(1))
+    found = rt.route_histograms(routes, rt.route_usage(routes, inc), F.col("weight"))
+    assert {(r.measure, r.value, r.routes) for r in found.collect()} == {
+        ("edges", 2, 1), ("edges", 5, 1), ("locations", 0, 1), ("locations", 2, 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_matches_are_read_in_few_tasks(spark, sf001):
+    assert CorridorInputs(spark, sf001).incidence.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
