@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from turnflow.operators import demand as dm
+from turnflow.operators import fit
 from turnflow.operators import observations as ob
 from turnflow.operators import sampler as sp
 from turnflow.operators.observations import split_total
@@ -61,6 +63,31 @@ def test_sampling_run_keeps_ratios_and_writes_documents(spark):
     assert spark.read.text(f"{out}/mismatch").filter(F.col("value").contains("measuredProbability")).count() > 0
 
 
+def _plan_that_ran(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trips_are_joined_to_nothing(spark):
+    assignment = spark.createDataFrame([("c", 0.0, 900.0, 0, 2), ("c", 900.0, 1800.0, 1, 1)],
+                                       "corridor_id string, begin double, end double, route_idx int, n long")
+    routes = spark.createDataFrame([("c", 0, "r")], "corridor_id string, route_idx int, route_id string")
+    trips = dm.generate_trips(assignment, routes, assignment.select("corridor_id", "begin"))
+    assert "Join" not in _plan_that_ran(trips).split("Window [")[0]
+    assert {(r.trip_id, r.route_idx, r.route_id) for r in trips.collect()} == {("0_0", 0, "r"), ("0_1", 0, "r"), ("900_0", 1, None)}
+
+
+def test_scored_cells_are_not_sent_to_every_executor(spark):
+    columns = "corridor_id string, begin double, end double, kind string, path array<string>, value double"
+    targets = spark.createDataFrame([("c", 0.0, 900.0, "turn", ["a", "b"], 3.0), ("c", 0.0, 900.0, "ratio", ["a", "b"], 1.0)], columns)
+    inc = targets.select("corridor_id", "kind", "path", F.lit(0).alias("route_idx"))
+    assignment = spark.createDataFrame([("c", 0.0, 0, 2)], "corridor_id string, begin double, route_idx int, n long")
+    counts, ratios = fit.assigned_counts(targets, inc, assignment), fit.ratio_fit(targets, inc, assignment)
+    scored = fit.interval_fit(assignment, targets, fit.location_fit(counts), ratios)
+    assert "BroadcastHashJoin" not in _plan_that_ran(scored)
+    assert [(r.trips, r.measured_total, r.underflow_total, r.ratio_error_pct) for r in scored.collect()] == [(2, 3, 1, 0.0)]
+
+
 def test_totals_are_split_exactly_and_reached(spark):
     cells = [("c", 0.0, 900.0, "turn", ["a", "b"], 1.0), ("c", 900.0, 1800.0, "turn", ["a", "b"], 3000000.0),
              ("none", 0.0, 900.0, "turn", ["a", "b"], 0.0)]

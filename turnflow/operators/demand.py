@@ -18,8 +18,9 @@ DEFAULT_SEED = 42
 
 
 def single_cell_corridors(grid: DataFrame) -> DataFrame:
-    """corridor_id and whether the corridor's grid has exactly one cell."""
-    return grid.groupBy("corridor_id").agg((F.count(F.lit(1)) == 1).alias("single_cell"))
+    """corridor_id and whether the corridor's grid has exactly one cell: one short row for
+    each corridor, sent to the vehicles and routes that it is joined to, which are many more."""
+    return grid.groupBy("corridor_id").agg((F.count(F.lit(1)) == 1).alias("single_cell")).hint("broadcast")
 
 
 def departure_routes(departures: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -70,16 +71,20 @@ def assignment_from_departures(dep_routes: DataFrame, spec: DataFrame,
 def generate_trips(assignment: DataFrame, routes: DataFrame, grid: DataFrame, prefix: str = "",
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per vehicle, departing uniformly in its cell independently of its route,
-    numbered per cell from 0 in departure order."""
+    numbered per cell from 0 in departure order.
+
+    What a trip needs of its route and corridor is joined before there is a row for
+    each vehicle, so that the trips only move to be numbered."""
     j = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n")))
-    trips = (assignment.filter(F.col("n") > 0).withColumn("j", j)
+    names = routes.select("corridor_id", "route_idx", "route_id").hint("merge")
+    trips = (assignment.filter(F.col("n") > 0).select(*CELL, "end", "route_idx", "n")
+             .join(single_cell_corridors(grid), "corridor_id")
+             .join(names, ["corridor_id", "route_idx"], "left").withColumn("j", j)
              .withColumn("depart", F.col("begin") + (F.col("end") - F.col("begin"))
                          * uniform_draw(seed, "corridor_id", F.col("begin"), F.lit("depart"),
                                         "route_idx", "j")))
     seq = F.row_number().over(Window.partitionBy(*CELL).orderBy("depart", "route_idx", "j")) - 1
     return (trips.withColumn("seq", seq.cast("long"))
-            .join(single_cell_corridors(grid), "corridor_id")
-            .join(routes.select("corridor_id", "route_idx", "route_id"), ["corridor_id", "route_idx"], "left")
             .select("corridor_id", "begin", demand_id(prefix, "begin", "seq", "single_cell").alias("trip_id"),
                     "seq", "depart", "route_idx", "route_id"))
 

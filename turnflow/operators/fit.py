@@ -22,7 +22,7 @@ def assigned_through(locations: DataFrame, inc: DataFrame, assignment: DataFrame
     places = (locations.join(numbers, LOCATION, "left").groupBy(*CELL)
               .agg(F.collect_list(F.struct("bit", F.struct(*locations.columns).alias("row"))).alias("places")))
     used = (assignment.join(bits, ["corridor_id", "route_idx"]).groupBy(*CELL)
-            .agg(F.collect_list(F.struct("n", "bits")).alias("used")))
+            .agg(F.collect_list(F.struct("n", "bits")).alias("used")).hint("merge"))
     passing = F.expr("""transform(places, p -> struct(p.row as row, aggregate(coalesce(used, array()), 0L, (sum, u) ->
                         sum + if(p.bit is not null and getbit(u.bits[p.bit div 64], p.bit % 64) = 1, u.n, 0L)) as assigned))""")
     return places.join(used, CELL, "left").select(F.inline(passing)).select("row.*", "assigned")
@@ -77,7 +77,7 @@ def interval_fit(assignment: DataFrame, targets: DataFrame, lfit: DataFrame, rfi
         F.avg("geh").alias("geh_mean"), F.max("geh").alias("geh_max"))
     rf = rfit.groupBy(*CELL).agg((F.avg(F.abs("error")) * 100).alias("ratio_error_pct"))
     zero = F.lit(0).cast("long")
-    out = cells.join(a, CELL, "left").join(lf, CELL, "left").join(rf, CELL, "left")
+    out = cells.join(a.hint("merge"), CELL, "left").join(lf.hint("merge"), CELL, "left").join(rf.hint("merge"), CELL, "left")
     measured = F.coalesce("measured_total", zero)
     return out.select(
         *CELL, F.coalesce("trips", zero).alias("trips"), F.coalesce("routes", zero).alias("routes"),
